@@ -21,6 +21,11 @@ WHITESPACE = (
 )
 
 
+# The same characters as a regular-expression class, for patterns that must
+# treat every one of them as white space (Java and RE2 both read \x{...}).
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE) + "]"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

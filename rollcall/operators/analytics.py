@@ -14,7 +14,7 @@ from .. import COHORT, KEY
 from ..functions.keys import college
 from ..functions.numbers import exact_difference, exact_mean, mean_aggregates, percent_text, rounded_ratio, safe_float
 from ..functions.text import (
-    is_not_registered, normalize_token, status_class, status_fails, status_passes, strip_ws,
+    WHITESPACE_CLASS, is_not_registered, normalize_token, status_class, status_fails, status_passes, strip_ws,
 )
 from .lookup import bounded_rows, literal_map
 
@@ -213,7 +213,7 @@ def subject_backlog_roster(store: DataFrame) -> DataFrame:
 
 def canonical_code(c) -> "F.Column":
     """A subject code upper-cased with white space, hyphens and dots removed."""
-    return F.regexp_replace(F.upper(c), r"(?U)[\s.\-]", "")
+    return F.regexp_replace(F.upper(c), f"{WHITESPACE_CLASS}|[.\\-]", "")
 
 
 def subject_code_variants(store: DataFrame) -> DataFrame:
