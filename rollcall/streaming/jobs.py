@@ -1,9 +1,83 @@
-"""Streaming jobs (placeholder while being written)."""
+"""Stream jobs over a tables folder: run the stream to the end of its input, return the result.
 
+Each run gets a new work folder under the session's checkpoint folder (the
+stream checkpoint and the batch tables live there), reads the folder's
+``captures.parquet`` as a file stream with ``trigger(availableNow=True)``,
+which drains everything already there and then stops, and returns the
+job's result table.  Pointing the same handler and checkpoint at a landing
+folder that keeps receiving files gives the long-running form.
+"""
 
-def _todo(spark, d):
-    raise NotImplementedError
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
 
-stream_dedup = stream_capture_ingest = stream_report_refresh = _todo
-outcome_counts_hourly = stream_block_alert = stream_run_progress = _todo
+from ..operators.store import current_store
+from ..session import work_dir
+from ..sources import tables as tb
+from .ingest import BlockAlert, CaptureIngest, OutcomeHourly, ReportRefresh, RunProgress, StreamDedup
+from .tables import capture_stream
+
+RECORD_OUTPUT = ("course_type", "semester", "roll_no", "ingest_seq", "name", "father_name",
+                 "result_status", "sgpa", "cgpa", "subjects")
+
+
+def run_stream(source: DataFrame, handler, checkpoint: str, available_now: bool = True):
+    """Run ``handler`` as the foreachBatch sink of ``source`` and wait for the input to drain."""
+    writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def _captures_stream(spark: SparkSession, d: str, max_files: int | None = None) -> DataFrame:
+    return capture_stream(spark, d, glob="captures.parquet", max_files_per_trigger=max_files)
+
+
+def stream_capture_ingest(spark, d):
+    """The store after streaming every capture through the main run."""
+    work = work_dir(spark, "stream-ingest")
+    handler = CaptureIngest(spark, work, current_store(tb.stored_records(spark, d)))
+    run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
+    return handler.store.store().select(*RECORD_OUTPUT)
+
+
+def stream_report_refresh(spark, d):
+    """The results report kept current by the streaming main run."""
+    work = work_dir(spark, "stream-report")
+    handler = ReportRefresh(spark, work, current_store(tb.stored_records(spark, d)), tb.grade_scale(spark, d))
+    run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
+    from ..plans.store_jobs import report_tables
+
+    schema = report_tables(handler.store.store().limit(0), tb.grade_scale(spark, d))["results"].schema
+    return spark.read.schema(schema).parquet(f"{handler.report_dir}/results").select(*schema.fieldNames())
+
+
+def stream_dedup(spark, d):
+    work = work_dir(spark, "stream-dedup")
+    handler = StreamDedup(spark, work)
+    run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
+    return handler.result()
+
+
+def outcome_counts_hourly(spark, d):
+    work = work_dir(spark, "stream-hourly")
+    handler = OutcomeHourly(spark, work)
+    run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
+    return handler.result()
+
+
+def stream_block_alert(spark, d, threshold: int = 5):
+    work = work_dir(spark, "stream-blocks")
+    handler = BlockAlert(spark, work, threshold)
+    run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
+    return handler.result()
+
+
+def stream_run_progress(spark, d):
+    work = work_dir(spark, "stream-progress")
+    handler = RunProgress(spark, work, tb.run_requests(spark, d))
+    run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
+    return handler.result()
