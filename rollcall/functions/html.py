@@ -184,8 +184,7 @@ def parse_page(html: str | None):
         return " ".join(p.frags), [(i[0], i[1]) for i in p.ids], [[c[0] for c in r] for r in p.rows]
 
 
-@F.pandas_udf(PAGE_TYPE)
-def parse_html(html: pd.Series) -> pd.DataFrame:
+def _parse_batch(html: pd.Series) -> pd.DataFrame:
     """Arrow-batched page tokenizer: html -> struct<text, ids, rows>."""
     texts, ids, rows = [], [], []
     for page in html:
@@ -201,6 +200,13 @@ def parse_html(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"text": texts, "ids": ids, "rows": rows})
 
 
+# The tokenizer is deterministic, but it is declared otherwise so that the
+# optimiser never copies it into filters it pushes down (for example the
+# non-empty check it infers from an explode), which would tokenise each page
+# twice.
+parse_html = F.pandas_udf(_parse_batch, PAGE_TYPE).asNondeterministic()
+
+
 # Ship this module to the Python workers by value, so that executors need only
 # PySpark itself, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

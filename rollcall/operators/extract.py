@@ -36,9 +36,25 @@ UNKNOWN_TITLE = "Unknown Subject"
 MIN_CELLS = 3
 
 
+def spread_pages(df: DataFrame, key: str = "ingest_seq") -> DataFrame:
+    """Spread pages over all cores before the Python tokenizer when the scan gave too few tasks.
+
+    A large capture table already arrives in many splits and is left alone.
+    A small one (one Parquet row group is one task) is hash-partitioned by
+    ``ingest_seq``, which also places re-delivered copies together, so the
+    copy removal that follows needs no further shuffle.
+    """
+    if key not in df.columns:
+        return df
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, key)
+
+
 def tokenize(df: DataFrame, html_col: str = "html", out: str = "page") -> DataFrame:
     """Add the tokenised page struct; select only the columns you need first."""
-    return df.withColumn(out, parse_html(F.col(html_col)))
+    return spread_pages(df).withColumn(out, parse_html(F.col(html_col)))
 
 
 # -- header fields ----------------------------------------------------------

@@ -12,7 +12,7 @@ columns, so the raw HTML is never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import KEY
@@ -113,32 +113,34 @@ def resolve(att: DataFrame, seqs: DataFrame | None = None, limit: int = MAX_ATTE
     ``att`` holds distinct attempts (ingest_seq, run_id, key, outcome and any
     ``carry`` columns, e.g. the parsed record).  One aggregation finds each
     run key's attempt count and first terminal attempt, carrying that
-    attempt's columns along.  Only run keys with more than ``limit`` attempts
-    need a second look, which counts their attempts before the first terminal
-    one; it reads ``seqs`` (run key and ingest_seq, copies allowed - the raw
-    captures will do), so the pages are not classified twice.  Both steps are
-    aggregations, so a run key retried very many times is combined map-side.
+    attempt's columns along.  Separately, the ``limit``-th smallest
+    ingest_seq of each run key comes from ``seqs`` (run key and ingest_seq;
+    copies allowed, so the raw captures will do and no page is classified
+    twice): ``dense_rank() <= limit`` is planned as a group limit that keeps
+    at most ``limit`` rows per run key and task before the shuffle, so a run
+    key retried very many times costs no more than any other.  The run key is
+    resolved when its first terminal attempt is not later than that seq.
     Output: run_id, key, resolution, resolved_seq, attempts, ``carry``.
     """
     seqs = att if seqs is None else seqs
     terminal = F.col("outcome").isin(*TERMINAL)
     first = F.min_by(F.struct("ingest_seq", "outcome", *carry), F.when(terminal, F.col("ingest_seq")))
     g = att.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("attempts"), first.alias("_first"))
-    needs_check = (F.col("attempts") > limit) & F.col("_first").isNotNull()
-    check = g.where(needs_check).select(*RUN_KEY, F.col("_first")["ingest_seq"].alias("_tseq"))
-    before = (
+    order = Window.partitionBy(*RUN_KEY).orderBy("ingest_seq")
+    window_end = (
         seqs.select(*RUN_KEY, "ingest_seq")
-        .join(check, on=list(RUN_KEY), how="inner")
-        .where(F.col("ingest_seq") < F.col("_tseq"))
+        .withColumn("_r", F.dense_rank().over(order))
+        .where(F.col("_r") <= limit)
         .groupBy(*RUN_KEY)
-        .agg(F.count_distinct("ingest_seq").alias("_before"))
+        .agg(F.max("ingest_seq").alias("_last_allowed"))
     )
-    out = g.join(before, on=list(RUN_KEY), how="left")
-    ok = F.col("_first")["ingest_seq"].isNotNull() & (F.coalesce(F.col("_before"), F.lit(0)) < limit)
+    out = g.join(window_end, on=list(RUN_KEY), how="left")
+    t = F.col("_first")["ingest_seq"]
+    ok = t.isNotNull() & (t <= F.col("_last_allowed"))
     return out.select(
         *RUN_KEY,
         F.when(ok, F.col("_first")["outcome"]).otherwise(F.lit(FAILED)).alias("resolution"),
-        F.when(ok, F.col("_first")["ingest_seq"]).alias("resolved_seq"),
+        F.when(ok, t).alias("resolved_seq"),
         F.col("attempts").cast("long"),
         *[F.when(ok, F.col("_first")[c]).alias(c) for c in carry],
     )

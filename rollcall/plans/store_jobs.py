@@ -182,7 +182,7 @@ def report_sink(spark, d, out_dir: str | None = None):
     out_dir = out_dir or work_dir(spark, "report")
     store = _store(spark, d)
     tables = report_tables(store, tb.grade_scale(spark, d))
-    written = write_report(tables, out_dir)
+    written = write_report(tables, out_dir, wide=False)
     cohorts = tables["summary"].select(*COHORT)
     parts = []
     for name in REPORTS:
