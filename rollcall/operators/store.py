@@ -16,9 +16,14 @@ from ..functions.text import is_not_registered, normalize_token, strip_ws
 
 
 def first_per_key(df: DataFrame, key=KEY, order: str = "ingest_seq") -> DataFrame:
-    """One row per key: the row with the smallest ``order`` value (column order kept)."""
+    """One row per key: the row with the smallest ``order`` value (column order kept).
+
+    A NULL ``order`` (records imported without an arrival number) sorts last
+    but still counts, so a key held only by such rows keeps one of them.
+    """
     rest = [c for c in df.columns if c not in key]
-    agg = df.groupBy(*key).agg(F.min_by(F.struct(*rest), F.col(order)).alias("_row"))
+    rank = F.struct(F.col(order).isNull(), F.col(order))
+    agg = df.groupBy(*key).agg(F.min_by(F.struct(*rest), rank).alias("_row"))
     return agg.select(*[F.col(c) for c in key], *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
 
 
