@@ -103,7 +103,11 @@ def cohort_aggregates(store: DataFrame, group=COHORT) -> DataFrame:
 
 def batch_summary(store: DataFrame) -> DataFrame:
     """Per cohort: total, passed, failed, pass_pct and the exact mean SGPA."""
-    g = cohort_aggregates(store)
+    g = store.groupBy(*COHORT).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(status_passes("result_status")).alias("passed"),
+        *mean_aggregates("sgpa", "_sg"),
+    )
     return g.select(
         *COHORT, "total", "passed", (F.col("total") - F.col("passed")).alias("failed"),
         rounded_ratio("passed", "total", 2, 100).alias("pass_pct"),

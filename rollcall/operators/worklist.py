@@ -10,7 +10,7 @@ whole run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import KEY
@@ -105,6 +105,12 @@ def build_worklist(requests: DataFrame, records: DataFrame, programs: DataFrame)
 
 
 def run_order(requests: DataFrame) -> DataFrame:
-    """Requests with ``step``: 1-based order by requested_at, then run_id."""
-    w = Window.orderBy(F.col("requested_at").asc(), F.col("run_id").asc())
-    return requests.withColumn("step", F.row_number().over(w).cast("long"))
+    """Requests with ``step``: 1-based order by requested_at, then run_id.
+
+    Requests are bucketed by the day they were made; only the per-day counts
+    are ordered in one place, and row numbers run inside each day.
+    """
+    day = requests.withColumn("_day", F.to_date(F.col("requested_at")))
+    ordered = ordinal(day, [], ["_day"], [F.col("_day").asc_nulls_last()],
+                      [F.col("requested_at").asc(), F.col("run_id").asc()], "step")
+    return ordered.drop("_day")

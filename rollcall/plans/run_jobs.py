@@ -11,6 +11,7 @@ from ..operators import merge as mg
 from ..operators import outcomes as oc
 from ..operators import store as st
 from ..operators import worklist as wl
+from ..session import cut_lineage
 from ..sources import tables as tb
 from .capture_jobs import _merged
 
@@ -87,4 +88,6 @@ def run_replay(spark, d):
     steps = wl.run_order(requests).select("run_id", "step")
     keys = wl.key_range(requests)
     store_keys = st.done_keys(tb.stored_records(spark, d))
-    return mg.run_replay(steps, keys, _resolutions(spark, d), store_keys)
+    # Resolutions feed both the per-step additions and the pending counts: tokenise once.
+    res = cut_lineage(_resolutions(spark, d).select(*oc.RUN_KEY, "resolution"))
+    return mg.run_replay(steps, keys, res, store_keys)

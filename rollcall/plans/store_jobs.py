@@ -14,12 +14,22 @@ from ..sources import tables as tb
 from ..sources.sinks import REPORTS, write_report
 
 
-def _store(spark: SparkSession, d: str) -> DataFrame:
-    return st.current_store(tb.stored_records(spark, d))
+# Columns each family of jobs reads from the store; the rest are pruned before
+# the one-row-per-key step, which otherwise carries every column.
+SCORES = ("ingest_seq", *KEY, "name", "result_status", "sgpa", "cgpa")
+ALL = (*SCORES, "father_name", "subjects")
 
 
-def _ranked(spark: SparkSession, d: str, max_rank: int | None = None) -> DataFrame:
-    return rk.rank_by_sgpa(st.report_rows(_store(spark, d)), max_rank=max_rank)
+def _store(spark: SparkSession, d: str, columns=ALL) -> DataFrame:
+    records = tb.stored_records(spark, d)
+    return st.current_store(records.select(*[c for c in records.columns if c in columns]))
+
+
+def _ranked(spark: SparkSession, d: str, max_rank: int | None = None, columns=ALL) -> DataFrame:
+    store = _store(spark, d, columns)
+    if "subjects" not in store.columns:
+        store = store.withColumn("subjects", F.lit(None).cast("map<string,string>"))
+    return rk.rank_by_sgpa(st.report_rows(store), max_rank=max_rank)
 
 
 def results_scan(spark, d):
@@ -46,28 +56,30 @@ def done_keys(spark, d):
 
 
 def rank_by_sgpa(spark, d):
-    return _ranked(spark, d).select(*KEY, "rank", "name", "result_status", "sgpa", "cgpa")
+    return _ranked(spark, d, columns=SCORES).select(*KEY, "rank", "name", "result_status", "sgpa", "cgpa")
 
 
 def sort_by_sgpa(spark, d):
-    return rk.sort_by_sgpa(_ranked(spark, d))
+    return rk.sort_by_sgpa(_ranked(spark, d, columns=SCORES))
 
 
 def top_ranked(spark, d, k: int = 3):
-    r = rk.top_ranked(st.report_rows(_store(spark, d)), k)
+    store = _store(spark, d, SCORES).withColumn("subjects", F.lit(None).cast("map<string,string>"))
+    r = rk.top_ranked(st.report_rows(store), k)
     return r.select(*KEY, "rank", "name", "sgpa")
 
 
 def college_toppers(spark, d, k: int = 3):
-    return rk.college_toppers(st.report_rows(_store(spark, d)), k)
+    store = _store(spark, d, SCORES).withColumn("subjects", F.lit(None).cast("map<string,string>"))
+    return rk.college_toppers(st.report_rows(store), k)
 
 
 def batch_summary(spark, d):
-    return an.batch_summary(_store(spark, d))
+    return an.batch_summary(_store(spark, d, SCORES))
 
 
 def avg_sgpa(spark, d):
-    return an.avg_sgpa(_store(spark, d))
+    return an.avg_sgpa(_store(spark, d, SCORES))
 
 
 def subject_pass_fail(spark, d):
@@ -91,7 +103,7 @@ def backlog_list(spark, d):
 
 
 def status_class(spark, d):
-    return an.status_classes(_store(spark, d))
+    return an.status_classes(_store(spark, d, SCORES))
 
 
 def grade_class(spark, d):
@@ -115,7 +127,7 @@ def subject_difficulty(spark, d, min_appeared: int = 10):
 
 
 def student_semester_history(spark, d):
-    return an.student_semester_history(_store(spark, d))
+    return an.student_semester_history(_store(spark, d, SCORES))
 
 
 def subject_backlog_roster(spark, d):
@@ -123,7 +135,7 @@ def subject_backlog_roster(spark, d):
 
 
 def status_vocabulary(spark, d):
-    return st.status_vocabulary(_store(spark, d))
+    return st.status_vocabulary(_store(spark, d, SCORES))
 
 
 def gpa_validation(spark, d):
@@ -143,11 +155,11 @@ def subject_catalog(spark, d):
 
 
 def approx_sgpa_quantiles(spark, d):
-    return an.approx_sgpa_quantiles(_store(spark, d))
+    return an.approx_sgpa_quantiles(_store(spark, d, SCORES))
 
 
 def report_labels(spark, d, institution: str = ""):
-    return an.report_labels(an.batch_summary(_store(spark, d)), institution)
+    return an.report_labels(an.batch_summary(_store(spark, d, SCORES)), institution)
 
 
 def grade_pivot(spark, d):
