@@ -110,10 +110,29 @@ def grade_pivot(ranked: DataFrame, catalog: list[str] | None = None) -> DataFram
             raise ValueError(f"more than {MAX_WIDE_COLUMNS} subject codes; pass a catalog or pivot per cohort")
         catalog = [r["s"] for r in rows]
     base = [c for c in ("course_type", "semester", "rank", "roll_no", "name", "result_status", "sgpa", "cgpa") if c in ranked.columns]
-    wide = [F.coalesce(F.try_element_at(F.col("subjects"), F.lit(s)), F.lit("")).alias(s) for s in catalog]
-    return ranked.select(*base, *wide)
+    # One SQL expression per code, handed to the JVM in a single call.
+    wide = [f"coalesce(try_element_at(subjects, {_sql_string(s)}), '') AS {_sql_name(s)}" for s in catalog]
+    return ranked.selectExpr(*[_sql_name(c) for c in base], *wide)
+
+
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_name(s: str) -> str:
+    return "`" + s.replace("`", "``") + "`"
 
 
 def subject_long(store: DataFrame) -> DataFrame:
     """Long form of the store's grades: one row per key and subject."""
     return store.select(*KEY, F.explode("subjects").alias("subject", "grade"))
+
+
+def wide_to_subjects(wide: DataFrame, base: tuple[str, ...]) -> DataFrame:
+    """A wide results table (or its CSV export, all text) back to one subject map per row.
+
+    Every column outside ``base`` is a subject; cells that are NULL, blank or
+    'nan' are left out, the others are kept stripped.
+    """
+    return wide.select(*[_quoted(c) for c in base if c in wide.columns],
+                       sheet_subjects_map(wide, base).alias("subjects"))
