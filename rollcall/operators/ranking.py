@@ -2,11 +2,12 @@
 
 A plain ``row_number()`` over a cohort puts the whole cohort in one task.
 Here a rank is computed in two levels instead: rows are counted per bucket
-(cohort, SGPA, roll-number prefix), a running sum over that small bucket
-table gives each bucket's offset, and ``row_number`` runs only inside a
-bucket.  Buckets are ordered consistently with the full sort key (a prefix
-orders rolls the way the whole roll does), so the result equals the plain
-window, and no task ever holds more than one bucket.
+(cohort, SGPA, roll number without its last two characters), a running sum
+over that much smaller bucket table gives each bucket's offset, and
+``row_number`` runs only inside a bucket.  Buckets are ordered consistently
+with the full sort key (a fixed-length prefix orders rolls the way the whole
+roll does), so the result equals the plain window, and no task ever holds
+more than one bucket.
 """
 
 from __future__ import annotations
@@ -18,12 +19,23 @@ from .. import COHORT, KEY
 from ..functions.keys import college
 from ..functions.text import is_not_registered
 
-# Characters of the roll number that go into the rank bucket.  Eight covers
-# college, branch and admission year, so a bucket is about one class list.
-BUCKET_PREFIX = 8
+# The rank bucket keeps all but the last TAIL characters of the roll, so a
+# bucket holds at most the rolls that differ only in those characters (a
+# hundred for a numeric tail), however the cohort is made up.
+TAIL = 2
 _NEG_INF = float("-inf")
 
 
+def bucket_prefix_length(rows: DataFrame, tail: int = TAIL) -> int:
+    """One fixed prefix length for the whole input: the longest roll minus ``tail``.
+
+    A single length keeps bucket order consistent with roll order (shorter
+    rolls are their own bucket and still sort correctly).
+    """
+    longest = rows.agg(F.max(F.length("roll_no"))).first()[0]
+    return max(1, (longest or 1) - tail)
+
+
 def ordinal(df: DataFrame, partition: list[str], buckets: list[str], bucket_order: list[Column],
             within_order: list[Column], out: str, max_rank: int | None = None) -> DataFrame:
     """1-based position of each row within ``partition`` by (bucket order, within order).
@@ -45,12 +57,15 @@ def ordinal(df: DataFrame, partition: list[str], buckets: list[str], bucket_orde
     return ranked
 
 
-def rank_by_sgpa(rows: DataFrame, max_rank: int | None = None, prefix: int = BUCKET_PREFIX) -> DataFrame:
+def rank_by_sgpa(rows: DataFrame, max_rank: int | None = None, prefix: int | None = None) -> DataFrame:
     """Add ``rank``: 1..n per cohort by sgpa descending (NULL last), then roll_no.
 
     ``rows`` needs the cohort columns, ``roll_no`` and a numeric ``sgpa``; all
-    other columns pass through.  Ties never share a rank.
+    other columns pass through.  Ties never share a rank.  ``prefix`` fixes
+    the bucket's roll-prefix length (default: from the data).
     """
+    if prefix is None:
+        prefix = bucket_prefix_length(rows)
     b = rows.withColumn("_sk", F.coalesce(F.col("sgpa"), F.lit(_NEG_INF))).withColumn(
         "_b", F.substring("roll_no", 1, prefix)
     )

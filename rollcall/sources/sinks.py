@@ -15,9 +15,21 @@ from .. import COHORT, KEY
 REPORTS = ("results", "summary", "subject_analysis", "backlog")
 
 
+# Files written per cohort partition: rows of one cohort are spread over this
+# many writer tasks (by a hash of the row), so a large cohort is written in
+# parallel and a small one does not leave one file per task.
+FILES_PER_COHORT = 8
+
+
+def _by_cohort(df: DataFrame, files: int = FILES_PER_COHORT) -> DataFrame:
+    hashable = [c for c, t in df.dtypes if not t.startswith("map")]
+    salt = F.pmod(F.xxhash64(*hashable), F.lit(files))
+    return df.repartition(*[F.col(c) for c in COHORT], salt)
+
+
 def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Overwrite only the cohort partitions present in ``df``; other cohorts stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_cohort(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*COHORT).format(fmt).save(path))
 
 
@@ -52,7 +64,7 @@ def write_report(tables: dict[str, DataFrame], out_dir: str, wide: bool = True)
 
 def append_records(records: DataFrame, store_path: str) -> None:
     """Append records to the store, partitioned by cohort; stored rows are never rewritten."""
-    records.write.mode("append").partitionBy(*COHORT).parquet(store_path)
+    _by_cohort(records).write.mode("append").partitionBy(*COHORT).parquet(store_path)
 
 
 def append_skip_lines(lines: DataFrame, path: str) -> None:
