@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .. import COHORT, KEY
+from .. import COHORT
 
 REPORTS = ("results", "summary", "subject_analysis", "backlog")
 
@@ -79,4 +79,4 @@ def read_skip_lines(spark, path: str) -> DataFrame:
     return spark.read.schema(schema).option("sep", "\t").option("header", False).csv(path)
 
 
-__all__ = ["append_records", "append_skip_lines", "read_skip_lines", "write_partitioned", "write_report", "KEY"]
+__all__ = ["append_records", "append_skip_lines", "read_skip_lines", "write_partitioned", "write_report"]

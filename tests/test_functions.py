@@ -9,7 +9,6 @@ from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from rollcall.functions import keys, numbers, text
 
@@ -120,4 +119,3 @@ def test_percent_text(spark):
 def test_blank_to_null(spark):
     got = [r[0] for r in one_col(spark, [" x ", "", " NaN ", None, "\xa0"]).select(text.blank_to_null("v")).collect()]
     assert got == ["x", None, None, None, None]
-    assert F is not None
