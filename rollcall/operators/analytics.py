@@ -252,3 +252,33 @@ def report_labels(summary: DataFrame, institution: str = "") -> DataFrame:
     if institution:
         title = F.concat(F.lit(institution + " "), title)
     return summary.select(*COHORT, title.alias("title"), percent_text(F.col("pass_pct")).alias("pass_pct_text"))
+
+
+def subject_pass_trend(store: DataFrame) -> DataFrame:
+    """Per course and canonical subject code: pass figures by semester and the change from the previous one.
+
+    Spellings of one paper (CS701, CS-701, cs 701) are taken together; the
+    previous semester is the largest earlier integer semester of the same
+    course and code, so the window holds only that paper's few semesters.
+    """
+    items = grade_items(store).withColumn("code", canonical_code(F.col("subject")))
+    g = items.groupBy("course_type", "code", "semester").agg(
+        F.count_if(F.col("grade").isNotNull() & (F.col("grade") != "")).alias("appeared"),
+        F.count_if(F.col("grade") == FAIL_GRADE).alias("failed"),
+    )
+    g = g.withColumn("pass_pct", rounded_ratio(F.col("appeared") - F.col("failed"), "appeared", 2, 100))
+    s = strip_ws("semester")
+    g = g.withColumn("_sem", F.when(s.rlike(INTEGER_TEXT), s.try_cast("long")))
+    earlier = Window.partitionBy("course_type", "code").orderBy(F.col("_sem").asc_nulls_last()).rangeBetween(
+        Window.unboundedPreceding, -1)
+    prev = F.max_by(F.struct("semester", "appeared", "failed"), F.struct("_sem", "semester")).over(earlier)
+    g = g.withColumn("_prev", F.when(F.col("_sem").isNotNull(), prev))
+    pa, pf = F.col("_prev")["appeared"], F.col("_prev")["failed"]
+    prev_pct = rounded_ratio(pa - pf, pa, 2, 100)
+    # The change is exact: (passed/appeared - prev_passed/prev_appeared) * 100 on integers.
+    num = (F.col("appeared") - F.col("failed")) * pa - (pa - pf) * F.col("appeared")
+    change = rounded_ratio(num, F.col("appeared") * pa, 2, 100)
+    return g.select(
+        "course_type", F.col("code").alias("subject"), "semester", "appeared", "failed", "pass_pct",
+        F.col("_prev")["semester"].alias("prev_semester"), prev_pct.alias("prev_pass_pct"), change.alias("pass_pct_change"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import KEY
 from ..functions.keys import PLAIN_INTEGER, PREFIXED_ROLL, format_roll
+from ..functions.numbers import rounded_ratio
 from ..functions.text import strip_ws
 from .lookup import lookup
 from .ranking import ordinal
@@ -114,3 +115,21 @@ def run_order(requests: DataFrame) -> DataFrame:
     ordered = ordinal(day, [], ["_day"], [F.col("_day").asc_nulls_last()],
                       [F.col("requested_at").asc(), F.col("run_id").asc()], "step")
     return ordered.drop("_day")
+
+
+def cohort_completeness(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Per cohort: keys ever requested, how many the store holds, and the share complete.
+
+    Store keys outside every requested range are counted separately, so a
+    report can be called final when ``missing`` is zero.
+    """
+    wanted = key_range(requests).select(*KEY).distinct().withColumn("_w", F.lit(True))
+    held = done_keys(records).withColumn("_h", F.lit(True))
+    k = wanted.join(held, on=list(KEY), how="full")
+    g = k.groupBy("course_type", "semester").agg(
+        F.count_if(F.col("_w").isNotNull()).alias("requested"),
+        F.count_if(F.col("_w").isNotNull() & F.col("_h").isNotNull()).alias("held"),
+        F.count_if(F.col("_w").isNull()).alias("held_unrequested"),
+    )
+    g = g.withColumn("missing", F.col("requested") - F.col("held"))
+    return g.withColumn("pct_complete", rounded_ratio("held", "requested", 2, 100))

@@ -159,6 +159,12 @@ def block_episodes(spark, d):
     return mo.block_episodes(att)
 
 
+def resolution_latency(spark, d):
+    c = _captures(spark, d)
+    att = cut_lineage(oc.attempts(c, keep=("captured_at",)))
+    return mo.resolution_latency(att, oc.resolve(att, seqs=c))
+
+
 def duplicate_capture_audit(spark, d):
     return mo.duplicate_capture_audit(_captures(spark, d))
 

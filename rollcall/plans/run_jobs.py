@@ -24,6 +24,10 @@ def rejected_requests(spark, d):
     return wl.rejected_requests(tb.run_requests(spark, d))
 
 
+def cohort_completeness(spark, d):
+    return wl.cohort_completeness(tb.run_requests(spark, d), tb.stored_records(spark, d))
+
+
 def pending_keys(spark, d):
     return wl.pending_keys(tb.run_requests(spark, d), tb.stored_records(spark, d))
 

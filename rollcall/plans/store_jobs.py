@@ -162,6 +162,10 @@ def report_labels(spark, d, institution: str = ""):
     return an.report_labels(an.batch_summary(_store(spark, d, SCORES)), institution)
 
 
+def subject_pass_trend(spark, d):
+    return an.subject_pass_trend(_store(spark, d))
+
+
 def grade_pivot(spark, d):
     """Wide results: report columns, then one column per subject code of the store."""
     return rs.grade_pivot(_ranked(spark, d))

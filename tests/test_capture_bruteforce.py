@@ -249,3 +249,41 @@ def round_half_even(num, den):
     if 2 * r > den or (2 * r == den and q % 2 == 1):
         q += 1
     return q / 100
+
+
+def test_cohort_completeness(spark, world):
+    folder, w = world
+    wanted = set()
+    for req in w.requests:
+        wanted |= {(req["course_type"], req["semester"], r) for r in expand(req)}
+    held = set(w.store)
+    cohorts = {k[:2] for k in wanted | held}
+    want = []
+    for c in cohorts:
+        req = {k for k in wanted if k[:2] == c}
+        h = {k for k in held if k[:2] == c}
+        want.append({"course_type": c[0], "semester": c[1], "requested": len(req), "held": len(req & h),
+                     "held_unrequested": len(h - req), "missing": len(req - h),
+                     "pct_complete": round_half_even(100 * len(req & h), len(req)) if req else None})
+    df = rj.cohort_completeness(spark, folder)
+    assert spark_rows(df) == as_counter(want, df.columns)
+
+
+def test_resolution_latency(spark, world):
+    folder, w = world
+    per_run = defaultdict(list)
+    for rk, (res, seq) in w.res.items():
+        if res == "FAILED":
+            continue
+        atts = w.runs[rk]
+        used = sum(1 for a in atts if a["ingest_seq"] <= seq)
+        at = next(a["captured_at"] for a in atts if a["ingest_seq"] == seq)
+        first = min(a["captured_at"] for a in atts)
+        per_run[rk[0]].append((res, used, max(0, int((at - first).total_seconds()))))
+    want = []
+    for run, xs in per_run.items():
+        want.append({"run_id": run, "resolved_keys": len(xs), "ok_keys": sum(1 for x in xs if x[0] == "OK"),
+                     "avg_attempts": round(sum(x[1] for x in xs) / len(xs), 3), "max_attempts": max(x[1] for x in xs),
+                     "avg_seconds": round(sum(x[2] for x in xs) / len(xs), 1), "max_seconds": max(x[2] for x in xs)})
+    df = cj.resolution_latency(spark, folder)
+    assert spark_rows(df) == as_counter(want, df.columns)

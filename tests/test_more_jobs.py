@@ -172,3 +172,30 @@ def test_layout_clusters_group_by_id_skeleton(spark):
     df = mo.page_layout_clusters(spark.createDataFrame(rows, CAPTURES))
     got = {r["signature"]: r["pages"] for r in df.collect()}
     assert got == {"lblNameGrading,lblSGPA,pnlGrading": 2, "lblName,lblResult": 1}
+
+
+def test_subject_pass_trend(spark, folder):
+    import re
+
+    def canon(c):
+        return re.sub(r"[\s.\-]", "", c.upper())
+
+    stats = {}
+    for r in sj._store(spark, folder).collect():
+        for code, g in (r["subjects"] or {}).items():
+            key = (r["course_type"], canon(code), r["semester"])
+            a, f = stats.get(key, (0, 0))
+            grade = (g or "").strip().upper()
+            stats[key] = (a + (grade != ""), f + (grade == "F"))
+    got = {(r["course_type"], r["subject"], r["semester"]): r for r in sj.subject_pass_trend(spark, folder).collect()}
+    assert set(got) == set(stats)
+    for (course, code, sem), (a, f) in stats.items():
+        r = got[(course, code, sem)]
+        assert (r["appeared"], r["failed"]) == (a, f)
+        earlier = [k for k in stats if k[:2] == (course, code) and k[2].strip().lstrip("+-").isdigit()
+                   and sem.strip().lstrip("+-").isdigit() and int(k[2]) < int(sem)]
+        if not earlier:
+            assert r["prev_semester"] is None
+        else:
+            prev = max(earlier, key=lambda k: (int(k[2]), k[2]))
+            assert r["prev_semester"] == prev[2]
