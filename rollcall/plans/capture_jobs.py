@@ -45,14 +45,17 @@ def page_scan(spark, d):
 
 
 def html_strip(spark, d):
+    """Visible text of every captured page, scripts and styles removed."""
     return ex.html_strip(_captures(spark, d)).dropDuplicates(["ingest_seq"])
 
 
 def html_field_by_id(spark, d, pattern: str = "lblSGPA"):
+    """Per page: text of the first element whose id contains the pattern."""
     return ex.html_field_by_id(_captures(spark, d), pattern).dropDuplicates(["ingest_seq"])
 
 
 def header_fields(spark, d):
+    """Per page: name, father's name, status, SGPA and CGPA by element id."""
     return ex.header_fields(_captures(spark, d)).dropDuplicates(["ingest_seq"])
 
 
@@ -63,18 +66,22 @@ def _table_rows(spark, d):
 
 
 def html_table_rows(spark, d):
+    """Every table row with at least three cells, as its list of cell texts."""
     return _table_rows(spark, d)
 
 
 def subject_code(spark, d):
+    """Subject code cell of each table row, upper-cased as printed."""
     return ex.subject_code(_table_rows(spark, d)).select("ingest_seq", "row_pos", "code_idx", "code")
 
 
 def subject_title(spark, d):
+    """Title of each subject row, title-cased, or a placeholder."""
     return ex.subject_title(ex.subject_code(_table_rows(spark, d)))
 
 
 def grade_pick(spark, d):
+    """Grade of each subject row: the rightmost recognised grade token after the code."""
     return ex.grade_pick(ex.subject_code(_table_rows(spark, d)))
 
 
@@ -87,6 +94,7 @@ def grade_map(spark, d):
 
 
 def parse_results(spark, d):
+    """Per page: the student record (header fields and subject grade map)."""
     recs = ex.parse_records(_captures(spark, d))
     return recs.dropDuplicates(["ingest_seq"]).select(
         "ingest_seq", "course_type", "semester", "roll_no", "name", "father_name", "result_status", "sgpa", "cgpa", "subjects"
@@ -94,20 +102,24 @@ def parse_results(spark, d):
 
 
 def blocked_pages(spark, d):
+    """Per attempt: whether the page is an error or block response."""
     return oc.blocked_pages(_captures(spark, d))
 
 
 def page_outcome(spark, d):
+    """Per attempt: OK, NOT_FOUND, RETRY or BLOCKED by the portal's alert and page."""
     return oc.page_outcome(_captures(spark, d))
 
 
 def attempt_resolution(spark, d):
+    """Per run key: the first result or not-found within five attempts, else FAILED."""
     c = _captures(spark, d)
     att = oc.attempts(c)
     return oc.resolve(att, seqs=c).select(*oc.RUN_KEY, "resolution", "resolved_seq", "attempts")
 
 
 def not_registered_stub(spark, d):
+    """Placeholder records for run keys the portal reports as not found."""
     c = _captures(spark, d)
     return oc.not_registered_stub(oc.resolve(oc.attempts(c), seqs=c))
 
@@ -119,6 +131,7 @@ def skip_log_sink(spark, d):
 
 
 def first_wins_dedup(spark, d):
+    """Per key: the first OK record that arrived, and how many later ones were dropped."""
     c = _captures(spark, d)
     att = oc.attempts(c, with_records=True).where(F.col("outcome") == oc.OK)
     rec = att.select(*KEY, "ingest_seq", "name", "result_status", "sgpa", "cgpa", "subjects")
@@ -135,6 +148,7 @@ def _merged(spark: SparkSession, d: str, origin: bool) -> DataFrame:
 
 
 def cumulative_merge(spark, d):
+    """Stored records plus newly resolved keys the store lacks, with each row's origin."""
     m = _merged(spark, d, origin=True)
     return m.select(*KEY, "ingest_seq", "origin", "name", "result_status", "sgpa", "cgpa", "subjects")
 
@@ -146,40 +160,49 @@ def capture_merge_run(spark, d):
 
 
 def most_retried_keys(spark, d, k: int = 20):
+    """The k keys that cost the most fetch attempts."""
     return mo.most_retried_keys(oc.attempts(_captures(spark, d)), k)
 
 
 def late_captures(spark, d):
+    """Attempts captured before pages that arrived earlier, with how late they were."""
     att = _captures(spark, d).select("ingest_seq", "run_id", "captured_at").dropDuplicates(["ingest_seq"])
     return mo.late_captures(att)
 
 
 def block_episodes(spark, d):
+    """Per run: each unbroken stretch of block pages."""
     att = oc.attempts(_captures(spark, d), keep=("captured_at",))
     return mo.block_episodes(att)
 
 
 def resolution_latency(spark, d):
+    """Per run: resolved keys, attempts they took and time to resolution."""
     c = _captures(spark, d)
     att = cut_lineage(oc.attempts(c, keep=("captured_at",)))
     return mo.resolution_latency(att, oc.resolve(att, seqs=c))
 
 
 def duplicate_capture_audit(spark, d):
+    """Per run: capture rows delivered more than once."""
     return mo.duplicate_capture_audit(_captures(spark, d))
 
 
 def capture_outcome_profile(spark, d):
+    """Per run: attempts by outcome, keys touched and capture time span."""
     return mo.capture_outcome_profile(oc.attempts(_captures(spark, d), keep=("captured_at",)))
 
 
 def approx_distinct_rolls(spark, d):
+    """Per cohort: approximate distinct roll numbers and exact attempts."""
     return mo.approx_distinct_rolls(_captures(spark, d))
 
 
 def key_parts(spark, d):
+    """Per captured roll: prefix, serial, width, round trip and college."""
     return mo.key_parts(_captures(spark, d))
 
 
 def page_layout_clusters(spark, d):
+    """Captured pages grouped by their element-id skeleton, to spot layout changes."""
     return mo.page_layout_clusters(_captures(spark, d))

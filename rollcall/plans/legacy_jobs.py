@@ -8,14 +8,17 @@ from ..sources import tables as tb
 
 
 def grade_unpivot(spark, d):
+    """Wide result sheets turned back into one row per line and subject grade."""
     return rs.grade_unpivot(tb.legacy_sheet(spark, d))
 
 
 def column_widths(spark, d):
+    """Display width per exported sheet and column from its longest text."""
     return rs.column_widths(tb.legacy_sheet(spark, d))
 
 
 def rejected_sheet_lines(spark, d):
+    """Sheet lines without a usable roll number (quarantine)."""
     return rs.rejected_sheet_lines(tb.legacy_sheet(spark, d))
 
 

@@ -17,30 +17,37 @@ from .capture_jobs import _merged
 
 
 def key_range(spark, d):
+    """Every valid request's roll range expanded to its roll numbers."""
     return wl.key_range(tb.run_requests(spark, d))
 
 
 def rejected_requests(spark, d):
+    """Requests whose roll range cannot be expanded, with the reason."""
     return wl.rejected_requests(tb.run_requests(spark, d))
 
 
 def cohort_completeness(spark, d):
+    """Per cohort: keys requested in any run versus keys the store holds."""
     return wl.cohort_completeness(tb.run_requests(spark, d), tb.stored_records(spark, d))
 
 
 def pending_keys(spark, d):
+    """Requested keys the store does not hold yet."""
     return wl.pending_keys(tb.run_requests(spark, d), tb.stored_records(spark, d))
 
 
 def program_lookup(spark, d):
+    """Each request with its portal endpoint and programme label."""
     return wl.program_lookup(tb.run_requests(spark, d), tb.programs(spark, d))
 
 
 def shard_assignment(spark, d):
+    """Each run's pending keys dealt round-robin over its workers."""
     return wl.shard_assignment(tb.run_requests(spark, d), tb.stored_records(spark, d))
 
 
 def build_worklist(spark, d):
+    """Keys still to fetch with their owning run, shard, endpoint and label."""
     return wl.build_worklist(tb.run_requests(spark, d), tb.stored_records(spark, d), tb.programs(spark, d))
 
 
@@ -74,20 +81,24 @@ def progress(requests: DataFrame, captures: DataFrame, resolutions: DataFrame) -
 
 
 def run_progress(spark, d):
+    """Per request: keys requested, attempted, resolved, pending and percentage done."""
     return progress(tb.run_requests(spark, d), tb.captures(spark, d), _resolutions(spark, d))
 
 
 def skip_reasons(spark, d):
+    """Every requested run key without a record, with the reason."""
     keys = wl.key_range(tb.run_requests(spark, d))
     return oc.skip_reasons(keys, _resolutions(spark, d))
 
 
 def retry_worklist(spark, d):
+    """Keys given up on after retries that are still not stored."""
     merged = _merged(spark, d, origin=False)
     return mg.retry_worklist(tb.skip_log(spark, d), merged).select(*KEY, "times_skipped", "last_run_id")
 
 
 def run_replay(spark, d):
+    """Runs replayed in request order: what each added to the store and left pending."""
     requests = tb.run_requests(spark, d)
     steps = wl.run_order(requests).select("run_id", "step")
     keys = wl.key_range(requests)

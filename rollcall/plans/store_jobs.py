@@ -38,131 +38,162 @@ def results_scan(spark, d):
 
 
 def valid_records(spark, d):
+    """Stored rows with a usable roll number, roll stripped; repeated keys kept."""
     return st.valid_records(tb.stored_records(spark, d)).select(
         "ingest_seq", *KEY, "name", "father_name", "result_status", "sgpa", "cgpa", "subjects"
     )
 
 
 def safe_float(spark, d):
+    """SGPA and CGPA of every stored row read as finite numbers (NULL otherwise)."""
     return st.parsed_scores(tb.stored_records(spark, d))
 
 
 def result_projection(spark, d):
+    """Report columns of every valid stored row, with numeric SGPA and CGPA."""
     return st.result_projection(tb.stored_records(spark, d))
 
 
 def done_keys(spark, d):
+    """Distinct keys the store holds (stubs included), used to skip work on resume."""
     return st.done_keys(tb.stored_records(spark, d))
 
 
 def rank_by_sgpa(spark, d):
+    """Each cohort's students ranked 1..n by SGPA, missing last, ties by roll number."""
     return _ranked(spark, d, columns=SCORES).select(*KEY, "rank", "name", "result_status", "sgpa", "cgpa")
 
 
 def sort_by_sgpa(spark, d):
+    """All stored results in report order with a global position."""
     return rk.sort_by_sgpa(_ranked(spark, d, columns=SCORES))
 
 
 def top_ranked(spark, d, k: int = 3):
+    """Ranks 1..k of each cohort without not-registered stubs (which keep their rank)."""
     store = _store(spark, d, SCORES).withColumn("subjects", F.lit(None).cast("map<string,string>"))
     r = rk.top_ranked(st.report_rows(store), k)
     return r.select(*KEY, "rank", "name", "sgpa")
 
 
 def college_toppers(spark, d, k: int = 3):
+    """Top k students by SGPA per college within each cohort."""
     store = _store(spark, d, SCORES).withColumn("subjects", F.lit(None).cast("map<string,string>"))
     return rk.college_toppers(st.report_rows(store), k)
 
 
 def batch_summary(spark, d):
+    """Per cohort: students, passed, failed, pass percentage and mean SGPA."""
     return an.batch_summary(_store(spark, d, SCORES))
 
 
 def avg_sgpa(spark, d):
+    """Exact mean SGPA per cohort over readable values, half-even to 2 places."""
     return an.avg_sgpa(_store(spark, d, SCORES))
 
 
 def subject_pass_fail(spark, d):
+    """Per cohort and subject: appeared, passed, failed and pass percentage."""
     return an.subject_pass_fail(_store(spark, d))
 
 
 def subject_avg_points(spark, d):
+    """Per cohort and subject: mean grade points over grades that carry points."""
     return an.subject_avg_points(_store(spark, d), tb.grade_scale(spark, d))
 
 
 def grade_points(spark, d):
+    """Grade points of every stored subject grade by the grade scale."""
     return an.grade_points(_store(spark, d), tb.grade_scale(spark, d))
 
 
 def failed_subjects(spark, d):
+    """Per student: subjects graded F, sorted and joined, and how many."""
     return an.failed_subjects(_store(spark, d))
 
 
 def backlog_list(spark, d):
+    """Students with a failing status or any F grade, in rank order."""
     return an.backlog_list(_ranked(spark, d))
 
 
 def status_class(spark, d):
+    """Report class of each student's status: not registered, fail, pass or other."""
     return an.status_classes(_store(spark, d, SCORES))
 
 
 def grade_class(spark, d):
+    """Class of each registered student's subject grade: fail, ok or none."""
     return an.grade_classes(_store(spark, d))
 
 
 def grade_distribution(spark, d):
+    """Per cohort, subject and grade: students and their share."""
     return an.grade_distribution(_store(spark, d))
 
 
 def college_pass_rates(spark, d):
+    """Per cohort and college: totals, passes, pass percentage, mean SGPA and rank."""
     return an.college_pass_rates(_store(spark, d))
 
 
 def cohort_dashboard(spark, d):
+    """One line per cohort: pass figures, backlog size, hardest subject, best SGPA."""
     return an.cohort_dashboard(_store(spark, d))
 
 
 def subject_difficulty(spark, d, min_appeared: int = 10):
+    """Subjects with enough students ranked by failure rate across all cohorts."""
     return an.subject_difficulty(_store(spark, d), min_appeared)
 
 
 def student_semester_history(spark, d):
+    """Each student's semesters of a course with the SGPA change from the previous one."""
     return an.student_semester_history(_store(spark, d, SCORES))
 
 
 def subject_backlog_roster(spark, d):
+    """Per cohort and subject: the students who must repeat it."""
     return an.subject_backlog_roster(_store(spark, d))
 
 
 def status_vocabulary(spark, d):
+    """Normalised statuses per cohort with their students and raw spellings."""
     return st.status_vocabulary(_store(spark, d, SCORES))
 
 
 def gpa_validation(spark, d):
+    """Quarantine list of SGPA/CGPA texts that are missing, unreadable or out of range."""
     return st.gpa_validation(tb.stored_records(spark, d))
 
 
 def subject_code_variants(spark, d):
+    """Subject codes of a cohort that differ only by case, spaces, hyphens or dots."""
     return an.subject_code_variants(_store(spark, d))
 
 
 def store_conflicts(spark, d):
+    """Keys stored more than once, with the fields on which the copies disagree."""
     return st.store_conflicts(tb.stored_records(spark, d))
 
 
 def subject_catalog(spark, d):
+    """Distinct subject codes per cohort in code-point order (the wide report's columns)."""
     return an.subject_catalog(_store(spark, d))
 
 
 def approx_sgpa_quantiles(spark, d):
+    """Approximate SGPA quartiles and 90th percentile per cohort."""
     return an.approx_sgpa_quantiles(_store(spark, d, SCORES))
 
 
 def report_labels(spark, d, institution: str = ""):
+    """Per cohort: the report title and the pass percentage as display text."""
     return an.report_labels(an.batch_summary(_store(spark, d, SCORES)), institution)
 
 
 def subject_pass_trend(spark, d):
+    """Per course and subject: pass figures by semester and the change from the previous one."""
     return an.subject_pass_trend(_store(spark, d))
 
 

@@ -56,6 +56,7 @@ def stream_report_refresh(spark, d):
 
 
 def stream_dedup(spark, d):
+    """Streamed captures: each key's first OK record, emitted once."""
     work = work_dir(spark, "stream-dedup")
     handler = StreamDedup(spark, work)
     run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
@@ -63,6 +64,7 @@ def stream_dedup(spark, d):
 
 
 def outcome_counts_hourly(spark, d):
+    """Streamed captures: attempts and keys per outcome and hour of capture time."""
     work = work_dir(spark, "stream-hourly")
     handler = OutcomeHourly(spark, work)
     run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
@@ -70,6 +72,7 @@ def outcome_counts_hourly(spark, d):
 
 
 def stream_block_alert(spark, d, threshold: int = 5):
+    """Streamed captures: runs with many block pages within ten minutes."""
     work = work_dir(spark, "stream-blocks")
     handler = BlockAlert(spark, work, threshold)
     run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
@@ -77,6 +80,7 @@ def stream_block_alert(spark, d, threshold: int = 5):
 
 
 def stream_run_progress(spark, d):
+    """Streamed captures: run progress kept current batch by batch."""
     work = work_dir(spark, "stream-progress")
     handler = RunProgress(spark, work, tb.run_requests(spark, d))
     run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
