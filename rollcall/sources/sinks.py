@@ -29,8 +29,10 @@ def _by_cohort(df: DataFrame, files: int = FILES_PER_COHORT) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Overwrite only the cohort partitions present in ``df``; other cohorts stay."""
-    (_by_cohort(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*COHORT).format(fmt).save(path))
+    writer = _by_cohort(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*COHORT)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.format(fmt).save(path)
 
 
 def wide_results(results: DataFrame) -> DataFrame:
@@ -40,12 +42,13 @@ def wide_results(results: DataFrame) -> DataFrame:
     return grade_pivot(results)
 
 
-def write_report(tables: dict[str, DataFrame], out_dir: str, wide: bool = True) -> dict[str, str]:
+def write_report(tables: dict[str, DataFrame], out_dir: str, wide: bool = True, fmt: str = "parquet") -> dict[str, str]:
     """Write the report tables under ``out_dir/<name>``, partitioned by cohort.
 
     Nothing is written for an empty input.  With ``wide`` a ``results_wide``
     table (one column per subject code) is written next to ``results``.
-    Returns the paths written.
+    ``fmt`` is ``parquet`` or ``csv`` (CSV gets a header row; maps and arrays
+    are written as JSON text).  Returns the paths written.
     """
     results = tables["results"]
     if results.isEmpty():
@@ -53,15 +56,22 @@ def write_report(tables: dict[str, DataFrame], out_dir: str, wide: bool = True)
     paths = {}
     for name in REPORTS:
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_partitioned(tables[name], path)
+        write_partitioned(_for_format(tables[name], fmt), path, fmt)
         paths[name] = path
     if wide:
         path = f"{out_dir.rstrip('/')}/results_wide"
-        write_partitioned(wide_results(results), path)
+        write_partitioned(wide_results(results), path, fmt)
         paths["results_wide"] = path
     return paths
 
 
+def _for_format(df: DataFrame, fmt: str) -> DataFrame:
+    if fmt != "csv":
+        return df
+    nested = [c for c, t in df.dtypes if t.startswith(("map", "array", "struct"))]
+    return df.select(*[F.to_json(c).alias(c) if c in nested else F.col(c) for c in df.columns])
+
+
 def append_records(records: DataFrame, store_path: str) -> None:
     """Append records to the store, partitioned by cohort; stored rows are never rewritten."""
     _by_cohort(records).write.mode("append").partitionBy(*COHORT).parquet(store_path)

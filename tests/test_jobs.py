@@ -123,3 +123,19 @@ def test_html_folder_source(spark, folder, scratch):
     back = read_html_folder(spark, os.path.join(scratch, "pages"))
     cols = ["ingest_seq", "run_id", *KEY, "html"]
     assert spark_rows(back, cols) == spark_rows(spark.createDataFrame(caps).select(*cols))
+
+
+def test_report_as_csv(spark, folder, scratch):
+    store = sj._store(spark, folder)
+    tables = sj.report_tables(store, tb.grade_scale(spark, folder))
+    paths = su.sinks.write_report(tables, os.path.join(scratch, "csv"), wide=False, fmt="csv")
+    back = spark.read.option("header", True).csv(paths["summary"])
+    assert back.count() == tables["summary"].count()
+
+
+def test_command_line_runs_a_job(spark, folder, scratch):
+    from rollcall.__main__ import main
+
+    out = os.path.join(scratch, "summary")
+    assert main(["batch_summary", folder, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == sj.batch_summary(spark, folder).count()
