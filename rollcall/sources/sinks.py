@@ -88,5 +88,3 @@ def read_skip_lines(spark, path: str) -> DataFrame:
     schema = "roll_no string, reason string, course_type string, semester string"
     return spark.read.schema(schema).option("sep", "\t").option("header", False).csv(path)
 
-
-__all__ = ["append_records", "append_skip_lines", "read_skip_lines", "write_partitioned", "write_report"]
