@@ -77,6 +77,7 @@ class _PageParser(HTMLParser):
             text = "".join(self.frags[el.start:])
             if el.id_entry is not None:
                 el.id_entry[1] = text
+                el.id_entry[2] = True
             if el.cell is not None:
                 el.cell[0] = text
 
@@ -119,7 +120,7 @@ class _PageParser(HTMLParser):
         el = _Element(tag, len(self.frags))
         for name, value in attrs:
             if name == "id":
-                el.id_entry = [value or "", ""]
+                el.id_entry = [value or "", "", False]
                 self.ids.append(el.id_entry)
                 break
         if tag in CELL:
@@ -170,6 +171,77 @@ class _PageParser(HTMLParser):
         return " ".join(self.frags), ids, rows
 
 
+class _Decided(Exception):
+    pass
+
+
+class _NameParser(_PageParser):
+    """Tokenises only until the page's name is decided.
+
+    The name is the text of the first element whose id contains
+    ``lblNameGrading`` if that text is not empty, else the text of the first
+    element whose id contains ``lblName`` (which may be the same element).
+    Both are known as soon as the relevant elements are closed, usually long
+    before the end of the page.
+    """
+
+    def __init__(self, has_grading: bool):
+        super().__init__()
+        self.has_grading = has_grading
+        self.first_grading = None
+        self.first_name = None
+        self.name = None
+
+    def handle_starttag(self, tag, attrs):
+        before = len(self.ids)
+        super().handle_starttag(tag, attrs)
+        if len(self.ids) > before:
+            entry = self.ids[-1]
+            low = entry[0].lower()
+            if self.first_name is None and "lblname" in low:
+                self.first_name = entry
+            if self.first_grading is None and "lblnamegrading" in low:
+                self.first_grading = entry
+            self._decide()
+
+    def _close(self, el):
+        super()._close(el)
+        if el.id_entry is not None:
+            self._decide()
+
+    def _decide(self):
+        g, n = self.first_grading, self.first_name
+        if g is not None and g[2] and g[1]:
+            self.name = g[1]
+        elif (g is not None and g[2] or not self.has_grading) and n is not None and n[2]:
+            self.name = n[1]
+        if self.name is not None:
+            raise _Decided
+
+
+def page_name_only(html: str | None) -> str | None:
+    """The page's name field, tokenising no further than needed ('' when there is none)."""
+    if html is None:
+        return None
+    p = _NameParser("lblnamegrading" in html.lower())
+    try:
+        p.feed(html)
+        p.close()
+        p._pop_to(0)
+    except _Decided:
+        return p.name
+    except (AssertionError, ValueError):
+        p._pop_to(0)
+    g, n = p.first_grading, p.first_name
+    if g is not None and g[1]:
+        return g[1]
+    return n[1] if n is not None else ""
+
+
+def _names_batch(html: pd.Series) -> pd.Series:
+    return pd.Series([page_name_only(h) for h in html], dtype=object)
+
+
 def parse_page(html: str | None):
     """Tokenise one page: ``(text, [(id, text), ...], [[cell, ...], ...])``."""
     if html is None:
@@ -205,6 +277,7 @@ def _parse_batch(html: pd.Series) -> pd.DataFrame:
 # non-empty check it infers from an explode), which would tokenise each page
 # twice.
 parse_html = F.pandas_udf(_parse_batch, PAGE_TYPE).asNondeterministic()
+page_name = F.pandas_udf(_names_batch, T.StringType()).asNondeterministic()
 
 
 # Ship this module to the Python workers by value, so that executors need only

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import KEY
-from .extract import grade_map, header_columns, page_name, tokenize
+from ..functions.html import page_name as name_only
+from ..functions.html import parse_html
+from .extract import grade_map, header_columns, page_name, spread_pages
 
 OK, NOT_FOUND, RETRY, BLOCKED, FAILED = "OK", "NOT_FOUND", "RETRY", "BLOCKED", "FAILED"
 TERMINAL = (OK, NOT_FOUND)
@@ -80,16 +82,20 @@ def classify(captures: DataFrame, with_records: bool = False, keep: tuple[str, .
     """
     base = captures.select("ingest_seq", "run_id", *KEY, *keep, "alert_text", "html")
     needs_parse = F.col("alert_text").isNull() & has_result_marker(F.col("html"))
-    # Only candidate result pages reach the Python tokenizer; the others get a NULL page.
-    t = base.withColumn("_html", F.when(needs_parse, F.col("html")))
-    t = tokenize(t, html_col="_html", out="page").drop("_html")
+    # Only candidate result pages reach the Python tokenizer; the others get NULL.
+    t = spread_pages(base.withColumn("_html", F.when(needs_parse, F.col("html"))))
+    if not with_records:
+        # The outcome needs only the page's name: tokenise each page just far enough.
+        t = t.withColumn("_name", name_only(F.col("_html"))).drop("_html")
+        rule = outcome_rule(F.col("alert_text"), F.col("html"), F.col("_name"))
+        return t.select("ingest_seq", "run_id", *KEY, *keep, rule.alias("outcome"))
+    t = t.withColumn("page", parse_html(F.col("_html"))).drop("_html")
     page = F.col("page")
     cols = ["ingest_seq", "run_id", *KEY, *keep,
             outcome_rule(F.col("alert_text"), F.col("html"), page_name(page)).alias("outcome")]
-    if with_records:
-        hdr = header_columns(page, F.col("roll_no"))
-        cols += [c for c in hdr[1:]]
-        cols += [grade_map(page).alias("subjects")]
+    hdr = header_columns(page, F.col("roll_no"))
+    cols += [c for c in hdr[1:]]
+    cols += [grade_map(page).alias("subjects")]
     return t.select(*cols)
 
 

@@ -105,3 +105,42 @@ def test_subject_code_patterns():
     for cell, ok in [("CS701", True), ("CS-701", True), ("CS 701", True), ("cs701 [T]", True),
                      ("CS - 701", True), ("C701", False), ("ABCDEF701", False), ("CS70", False), ("7CS701", False)]:
         assert bool(py.match(cell)) == ok, cell
+
+
+NAME_CASES = [
+    WORKED_PAGE,
+    '<span id="x_lblNameGrading"></span><span id="lblName">Later</span>',
+    '<div id="lblNameBox"><span id="lblNameGrading"></span>inner</div><span id="lblName">Z</span>',
+    '<div id="lblNameBox">outer<span id="lblNameGrading">G</span></div>',
+    '<input id="lblNameGrading"><span id="lblName">N</span>',
+    '<!-- <span id="lblNameGrading">hidden</span> --><span id="lblName">Shown</span>',
+    '<script>var s = "<span id=lblNameGrading>js</span>";</script><span id="LBLNAME">Caps</span>',
+    '<p>no name here</p>',
+    '<span id="lblName">Unclosed <b>bold',
+]
+
+
+def test_name_only_tokenizer_equals_full_parse():
+    from rollcall.functions.html import page_name_only
+
+    def by_id(ids, pat):
+        return next((t for i, t in ids if pat.lower() in i.lower()), "")
+
+    for html in NAME_CASES:
+        _, ids, _ = parse_page(html)
+        assert page_name_only(html) == (by_id(ids, "lblNameGrading") or by_id(ids, "lblName")), html
+
+
+def test_name_only_tokenizer_on_captured_pages(tables_root):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from rollcall.functions.html import page_name_only
+
+    for folder in ("sf0.01", "odd"):
+        for html in pq.read_table(os.path.join(tables_root, folder, "captures.parquet"), columns=["html"]).column(0).to_pylist():
+            _, ids, _ = parse_page(html)
+            want = next((t for i, t in ids if "lblnamegrading" in i.lower()), "") or \
+                next((t for i, t in ids if "lblname" in i.lower()), "")
+            assert page_name_only(html) == want
