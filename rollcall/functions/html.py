@@ -35,6 +35,14 @@ VOID = frozenset(
 RAW_TEXT = frozenset(("script", "style"))
 CELL = frozenset(("td", "th"))
 SECTION = frozenset(("thead", "tbody", "tfoot"))
+CELL_OR_ROW = CELL | {"tr"}
+ROW = frozenset(("tr",))
+ROW_CELL_SECTION = CELL | ROW | SECTION
+PARAGRAPH = frozenset(("p",))
+TABLE = frozenset(("table",))
+PARAGRAPH_STOP = frozenset(("table", "td", "th", "div"))
+END_STOP = frozenset(("table", "td", "th", "tr"))
+NO_STOP = frozenset()
 # Start tags that end an open paragraph.
 CLOSES_P = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 "
@@ -85,7 +93,7 @@ class _PageParser(HTMLParser):
         while len(self.stack) > index:
             self._close(self.stack.pop())
 
-    def _find(self, tags, stop=frozenset(("table",))) -> int:
+    def _find(self, tags, stop=TABLE) -> int:
         for i in range(len(self.stack) - 1, -1, -1):
             tag = self.stack[i].tag
             if tag in tags:
@@ -102,19 +110,19 @@ class _PageParser(HTMLParser):
             self.raw_depth = 1
             return
         if tag in CELL:
-            i = self._find(CELL | {"tr"})
+            i = self._find(CELL_OR_ROW)
             if i >= 0 and self.stack[i].tag in CELL:
                 self._pop_to(i)
         elif tag == "tr":
-            i = self._find({"tr"})
+            i = self._find(ROW)
             if i >= 0:
                 self._pop_to(i)
         elif tag in SECTION:
-            i = self._find({"tr"} | CELL | SECTION)
+            i = self._find(ROW_CELL_SECTION)
             if i >= 0:
                 self._pop_to(i)
         elif tag in CLOSES_P:
-            i = self._find({"p"}, stop=frozenset(("table", "td", "th", "div")))
+            i = self._find(PARAGRAPH, stop=PARAGRAPH_STOP)
             if i >= 0:
                 self._pop_to(i)
         el = _Element(tag, len(self.frags))
@@ -147,12 +155,12 @@ class _PageParser(HTMLParser):
             return
         if tag in VOID:
             return
-        if tag in CELL or tag == "tr" or tag in SECTION:
-            i = self._find({tag})
+        if tag in ROW_CELL_SECTION:
+            i = self._find((tag,))
         elif tag == "table":
-            i = self._find({"table"}, stop=frozenset())
+            i = self._find(TABLE, stop=NO_STOP)
         else:
-            i = self._find({tag}, stop=frozenset(("table", "td", "th", "tr")))
+            i = self._find((tag,), stop=END_STOP)
         if i >= 0:
             self._pop_to(i)
 
