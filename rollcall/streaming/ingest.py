@@ -28,8 +28,13 @@ from ..operators import worklist as wl
 from ..operators.store import first_per_key
 from ..sources.schemas import RECORDS, SUBJECTS
 from ..sources.sinks import write_partitioned
+from ..operators.lookup import bounded_rows
+from ..session import cut_lineage
 from .tables import BatchTable
 
+# Cohorts one micro-batch may touch before the store check stops filtering by cohort.
+MAX_BATCH_COHORTS = 1000
+
 S, L = T.StringType(), T.LongType()
 
 LOG_SCHEMA = T.StructType([
@@ -73,8 +78,9 @@ class RunKeyState:
         self.table = BatchTable(spark, path, STATE_SCHEMA)
         self.limit = limit
 
-    def current(self, before: int | None = None) -> DataFrame:
-        return self.table.latest(list(oc.RUN_KEY), before)
+    def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Latest state of every run key, or only of the run keys (or runs) in ``among``."""
+        return self.table.latest(list(oc.RUN_KEY), before, among)
 
     def advance(self, new_att: DataFrame, batch_id: int) -> DataFrame:
         """Fold the batch's attempts into the state; return run keys resolved by this batch.
@@ -84,7 +90,7 @@ class RunKeyState:
         """
         rk = list(oc.RUN_KEY)
         counts = new_att.groupBy(*rk).agg(F.count(F.lit(1)).alias("_n"))
-        prev = self.current(before=batch_id).join(counts.select(*rk), on=rk, how="left_semi")
+        prev = self.current(before=batch_id, among=counts.select(*rk))
         j = counts.join(prev, on=rk, how="left").withColumn("_c", F.coalesce(F.col("attempts"), F.lit(0)))
         open_keys = j.where(F.col("resolution").isNull() & (F.col("_c") < self.limit)).select(*rk, "_c")
         # Only the first `limit` new attempts of a run key can resolve it (a group limit).
@@ -118,11 +124,23 @@ class StoreAppender:
     def __init__(self, spark: SparkSession, path: str, base_store: DataFrame):
         self.table = BatchTable(spark, path, RECORDS)
         self.base = base_store.select(*RECORDS.fieldNames())
+        self._base_keys = None
+
+    def base_keys(self) -> DataFrame:
+        """The keys of the store the stream started from, materialised once per run."""
+        if self._base_keys is None:
+            self._base_keys = cut_lineage(self.base.select(*KEY))
+        return self._base_keys
 
     def append(self, resolved: DataFrame, batch_id: int) -> DataFrame:
-        rec = mg.resolved_records(resolved)
-        held = self.base.select(*KEY).unionByName(self.table.read(before=batch_id).select(*KEY))
-        fresh = mg.first_arrivals(rec).join(held, on=list(KEY), how="left_anti")
+        rec = cut_lineage(mg.first_arrivals(mg.resolved_records(resolved)))
+        held = self.base_keys().unionByName(self.table.read(before=batch_id).select(*KEY))
+        cohorts = bounded_rows(rec.select(*COHORT).distinct(), MAX_BATCH_COHORTS)
+        if cohorts is not None:
+            # Only the batch's cohorts can clash; a literal filter lets Parquet skip the rest.
+            wanted = F.struct(*[F.col(c) for c in COHORT]).isin(*[F.struct(*[F.lit(r[c]) for c in COHORT]) for r in cohorts])
+            held = held.where(wanted) if cohorts else held.limit(0)
+        fresh = rec.join(held, on=list(KEY), how="left_anti")
         self.table.write(fresh, batch_id)
         return self.table.read(only=batch_id)
 
@@ -303,7 +321,7 @@ class RunProgress:
         self.state.advance(new_att, batch_id)
         runs = new_att.select("run_id").distinct()
         reqs = self.requests.join(runs, on="run_id", how="left_semi")
-        state = self.state.current().join(runs, on="run_id", how="left_semi")
+        state = self.state.current(among=runs)
         self.progress.write(progress_from_state(reqs, state), batch_id)
 
     def result(self) -> DataFrame:

@@ -44,9 +44,16 @@ class BatchTable:
             df = df.where(F.col("batch_id") == only)
         return df
 
-    def latest(self, key: list[str], before: int | None = None) -> DataFrame:
-        """The newest version of every key (largest batch_id)."""
+    def latest(self, key: list[str], before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The newest version (largest batch_id) of every key, or only of the keys in ``among``.
+
+        ``among`` is applied before the versions are compared, so a batch that
+        touches few keys reads their history only.
+        """
         df = self.read(before)
+        if among is not None:
+            on = [c for c in among.columns if c in key]
+            df = df.join(among.select(*on).distinct(), on=on, how="left_semi")
         rest = [c for c in df.columns if c not in key]
         g = df.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("_v"))
         return g.select(*key, *[F.col("_v")[c].alias(c) for c in rest])
