@@ -64,3 +64,53 @@ def test_run_order_equals_global_window(spark, reqs):
     got = wl.run_order(df)
     want = df.withColumn("step", F.row_number().over(Window.orderBy("requested_at", "run_id")).cast("long"))
     assert spark_rows(got, ["run_id", "step"]) == spark_rows(want, ["run_id", "step"])
+
+
+attempt_rows = st.lists(
+    st.tuples(st.integers(0, 10_000), st.sampled_from([1, 1, 1, 2, 3]), st.sampled_from(["BLOCKED", "BLOCKED", "RETRY", "OK"]),
+              st.integers(0, 500)),
+    min_size=0, max_size=80, unique_by=lambda r: r[0])
+
+
+def attempts_frame(spark, data):
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [(seq, run, t0 + dt.timedelta(minutes=m), out) for seq, run, out, m in data]
+    return spark.createDataFrame(rows, "ingest_seq long, run_id long, captured_at timestamp, outcome string")
+
+
+@SETTINGS
+@given(attempt_rows, st.sampled_from([1, 2, 5]))
+def test_block_episodes_equal_sequential_scan(spark, data, blocks):
+    from rollcall.operators import monitoring as mo
+
+    want = []
+    for run in {r[1] for r in data}:
+        cur = []
+        for seq, _, out, m in sorted([r for r in data if r[1] == run]) + [(None, None, None, None)]:
+            if out == "BLOCKED":
+                cur.append((seq, m))
+                continue
+            if cur:
+                want.append((run, cur[0][0], cur[-1][0], len(cur), min(x[1] for x in cur), max(x[1] for x in cur)))
+                cur = []
+            if seq is None:
+                break
+    got = mo.block_episodes(attempts_frame(spark, data), blocks=blocks).collect()
+    t0 = dt.datetime(2026, 1, 1)
+    got = sorted((r["run_id"], r["first_seq"], r["last_seq"], r["n_blocked"],
+                  int((r["started_at"] - t0).total_seconds() // 60), int((r["ended_at"] - t0).total_seconds() // 60)) for r in got)
+    assert got == sorted(want)
+
+
+@SETTINGS
+@given(attempt_rows, st.sampled_from([1, 3, 7]))
+def test_late_captures_equal_sequential_scan(spark, data, blocks):
+    from rollcall.operators import monitoring as mo
+
+    want, high = [], None
+    for seq, run, _, m in sorted(data):
+        if high is not None and high > m:
+            want.append((seq, (high - m) * 60))
+        high = m if high is None else max(high, m)
+    got = sorted((r["ingest_seq"], r["lateness_seconds"]) for r in mo.late_captures(attempts_frame(spark, data), blocks=blocks).collect())
+    assert got == sorted(want)
