@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as hst
 
 from rollcall.operators import outcomes as oc
 from rollcall.sources.schemas import CAPTURES
@@ -93,3 +95,25 @@ def test_skip_reasons_include_never_attempted(spark):
     assert got == {"A1": oc.REASON_NOT_FOUND, "A3": oc.REASON_NOT_ATTEMPTED}
     stubs = oc.not_registered_stub(res).collect()
     assert [(s["roll_no"], s["result_status"], s["subjects"]) for s in stubs] == [("A1", "NOT REGISTERED", {})]
+
+
+attempt_lists = hst.lists(
+    hst.tuples(hst.integers(0, 300), hst.sampled_from(["R1", "R1", "R1", "R2", "R3"]),
+               hst.sampled_from(["RETRY", "RETRY", "BLOCKED", "OK", "NOT_FOUND"]), hst.integers(1, 3)),
+    min_size=0, max_size=60, unique_by=lambda r: r[0])
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(attempt_lists, hst.integers(1, 6))
+def test_resolution_equals_first_terminal_within_limit(spark, data, limit):
+    rows = [(seq, 1, "B.Tech", "7", roll, out) for seq, roll, out, copies in data for _ in range(copies)]
+    raw = spark.createDataFrame(rows, "ingest_seq long, run_id long, course_type string, semester string, "
+                                      "roll_no string, outcome string").repartition(4)
+    got = {r["roll_no"]: (r["resolution"], r["resolved_seq"], r["attempts"])
+           for r in oc.resolve(raw.dropDuplicates(["ingest_seq"]), seqs=raw, limit=limit).collect()}
+    want = {}
+    for roll in {r[1] for r in data}:
+        atts = sorted((seq, out) for seq, rl, out, _ in data if rl == roll)
+        term = next(((seq, out) for seq, out in atts[:limit] if out in ("OK", "NOT_FOUND")), None)
+        want[roll] = (term[1], term[0], len(atts)) if term else ("FAILED", None, len(atts))
+    assert got == want
