@@ -181,13 +181,6 @@ def grade_pick(code_rows: DataFrame) -> DataFrame:
     return out.where(F.col("grade").isNotNull())
 
 
-def grade_map_rows(picked: DataFrame) -> DataFrame:
-    """Long form of the per-page fold: (ingest_seq, subject, grade), last row winning."""
-    return picked.groupBy("ingest_seq", F.col("code").alias("subject")).agg(
-        F.max_by("grade", "row_pos").alias("grade")
-    )
-
-
 def parse_records(pages: DataFrame, keep: tuple[str, ...] = ("course_type", "semester")) -> DataFrame:
     """Page -> record: header fields plus the subject grade map.
 

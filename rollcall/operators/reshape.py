@@ -123,11 +123,6 @@ def _sql_name(s: str) -> str:
     return "`" + s.replace("`", "``") + "`"
 
 
-def subject_long(store: DataFrame) -> DataFrame:
-    """Long form of the store's grades: one row per key and subject."""
-    return store.select(*KEY, F.explode("subjects").alias("subject", "grade"))
-
-
 def wide_to_subjects(wide: DataFrame, base: tuple[str, ...]) -> DataFrame:
     """A wide results table (or its CSV export, all text) back to one subject map per row.
 

@@ -139,3 +139,22 @@ def test_command_line_runs_a_job(spark, folder, scratch):
     out = os.path.join(scratch, "summary")
     assert main(["batch_summary", folder, "--out", out]) == 0
     assert spark.read.parquet(out).count() == sj.batch_summary(spark, folder).count()
+
+
+def test_build_report_tables_from_a_store(spark, folder, scratch):
+    store_path = os.path.join(scratch, "store")
+    su.seed_store(spark, store_path, tb.stored_records(spark, folder))
+    paths = su.build_report_tables(spark, store_path, tb.grade_scale(spark, folder), os.path.join(scratch, "report"))
+    assert set(paths) == {"results", "summary", "subject_analysis", "backlog", "results_wide"}
+    want = sj.build_report(spark, folder)
+    got = spark.read.schema(want.schema).parquet(paths["results"])
+    assert spark_rows(got, want.columns) == spark_rows(want)
+
+
+def test_quarantine_appends_with_time(spark, folder, scratch):
+    path = os.path.join(scratch, "quarantine")
+    bad = sj.gpa_validation(spark, folder)
+    su.write_quarantine(bad, path)
+    su.write_quarantine(bad, path)
+    back = spark.read.parquet(path)
+    assert back.count() == 2 * bad.count() and "quarantined_at" in back.columns
