@@ -97,24 +97,51 @@ def column_widths(sheet: DataFrame, lo: int = 8, hi: int = 40, pad: int = 3) ->
     return long.select("sheet_id", "column_name", width.alias("width"))
 
 
-def grade_pivot(ranked: DataFrame, catalog: list[str] | None = None) -> DataFrame:
-    """Wide results: one column per subject code ('' where absent), report columns first.
+REPORT_COLUMNS = ("course_type", "semester", "rank", "roll_no", "name", "result_status", "sgpa", "cgpa")
 
-    ``catalog`` fixes the subject columns; by default they are the distinct
-    codes of the input in code-point order (only that list reaches the driver).
+
+def grade_pivot(ranked: DataFrame, catalog: list[str] | None = None, layout: str = "auto") -> DataFrame:
+    """Wide results: report columns, then the grades laid out one column per subject.
+
+    ``layout="names"``: one column per distinct code of the input (code-point
+    order), '' where a student has none; ``catalog`` fixes the codes.  Only
+    that list of codes reaches the driver.
+    ``layout="positions"``: a cohort only has its own few dozen codes, so
+    each row carries its cohort's codes in ``subject_codes`` and the grades in
+    ``grade_1 .. grade_K`` (K = the largest cohort catalog), column i holding
+    the grade of the cohort's i-th code.  Its width does not grow with the
+    number of cohorts.
+    ``"auto"`` uses names up to ``MAX_WIDE_COLUMNS`` codes, positions beyond.
     """
+    if layout == "positions":
+        return _pivot_by_position(ranked)
     if catalog is None:
         codes = ranked.select(F.explode(F.map_keys("subjects")).alias("s")).distinct().orderBy("s")
         rows = codes.limit(MAX_WIDE_COLUMNS + 1).collect()
         if len(rows) > MAX_WIDE_COLUMNS:
-            raise ValueError(f"more than {MAX_WIDE_COLUMNS} subject codes; pass a catalog or pivot per cohort")
+            if layout == "names":
+                raise ValueError(f"more than {MAX_WIDE_COLUMNS} subject codes; use layout='positions'")
+            return _pivot_by_position(ranked)
         catalog = [r["s"] for r in rows]
-    base = [c for c in ("course_type", "semester", "rank", "roll_no", "name", "result_status", "sgpa", "cgpa") if c in ranked.columns]
+    base = [c for c in REPORT_COLUMNS if c in ranked.columns]
     # One SQL expression per code, handed to the JVM in a single call.
     wide = [f"coalesce(try_element_at(subjects, {_sql_string(s)}), '') AS {_sql_name(s)}" for s in catalog]
     return ranked.selectExpr(*[_sql_name(c) for c in base], *wide)
 
 
+def _pivot_by_position(ranked: DataFrame) -> DataFrame:
+    codes = ranked.select(*COHORT, F.explode(F.map_keys("subjects")).alias("s")).distinct()
+    catalogs = codes.groupBy(*COHORT).agg(F.array_sort(F.collect_list("s")).alias("subject_codes"))
+    width = catalogs.agg(F.max(F.size("subject_codes"))).first()[0] or 0
+    base = [c for c in REPORT_COLUMNS if c in ranked.columns]
+    rows = ranked.join(catalogs, on=list(COHORT), how="left").withColumn(
+        "subject_codes", F.coalesce("subject_codes", F.array().cast("array<string>")))
+    grades = F.transform("subject_codes", lambda c: F.coalesce(F.try_element_at(F.col("subjects"), c), F.lit("")))
+    rows = rows.withColumn("_g", grades)
+    cols = [F.coalesce(F.get(F.col("_g"), i), F.lit("")).alias(f"grade_{i + 1}") for i in range(width)]
+    return rows.select(*base, "subject_codes", *cols)
+
+
 def _sql_string(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

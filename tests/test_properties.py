@@ -85,3 +85,17 @@ def test_hot_key_and_hot_cohort(spark):
     by_cohort = Window.partitionBy(*COHORT).orderBy(F.col("sgpa").desc_nulls_last(), F.col("roll_no"))
     plain = st.report_rows(store).withColumn("rank", F.row_number().over(by_cohort).cast("long"))
     assert spark_rows(ranked, [*KEY, "rank"]) == spark_rows(plain, [*KEY, "rank"])
+
+
+def test_positional_pivot_holds_the_same_grades(spark, folder):
+    ranked = sj._ranked(spark, folder)
+    by_name = rs.grade_pivot(ranked, layout="names")
+    by_pos = rs.grade_pivot(ranked, layout="positions")
+    names = {r["roll_no"] + "|" + r["course_type"] + "|" + r["semester"]: r.asDict() for r in by_name.collect()}
+    grade_cols = [c for c in by_pos.columns if c.startswith("grade_")]
+    for r in by_pos.collect():
+        wide = names[r["roll_no"] + "|" + r["course_type"] + "|" + r["semester"]]
+        got = {code: r[g] for code, g in zip(r["subject_codes"], grade_cols)}
+        assert got == {code: wide[code] for code in r["subject_codes"]}
+        assert all(r[g] == "" for g in grade_cols[len(r["subject_codes"]):])
+    assert len(grade_cols) < len(by_name.columns)
