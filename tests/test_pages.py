@@ -5,6 +5,8 @@ All pages, names and grades here are made up for the tests.
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as hst
 from pyspark.sql import functions as F
 
 from rollcall.functions.html import parse_page
@@ -144,3 +146,24 @@ def test_name_only_tokenizer_on_captured_pages(tables_root):
             want = next((t for i, t in ids if "lblnamegrading" in i.lower()), "") or \
                 next((t for i, t in ids if "lblname" in i.lower()), "")
             assert page_name_only(html) == want
+
+
+# Made-up markup fragments, including broken ones, for the fuzz tests below.
+FRAGMENTS = ["<table>", "</table>", "<tr>", "</tr>", "<td>", "</td>", "<th>", "<p>", "</p>", "<div>", "</div>",
+             "<b>", "</b>", "<br>", "<br/>", "<!-- c ", " -->", "<script>", "</script>", "<style>", "</style>",
+             '<span id="lblNameGrading">', '<span id="x_lblName">', '<span id="lblSGPA">', "</span>",
+             '<input id="lblNameGradingX" value="v">', "&amp;", "&nbsp;", "&#9;", "&#xD800;", "<", ">", " a ",
+             "CS701", "A+", "F", "\t", "\xa0", "Name", "<![CDATA[x]]>", "<?php ?>", "<!DOCTYPE html>"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(hst.lists(hst.sampled_from(FRAGMENTS), max_size=40))
+def test_tokenizer_never_fails_and_name_parse_agrees(parts):
+    from rollcall.functions.html import page_name_only
+
+    html = "".join(parts)
+    text, ids, rows = parse_page(html)
+    assert isinstance(text, str) and all(isinstance(c, str) for r in rows for c in r)
+    want = next((t for i, t in ids if "lblnamegrading" in i.lower()), "") or \
+        next((t for i, t in ids if "lblname" in i.lower()), "")
+    assert page_name_only(html) == want
