@@ -87,3 +87,17 @@ def build_report_tables(spark: SparkSession, store_path: str, scale: DataFrame,
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Append offending rows (e.g. gpa_validation output) to a quarantine table."""
     df.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def snapshot_store(spark: SparkSession, store_path: str, out_path: str) -> int:
+    """Write the store as reports see it (one row per key) to a new path, compacted by cohort.
+
+    Appends leave many small files; a snapshot rewrites them into a few files
+    per cohort.  Nothing is deleted: point readers at the new path when it is
+    complete.  Returns the number of keys written.
+    """
+    if path_exists(spark, out_path):
+        raise ValueError(f"{out_path} exists; a snapshot is always written to a new path")
+    store = cut_lineage(current_store(read_store(spark, store_path)))
+    sinks.append_records(store, out_path)
+    return store.count()

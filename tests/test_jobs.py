@@ -158,3 +158,13 @@ def test_quarantine_appends_with_time(spark, folder, scratch):
     su.write_quarantine(bad, path)
     back = spark.read.parquet(path)
     assert back.count() == 2 * bad.count() and "quarantined_at" in back.columns
+
+
+def test_snapshot_store_is_one_row_per_key(spark, folder, scratch):
+    store_path, snap = os.path.join(scratch, "store"), os.path.join(scratch, "snap")
+    su.seed_store(spark, store_path, tb.stored_records(spark, folder))
+    n = su.snapshot_store(spark, store_path, snap)
+    back = tb.read_store(spark, snap)
+    assert back.count() == n == back.select(*KEY).distinct().count()
+    with pytest.raises(ValueError):
+        su.snapshot_store(spark, store_path, snap)
