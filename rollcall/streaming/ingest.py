@@ -30,7 +30,7 @@ from ..sources.schemas import RECORDS, SUBJECTS
 from ..sources.sinks import write_partitioned
 from ..operators.lookup import bounded_rows
 from ..session import cut_lineage
-from .tables import BatchTable
+from .tables import BatchTable, path_exists
 
 # Cohorts one micro-batch may touch before the store check stops filtering by cohort.
 MAX_BATCH_COHORTS = 1000
@@ -61,12 +61,15 @@ class CaptureLog:
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log the batch's new attempts and return them (read back from the log)."""
         new = oc.attempts(batch, with_records=True, keep=("captured_at",))
-        lo_hi = batch.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
-        if lo_hi[0] is None:
-            self.table.write(new.limit(0), batch_id)
-            return self.table.read(only=batch_id)
-        seen = self.table.read(before=batch_id).where(F.col("ingest_seq").between(lo_hi[0], lo_hi[1]))
-        new = new.join(seen.select("ingest_seq"), on="ingest_seq", how="left_anti")
+        if batch_id > 0 and path_exists(self.table.spark, self.table.path):
+            # Copies of attempts logged by earlier batches are dropped; only log rows in the
+            # batch's ingest_seq range can match, which lets Parquet statistics skip the rest.
+            lo_hi = batch.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+            if lo_hi[0] is None:
+                self.table.write(new.limit(0), batch_id)
+                return self.table.read(only=batch_id)
+            seen = self.table.read(before=batch_id).where(F.col("ingest_seq").between(lo_hi[0], lo_hi[1]))
+            new = new.join(seen.select("ingest_seq"), on="ingest_seq", how="left_anti")
         self.table.write(new, batch_id)
         return self.table.read(only=batch_id)
 
