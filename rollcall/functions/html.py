@@ -16,7 +16,9 @@ that every extraction query is built from with Spark expressions:
 The tokenizer closes ``td``, ``th``, ``tr`` and ``p`` implicitly, gives void
 elements no content and ignores comments and doctypes.  ``parse_html`` wraps it
 as an Arrow-batched pandas UDF, so it runs inside Spark tasks on whole
-partitions; nothing else in the library runs per-row Python.
+partitions.  ``page_name`` is the same tokenizer stopped as soon as the
+page's name field is decided, for jobs that only classify pages.  Nothing
+else in the library runs per-row Python.
 """
 
 from __future__ import annotations

@@ -75,8 +75,9 @@ def outcome_rule(alert: Column, html: Column, name: Column) -> Column:
 def classify(captures: DataFrame, with_records: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per capture row (copies not yet removed) with ``outcome``.
 
-    Pages without an alert and with a result marker are tokenised; with
-    ``with_records`` those rows also carry the parsed record fields.
+    Pages without an alert and with a result marker are tokenised: only as
+    far as their name is decided when the outcome is all that is needed, in
+    full with ``with_records``, whose rows then carry the parsed record fields.
     Output: ingest_seq, run_id, key, ``keep`` columns, outcome
     [, name, father_name, result_status, sgpa, cgpa, subjects].
     """
