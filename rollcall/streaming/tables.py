@@ -59,10 +59,14 @@ class BatchTable:
         return g.select(*key, *[F.col("_v")[c].alias(c) for c in rest])
 
 
-def capture_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Captures as a stream: Parquet files arriving in ``source_dir`` (matching ``glob``)."""
-    reader = spark.readStream.schema(CAPTURES).option("pathGlobFilter", glob)
+def capture_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
+                   max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Captures as a stream: files arriving in ``source_dir`` (matching ``glob``).
+
+    ``fmt`` is ``parquet`` or ``json`` (one capture per line, fields named as
+    in the captures table); either way the declared schema is applied.
+    """
+    reader = spark.readStream.schema(CAPTURES).option("pathGlobFilter", glob or f"*.{fmt}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.format(fmt).load(source_dir)

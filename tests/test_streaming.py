@@ -130,3 +130,13 @@ def test_report_refresh_equals_batch_report(spark, tables_root, scratch):
         assert spark_rows(got, want.columns) == spark_rows(want), name
     merged = mg.cumulative_merge(store, mg.resolved_records(cj.resolutions(tb.captures(spark, folder))))
     assert final.count() == merged.count()
+
+
+def test_json_landing_files_stream_like_parquet(spark, tables_root, scratch):
+    folder = os.path.join(tables_root, "sf0.001")
+    landing = os.path.join(scratch, "json")
+    tb.captures(spark, folder).write.json(landing)
+    handler = StreamDedup(spark, os.path.join(scratch, "work"))
+    run_stream(capture_stream(spark, landing, fmt="json"), handler, os.path.join(scratch, "ckpt"))
+    want = cj.first_wins_dedup(spark, folder).drop("dropped")
+    assert spark_rows(handler.result(), want.columns) == spark_rows(want)
