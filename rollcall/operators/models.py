@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from .. import COHORT, KEY
 from ..functions.numbers import safe_float
 from ..functions.text import is_not_registered, status_class
+from ..session import cut_lineage
 from .analytics import canonical_code, grade_items, with_scale_points
 from .extract import GRADE_TOKENS
 
@@ -51,7 +52,8 @@ def subject_credit_estimate(store: DataFrame, scale: DataFrame) -> DataFrame:
         F.flatten(F.collect_list(F.array_repeat(F.col("_tok"), F.col("points").cast("int")))).alias("_toks"),
         F.count(F.lit(1)).alias("_n_subjects"),
     )
-    students = tokens.join(base.select(*KEY, "_sgpa"), on=list(KEY), how="inner")
+    # Materialised once: the vocabulary fit, the regression and the fit statistics all read it.
+    students = cut_lineage(tokens.join(base.select(*KEY, "_sgpa"), on=list(KEY), how="inner"))
     cv = CountVectorizer(inputCol="_toks", outputCol="features", minDF=1.0, vocabSize=1 << 20).fit(students)
     vocab = cv.vocabulary
     feats = cv.transform(students)
@@ -90,7 +92,7 @@ def result_status_model(store: DataFrame) -> DataFrame:
     feats = cv.transform(data)
     feats = feats.withColumn("label", F.when(F.col("status_class") == "pass", 1.0).when(F.col("status_class") == "fail", 0.0))
     bucket = F.pmod(F.xxhash64(*KEY), F.lit(HELD_OUT_BUCKETS))
-    feats = feats.withColumn("split", F.when(bucket == 0, "held_out").otherwise("train"))
+    feats = cut_lineage(feats.withColumn("split", F.when(bucket == 0, "held_out").otherwise("train")))
     train = feats.where(F.col("label").isNotNull() & (F.col("split") == "train"))
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01).fit(train)
     scored = model.transform(feats).withColumn("p_pass", vector_to_array("probability")[1])

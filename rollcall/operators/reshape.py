@@ -116,19 +116,24 @@ def grade_pivot(ranked: DataFrame, catalog: list[str] | None = None, layout: str
     if layout == "positions":
         return _pivot_by_position(ranked)
     if catalog is None:
-        codes = ranked.select(F.explode(F.map_keys("subjects")).alias("s")).distinct().orderBy("s")
-        rows = codes.limit(MAX_WIDE_COLUMNS + 1).collect()
-        if len(rows) > MAX_WIDE_COLUMNS:
+        catalog = subject_codes(ranked)
+        if catalog is None:
             if layout == "names":
                 raise ValueError(f"more than {MAX_WIDE_COLUMNS} subject codes; use layout='positions'")
             return _pivot_by_position(ranked)
-        catalog = [r["s"] for r in rows]
     base = [c for c in REPORT_COLUMNS if c in ranked.columns]
     # One SQL expression per code, handed to the JVM in a single call.
     wide = [f"coalesce(try_element_at(subjects, {_sql_string(s)}), '') AS {_sql_name(s)}" for s in catalog]
     return ranked.selectExpr(*[_sql_name(c) for c in base], *wide)
 
 
+def subject_codes(rows: DataFrame, limit: int = MAX_WIDE_COLUMNS) -> list[str] | None:
+    """Distinct subject codes of ``rows`` in code-point order, or None if there are more than ``limit``."""
+    codes = rows.select(F.explode(F.map_keys("subjects")).alias("s")).distinct().orderBy("s")
+    found = codes.limit(limit + 1).collect()
+    return None if len(found) > limit else [r["s"] for r in found]
+
+
 def _pivot_by_position(ranked: DataFrame) -> DataFrame:
     codes = ranked.select(*COHORT, F.explode(F.map_keys("subjects")).alias("s")).distinct()
     catalogs = codes.groupBy(*COHORT).agg(F.array_sort(F.collect_list("s")).alias("subject_codes"))

@@ -199,7 +199,8 @@ def subject_pass_trend(spark, d):
 
 def grade_pivot(spark, d):
     """Wide results: report columns, then one column per subject code of the store."""
-    return rs.grade_pivot(_ranked(spark, d))
+    # The code list comes from the store itself, without the ranking work.
+    return rs.grade_pivot(_ranked(spark, d), catalog=rs.subject_codes(_store(spark, d, ("ingest_seq", *KEY, "subjects"))))
 
 
 def build_report(spark, d):
