@@ -225,10 +225,11 @@ def report_tables(store: DataFrame, scale: DataFrame) -> dict[str, DataFrame]:
 
 def report_sink(spark, d, out_dir: str | None = None):
     """Write the report tables per cohort and return rows written per table and cohort."""
-    from ..session import work_dir
+    from ..session import cut_lineage, work_dir
 
     out_dir = out_dir or work_dir(spark, "report")
-    store = _store(spark, d)
+    # The four tables all read the one-row-per-key store: build it once.
+    store = cut_lineage(_store(spark, d))
     tables = report_tables(store, tb.grade_scale(spark, d))
     written = write_report(tables, out_dir, wide=False)
     cohorts = tables["summary"].select(*COHORT)

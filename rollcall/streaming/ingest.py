@@ -188,7 +188,7 @@ class ReportRefresh(CaptureIngest):
             touched = touched.unionByName(self.store.base.select(*COHORT)).distinct()
         if touched.isEmpty():
             return
-        store = self.store.store(upto=batch_id).join(touched, on=list(COHORT), how="left_semi")
+        store = cut_lineage(self.store.store(upto=batch_id).join(touched, on=list(COHORT), how="left_semi"))
         for name, df in report_tables(store, self.scale).items():
             write_partitioned(df, f"{self.report_dir}/{name}")
 
