@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import COHORT, KEY
 from ..functions.keys import college
+from ..functions.numbers import rounded_ratio
 from ..functions.text import is_not_registered
 
 # The rank bucket keeps all but the last TAIL characters of the roll, so a
@@ -107,3 +108,27 @@ def college_toppers(rows: DataFrame, k: int = 3) -> DataFrame:
     w = Window.partitionBy(*COHORT, "college").orderBy(F.col("sgpa").desc(), F.col("roll_no").asc())
     out = r.withColumn("college_rank", F.row_number().over(w).cast("long")).where(F.col("college_rank") <= k)
     return out.select(*COHORT, "college", "college_rank", "roll_no", "name", "sgpa")
+
+
+def topper_stability(rows: DataFrame, k: int = 3) -> DataFrame:
+    """Per cohort: how many of its top-k students are top-k again in the next semester.
+
+    The next semester is the semester number one higher in the same course
+    (integer semesters only).  Only the top-k sets are joined, each ranked with
+    bucket pruning, so the join stays small however large the cohorts are.
+    """
+    def number(c):
+        return F.when(F.col(c).rlike(r"^[0-9]+$"), F.col(c).try_cast("long"))
+
+    top = rank_by_sgpa(rows, max_rank=k).where(~is_not_registered("result_status"))
+    top = top.select("course_type", "semester", "roll_no", number("semester").alias("_sem"))
+    cohorts = rows.select("course_type", F.col("semester").alias("next_semester"),
+                          number("semester").alias("_next")).distinct()
+    pairs = top.join(cohorts, (top["course_type"] == cohorts["course_type"]) & (cohorts["_next"] == top["_sem"] + 1),
+                     "inner").select(top["course_type"], "semester", "next_semester", "roll_no")
+    again = top.select("course_type", F.col("semester").alias("next_semester"), "roll_no", F.lit(True).alias("_again"))
+    kept = pairs.join(again, on=["course_type", "next_semester", "roll_no"], how="left")
+    g = kept.groupBy("course_type", "semester", "next_semester").agg(
+        F.count(F.lit(1)).alias("toppers"), F.count_if(F.col("_again").isNotNull()).alias("stayed"),
+    )
+    return g.withColumn("stayed_pct", rounded_ratio("stayed", "toppers", 2, 100))

@@ -82,6 +82,12 @@ def college_toppers(spark, d, k: int = 3):
     return rk.college_toppers(st.report_rows(store), k)
 
 
+def topper_stability(spark, d, k: int = 3):
+    """Per cohort: how many of its top-k students are top-k again in the next semester."""
+    store = _store(spark, d, SCORES).withColumn("subjects", F.lit(None).cast("map<string,string>"))
+    return rk.topper_stability(st.report_rows(store), k)
+
+
 def batch_summary(spark, d):
     """Per cohort: students, passed, failed, pass percentage and mean SGPA."""
     return an.batch_summary(_store(spark, d, SCORES))

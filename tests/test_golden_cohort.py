@@ -99,3 +99,15 @@ def test_dashboard_and_status_classes(store):
     classes = {r["roll_no"][-3:]: r["status_class"] for r in an.status_classes(store).collect()}
     assert classes == {"001": "pass", "002": "fail", "003": "not_registered", "004": "pass",
                        "005": "pass", "006": "other", "007": "fail", "008": "pass"}
+
+
+def test_topper_stability(spark):
+    # Made-up students over semesters 6 and 7 of one course.
+    rows = [(1, "A", "n", "PASS", "9", "9", {}), (2, "B", "n", "PASS", "8", "8", {}), (3, "C", "n", "PASS", "7", "7", {}),
+            (4, "D", "n", "PASS", "6", "6", {})]
+    sem6 = [(seq, "B.Tech", "6", ROLL + r, n, "", s, g, c, m) for seq, r, n, s, g, c, m in rows]
+    sem7 = [(10 + seq, "B.Tech", "7", ROLL + r, n, "", s, str(10 - float(g)), c, m) for seq, r, n, s, g, c, m in rows]
+    df = spark.createDataFrame(sem6 + sem7, RECORDS)
+    got = rk.topper_stability(st.report_rows(st.current_store(df)), 3).collect()
+    assert [(r["semester"], r["next_semester"], r["toppers"], r["stayed"], r["stayed_pct"]) for r in got] == [
+        ("6", "7", 3, 2, 66.67)]
