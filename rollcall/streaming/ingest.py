@@ -121,28 +121,34 @@ class RunKeyState:
         return fresh.join(log_rows, on="resolved_seq", how="left")
 
 
+def cohort_filter(cohorts) -> "F.Column":
+    """``(course_type = a AND semester = b) OR ...`` for the given cohort rows (pushable to scans)."""
+    cond = None
+    for r in cohorts:
+        term = None
+        for c in COHORT:
+            eq = F.col(c) == F.lit(r[c])
+            term = eq if term is None else term & eq
+        cond = term if cond is None else cond | term
+    return cond
+
+
 class StoreAppender:
     """Appends the first record of every new key; stored rows always win."""
 
     def __init__(self, spark: SparkSession, path: str, base_store: DataFrame):
         self.table = BatchTable(spark, path, RECORDS)
         self.base = base_store.select(*RECORDS.fieldNames())
-        self._base_keys = None
-
-    def base_keys(self) -> DataFrame:
-        """The keys of the store the stream started from, materialised once per run."""
-        if self._base_keys is None:
-            self._base_keys = cut_lineage(self.base.select(*KEY))
-        return self._base_keys
 
     def append(self, resolved: DataFrame, batch_id: int) -> DataFrame:
         rec = cut_lineage(mg.first_arrivals(mg.resolved_records(resolved)))
-        held = self.base_keys().unionByName(self.table.read(before=batch_id).select(*KEY))
+        held = self.base.select(*KEY).unionByName(self.table.read(before=batch_id).select(*KEY))
         cohorts = bounded_rows(rec.select(*COHORT).distinct(), MAX_BATCH_COHORTS)
         if cohorts is not None:
-            # Only the batch's cohorts can clash; a literal filter lets Parquet skip the rest.
-            wanted = F.struct(*[F.col(c) for c in COHORT]).isin(*[F.struct(*[F.lit(r[c]) for c in COHORT]) for r in cohorts])
-            held = held.where(wanted) if cohorts else held.limit(0)
+            # Only the batch's cohorts can clash.  The literal filter on the cohort columns
+            # is pushed below the store's one-row-per-key step into the scans, so a store
+            # partitioned by cohort reads only those partitions.
+            held = held.where(cohort_filter(cohorts)) if cohorts else held.limit(0)
         fresh = rec.join(held, on=list(KEY), how="left_anti")
         self.table.write(fresh, batch_id)
         return self.table.read(only=batch_id)
