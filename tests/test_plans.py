@@ -57,3 +57,14 @@ def test_score_jobs_do_not_read_subjects(spark, folder, job):
 def test_resolution_check_reads_no_pages(spark, folder):
     reads = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan(spark, cj.attempt_resolution(spark, folder)))
     assert any("html" not in r for r in reads)
+
+
+def test_stream_store_check_prunes_by_cohort(spark, folder):
+    from rollcall import KEY
+    from rollcall.operators.store import current_store
+    from rollcall.sources import tables as tb
+    from rollcall.streaming.ingest import cohort_filter
+
+    store = current_store(tb.stored_records(spark, folder)).select(*KEY)
+    p = plan(spark, store.where(cohort_filter([{"course_type": "B.Tech", "semester": "7"}])))
+    assert re.search(r"PushedFilters: \[.*EqualTo\(course_type,B\.Tech\).*EqualTo\(semester,7\)", p)
