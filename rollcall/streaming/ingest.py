@@ -34,6 +34,8 @@ from .tables import BatchTable, path_exists
 
 # Cohorts one micro-batch may touch before the store check stops filtering by cohort.
 MAX_BATCH_COHORTS = 1000
+# Capture hours one micro-batch may touch before the hourly key check stops filtering by hour.
+MAX_BATCH_HOURS = 10_000
 
 S, L = T.StringType(), T.LongType()
 
@@ -257,6 +259,12 @@ class OutcomeHourly:
         self.counts.write(new_att.groupBy("window_start", "outcome").agg(F.count(F.lit(1)).alias("attempts")), batch_id)
         triples = new_att.select("window_start", "outcome", *KEY).distinct()
         seen = self.keys.read(before=batch_id).select("window_start", "outcome", *KEY)
+        hours = bounded_rows(triples.select(F.unix_seconds("window_start").alias("s")).distinct(), MAX_BATCH_HOURS)
+        if hours is not None:
+            # Only triples of the hours this batch touches can repeat.  The hours travel as epoch
+            # seconds (no local-time conversion) and fold into an IN filter that reaches the scan.
+            stamps = [F.timestamp_seconds(F.lit(r["s"])) for r in hours]
+            seen = seen.where(F.col("window_start").isin(*stamps)) if stamps else seen.limit(0)
         self.keys.write(triples.join(seen, on=["window_start", "outcome", *KEY], how="left_anti"), batch_id)
 
     def result(self) -> DataFrame:
