@@ -111,7 +111,10 @@ def _merged(votes: DataFrame) -> DataFrame:
         F.bit_or("places").alias("places"), F.min("diagonal").alias("start")
     )
     coverage = F.bit_count("places") / F.col("grams")
-    return merged.where(coverage >= COVERAGE).select("row_key", "label", "exact", "start", coverage.alias("coverage"))
+    merged = merged.withColumn("coverage", coverage).where(f"coverage >= {COVERAGE}")
+    # Of statements that begin at one place, such as two versions of a license, the one covered best.
+    best = F.max_by(F.struct("label", "exact", "coverage"), F.struct("coverage", "grams", "label"))
+    return merged.groupBy("row_key", "start").agg(best.alias("best")).select("row_key", "best.*", "start")
 
 
 def _all(conditions: list[Column]) -> Column:

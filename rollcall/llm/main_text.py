@@ -5,9 +5,9 @@ each block by what it is made of: blocks in navigation, footers, forms, adverts,
 comments and the like, and blocks full of links, are boilerplate; long blocks
 are content if stop words are dense enough for prose, or if they stand in the
 page's marked article.  Short blocks stay undecided.  In the second pass an
-undecided block takes the label of its nearest decided neighbours.  If they
-differ, it is content in an article, and elsewhere only as a heading right
-before content.  Where a page marks its article, all else is boilerplate.
+undecided block takes the label of its nearest decided neighbours that are not
+page furniture.  If they differ, it is content in an article; elsewhere a heading
+follows what comes after it, other text what comes before.  Where a page marks its article, all else is boilerplate.
 
 Null and empty pages give an empty text; broken markup never fails.
 """
@@ -146,7 +146,7 @@ def second_pass(found: list[Block]) -> None:
         for i in places:
             if found[i].article != article:
                 return None
-            if decided[i] is not None and not (article and found[i].furniture):
+            if decided[i] is not None and not found[i].furniture:
                 return decided[i]
         return None
 
@@ -160,7 +160,7 @@ def second_pass(found: list[Block]) -> None:
         elif block.article:
             block.content = True
         else:
-            block.content = bool(after) if block.heading or before is None else bool(before and after is None)
+            block.content = bool(after if block.heading else before)
 
 
 def main_text(page: str | None) -> str:
