@@ -118,3 +118,15 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     docs = docs.selectExpr("cast(doc_id as bigint) as doc_id", "text")
     return map_rows(docs, rows, "doc_id bigint, score double")
+
+
+def keep_good(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text has a score of at least 0.5."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (features(text) for text in batch["text"].to_pylist())
+            yield batch.filter(pa.array([probability(shared.value[p] @ v) >= 0.5 for p, v in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

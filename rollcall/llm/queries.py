@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import (
+    decontamination,
+    language,
     licenses,
     main_text,
     near_duplicates,
     packing,
+    quality,
     secrets,
     token_store,
     winnowing,
@@ -71,3 +74,30 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License statements in every document."""
     return licenses.scan_licenses(read(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, word for word or with other numbers, names and units."""
+    return decontamination.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def _remainder(divisor: int):
+    """The checksum of a document's id, by which folds are dealt."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from two thirds of the labels."""
+    docs = read(spark, tables_dir, "documents")
+    labels = read(spark, tables_dir, "labels").where(_remainder(3) != 1).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score(docs, quality.train(docs, labels))
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of them."""
+    docs = read(spark, tables_dir, "documents")
+    names, weights = language.train(docs.where(_remainder(5) != 0))
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
+    return language.identify(docs, names, weights).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
