@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import row_key
+from rollcall.llm.storage import stored
 
 #: Words of a rolling gram; no template is shorter.
 GRAM = 3
@@ -96,6 +97,8 @@ def find_licenses(
         # Places as bits: a repeated row casts no second vote.
         .agg(F.bit_or(F.expr("shiftleft(1L, template_place)")).alias("places"))
     )
+    # Few rows, read by both branches below.
+    votes = stored(votes, "license-votes")
     exact = votes.where(F.bit_count("places") == F.col("grams")).select(
         "row_key", "label", "exact", F.col("diagonal").alias("start"), F.lit(1.0).alias("coverage")
     )
