@@ -46,7 +46,7 @@ MAX_RULES = (1 << 16) - FIRST_RULE
 #: A pair must occur this often to be worth a rule.
 MIN_COUNT = 8
 #: Passes over a shard; each replaces many pairs, and later passes build on earlier rules.
-PASSES = 6
+PASSES = 3
 
 SCHEMA = (
     "part int, shard int, start bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
@@ -99,9 +99,9 @@ def _frequent(pairs: np.ndarray, most: int) -> np.ndarray:
 
 def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The place of each pair in ``frequent``, or its length if absent."""
-    slots = 1 << 20
-    shift, factor = np.uint32(12), np.uint32(2654435761)
-    table = np.full(slots, len(frequent), np.int32)
+    # Of pairs that share a place in the table the most frequent counts; the others wait for a later pass.
+    shift, factor = np.uint32(14), np.uint32(2654435761)
+    table = np.full(1 << 18, len(frequent), np.int32)
     table[(frequent[::-1] * factor) >> shift] = np.arange(len(frequent) - 1, -1, -1)
     rank = table[(pairs * factor) >> shift]
     known = np.append(frequent, np.uint32(0))
@@ -111,13 +111,15 @@ def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def _without_overlap(rank: np.ndarray, none: int) -> np.ndarray:
     """Places to replace: the more frequent of two that overlap, every second of a run of one pair."""
-    same = np.concatenate(([False], rank[1:] == rank[:-1]))
-    place = np.arange(len(rank))
-    run_start = np.maximum.accumulate(np.where(same, 0, place))
-    before = np.concatenate(([none + 1], rank[:-1]))
-    after = np.concatenate((rank[1:], [none + 1]))
-    wins = (rank < none) & ((place - run_start) % 2 == 0) & (same | (rank < before)) & (rank <= after)
-    return np.flatnonzero(wins)
+    wins = rank < none
+    wins[:-1] &= rank[:-1] <= rank[1:]
+    wins[1:] &= rank[1:] <= rank[:-1]
+    places = np.flatnonzero(wins)
+    # Neighbours both win only inside a run of one pair.
+    number = np.arange(len(places))
+    starts = np.ones(len(places), bool)
+    starts[1:] = np.diff(places) != 1
+    return places[(number - np.maximum.accumulate(np.where(starts, number, 0))) % 2 == 0]
 
 
 def expansions(rules: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,11 +146,13 @@ def _shard_row(part: int, shard: int, start: int, doc_ids: list, encoded: list[n
     lengths = np.array([len(x) for x in encoded])
     ends[np.cumsum(lengths) - 1] = True
     symbols, ends, rules = compress(ids, ends)
-    rule_lengths = np.diff(expansions(rules)[1])[FIRST_RULE:].astype(np.uint32)
+    rule_lengths: list[int] = []
+    for pair in rules.tolist():
+        rule_lengths.append(sum(1 if s < FIRST_RULE else rule_lengths[s - FIRST_RULE] for s in pair))
     return {
         "part": part, "shard": shard, "start": start, "n_tokens": len(ids), "doc_ids": doc_ids,
         "doc_tokens": lengths, "doc_symbols": np.diff(np.flatnonzero(ends), prepend=-1),
-        "rules": rules.astype(np.uint16).tobytes(), "rule_lengths": rule_lengths.tobytes(),
+        "rules": rules.astype(np.uint16).tobytes(), "rule_lengths": np.array(rule_lengths, np.uint32).tobytes(),
         "symbols": symbols.astype(np.uint16).tobytes(),
     }
 
@@ -213,10 +217,8 @@ def _with_starts(spark: SparkSession, path: str, schema: str, result) -> DataFra
                 symbols = np.frombuffer(shard["symbols"].as_py(), np.uint16)
                 lengths = np.array(shard["doc_tokens"].as_py())
                 starts = np.cumsum(lengths) - lengths + shard["start"].as_py() + shard["before"].as_py()
-                found, at = [], 0
-                for n in shard["doc_symbols"].as_py():
-                    found.append(result(decode(symbols[at : at + n], expanded)))
-                    at += n
+                ids = decode(symbols, expanded)
+                found = [result(part) for part in np.split(ids, np.cumsum(lengths)[:-1])]
                 yield pa.RecordBatch.from_arrays([shard["doc_ids"].values, pa.array(starts), pa.array(found, wanted.field(2).type)], schema=wanted)
 
     return shards.join(before, "part").mapInArrow(documents, schema)
