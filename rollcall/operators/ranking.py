@@ -1,13 +1,12 @@
 """Ranking and report order.
 
 A plain ``row_number()`` over a cohort puts the whole cohort in one task.
-Here a rank is computed in two levels instead: rows are counted per bucket
-(cohort, SGPA, roll number without its last two characters), a running sum
-over that much smaller bucket table gives each bucket's offset, and
-``row_number`` runs only inside a bucket.  Buckets are ordered consistently
+Here a rank is computed in three levels instead: the students above each
+distinct SGPA of a cohort (a running sum over one row per SGPA), the students
+before each bucket of one SGPA (roll numbers without their last two
+characters), and ``row_number`` inside a bucket.  Buckets are ordered consistently
 with the full sort key (a fixed-length prefix orders rolls the way the whole
-roll does), so the result equals the plain window, and no task ever holds
-more than one bucket.
+roll does), so the result equals the plain window.
 """
 
 from __future__ import annotations
@@ -63,18 +62,24 @@ def rank_by_sgpa(rows: DataFrame, max_rank: int | None = None, prefix: int | Non
 
     ``rows`` needs the cohort columns, ``roll_no`` and a numeric ``sgpa``; all
     other columns pass through.  Ties never share a rank.  ``prefix`` fixes
-    the bucket's roll-prefix length (default: from the data).
+    the bucket's roll-prefix length (default: from the data).  With
+    ``max_rank`` Spark keeps that many rows per cohort and task before the
+    shuffle, so no offsets are needed.
     """
+    cohort = list(COHORT)
+    score = F.coalesce(F.col("sgpa"), F.lit(_NEG_INF))
+    if max_rank is not None:
+        order = Window.partitionBy(*cohort).orderBy(score.desc(), F.col("roll_no").asc())
+        return rows.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= max_rank)
     if prefix is None:
         prefix = bucket_prefix_length(rows)
-    b = rows.withColumn("_sk", F.coalesce(F.col("sgpa"), F.lit(_NEG_INF))).withColumn(
-        "_b", F.substring("roll_no", 1, prefix)
-    )
-    ranked = ordinal(
-        b, list(COHORT), ["_sk", "_b"], [F.col("_sk").desc(), F.col("_b").asc()],
-        [F.col("roll_no").asc()], "rank", max_rank,
-    )
-    return ranked.drop("_sk", "_b")
+    b = rows.withColumn("_sk", score).withColumn("_b", F.substring("roll_no", 1, prefix))
+    scores = b.groupBy(*cohort, "_sk").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy(*cohort).orderBy(F.col("_sk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = scores.withColumn("_above", F.coalesce(F.sum("_n").over(higher), F.lit(0))).drop("_n")
+    ranked = ordinal(b, [*cohort, "_sk"], ["_b"], [F.col("_b").asc()], [F.col("roll_no").asc()], "rank")
+    ranked = ranked.join(above, on=[*cohort, "_sk"], how="inner")
+    return ranked.withColumn("rank", F.col("rank") + F.col("_above")).drop("_sk", "_b", "_above").select(*rows.columns, "rank")
 
 
 def sort_by_sgpa(ranked: DataFrame) -> DataFrame:

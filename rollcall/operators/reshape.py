@@ -15,9 +15,6 @@ from ..sources.schemas import LEGACY_BASE
 from ..functions.text import blank_to_empty, blank_to_null, strip_ws
 
 
-MAX_WIDE_COLUMNS = 5000
-
-
 def subject_columns(sheet: DataFrame, base=LEGACY_BASE) -> list[str]:
     """Every column of a wide sheet that is not a base column is a subject."""
     return [c for c in sheet.columns if c not in base]
@@ -100,7 +97,7 @@ def column_widths(sheet: DataFrame, lo: int = 8, hi: int = 40, pad: int = 3) ->
 REPORT_COLUMNS = ("course_type", "semester", "rank", "roll_no", "name", "result_status", "sgpa", "cgpa")
 
 
-def grade_pivot(ranked: DataFrame, catalog: list[str] | None = None, layout: str = "auto") -> DataFrame:
+def grade_pivot(ranked: DataFrame, catalog: list[str] | None = None, layout: str = "names") -> DataFrame:
     """Wide results: report columns, then the grades laid out one column per subject.
 
     ``layout="names"``: one column per distinct code of the input (code-point
@@ -111,27 +108,34 @@ def grade_pivot(ranked: DataFrame, catalog: list[str] | None = None, layout: str
     ``grade_1 .. grade_K`` (K = the largest cohort catalog), column i holding
     the grade of the cohort's i-th code.  Its width does not grow with the
     number of cohorts.
-    ``"auto"`` uses names up to ``MAX_WIDE_COLUMNS`` codes, positions beyond.
+    Codes that differ only by case get columns of their own: Spark resolves names
+    without regard to case, so the second one is called ``code (2)``.
     """
     if layout == "positions":
         return _pivot_by_position(ranked)
-    if catalog is None:
-        catalog = subject_codes(ranked)
-        if catalog is None:
-            if layout == "names":
-                raise ValueError(f"more than {MAX_WIDE_COLUMNS} subject codes; use layout='positions'")
-            return _pivot_by_position(ranked)
+    catalog = subject_codes(ranked) if catalog is None else catalog
     base = [c for c in REPORT_COLUMNS if c in ranked.columns]
     # One SQL expression per code, handed to the JVM in a single call.
-    wide = [f"coalesce(try_element_at(subjects, {_sql_string(s)}), '') AS {_sql_name(s)}" for s in catalog]
+    names = column_names(catalog, base)
+    wide = [f"coalesce(try_element_at(subjects, {_sql_string(s)}), '') AS {_sql_name(n)}" for s, n in zip(catalog, names)]
     return ranked.selectExpr(*[_sql_name(c) for c in base], *wide)
 
 
-def subject_codes(rows: DataFrame, limit: int = MAX_WIDE_COLUMNS) -> list[str] | None:
-    """Distinct subject codes of ``rows`` in code-point order, or None if there are more than ``limit``."""
-    codes = rows.select(F.explode(F.map_keys("subjects")).alias("s")).distinct().orderBy("s")
-    found = codes.limit(limit + 1).collect()
-    return None if len(found) > limit else [r["s"] for r in found]
+def column_names(codes: list[str], taken: list[str] | tuple[str, ...] = ()) -> list[str]:
+    """A column name per code, unique without regard to case."""
+    used, names = {c.lower() for c in taken}, []
+    for code in codes:
+        name, n = code, 2
+        while name.lower() in used:
+            name, n = f"{code} ({n})", n + 1
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def subject_codes(rows: DataFrame) -> list[str]:
+    """Distinct subject codes of ``rows`` in code-point order."""
+    return [r["s"] for r in rows.select(F.explode(F.map_keys("subjects")).alias("s")).distinct().orderBy("s").collect()]
 
 
 def _pivot_by_position(ranked: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from ..operators import reshape as rs
 from ..operators.store import current_store, valid_records
 from ..session import cut_lineage
 from ..sources import sinks
+from ..sources.paths import path_exists
 from ..sources.schemas import RECORDS
 from ..sources.tables import read_store
-from ..streaming.tables import path_exists
 from .capture_jobs import resolutions
 from .store_jobs import report_tables
 

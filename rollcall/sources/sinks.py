@@ -7,61 +7,79 @@ appended to, and a write never targets a path that the same plan reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from .. import COHORT
+from .paths import path_exists
 
 REPORTS = ("results", "summary", "subject_analysis", "backlog")
 
 
-# Files written per cohort partition: rows of one cohort are spread over this
-# many writer tasks (by a hash of the row), so a large cohort is written in
-# parallel and a small one does not leave one file per task.
-FILES_PER_COHORT = 8
+def _by_cohort(df: DataFrame) -> DataFrame:
+    """Gather each cohort's rows; adaptive execution splits large cohorts and joins small ones by size."""
+    return df.hint("rebalance", *[F.col(c) for c in COHORT])
 
 
-def _by_cohort(df: DataFrame, files: int = FILES_PER_COHORT) -> DataFrame:
-    hashable = [c for c, t in df.dtypes if not t.startswith("map")]
-    salt = F.pmod(F.xxhash64(*hashable), F.lit(files))
-    return df.repartition(*[F.col(c) for c in COHORT], salt)
+def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", cohorts: DataFrame | None = None) -> None:
+    """Overwrite the cohort partitions present in ``df``; other cohorts stay.
 
+    With ``cohorts``, those without a row in ``df`` lose their earlier rows too.
+    """
+    _writer(_by_cohort(df), fmt).option("partitionOverwriteMode", "dynamic").partitionBy(*COHORT).save(path)
+    if cohorts is not None:
+        spark = df.sparkSession
+        nothing = spark.createDataFrame([], df.drop(*COHORT).schema)
+        for row in cohorts.join(df.select(*COHORT).distinct(), list(COHORT), "left_anti").collect():
+            if path_exists(spark, folder := cohort_folder(path, row)):
+                _writer(nothing, fmt).save(folder)
+
+
+def _writer(df: DataFrame, fmt: str):
+    writer = df.write.mode("overwrite").format(fmt)
+    return writer.option("header", True) if fmt == "csv" else writer
 
-def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite only the cohort partitions present in ``df``; other cohorts stay."""
-    writer = _by_cohort(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*COHORT)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.format(fmt).save(path)
 
+def cohort_folder(path: str, row: Row) -> str:
+    """The partition folder of a cohort, named as Spark names it."""
+    escape = SparkContext._active_spark_context._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return "/".join([path, *[f"{c}={escape.escapePathName(row[c])}" for c in COHORT]])
 
-def wide_results(results: DataFrame) -> DataFrame:
-    """Results with one text column per subject code of the written cohorts, '' where absent."""
+
+def write_wide(results: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write each cohort's wide results to a folder of its own, with the columns of its own subjects.
+
+    Cohorts have different subjects, so each folder is a table by itself;
+    ``COHORT`` columns are kept in it.
+    """
     from ..operators.reshape import grade_pivot
 
-    return grade_pivot(results)
+    for row in results.select(*COHORT).distinct().collect():
+        same = [F.col(c) == F.lit(row[c]) for c in COHORT]
+        folder = cohort_folder(path, row)
+        _writer(grade_pivot(results.where(same[0] & same[1])), fmt).save(folder)
 
 
 def write_report(tables: dict[str, DataFrame], out_dir: str, wide: bool = True, fmt: str = "parquet") -> dict[str, str]:
     """Write the report tables under ``out_dir/<name>``, partitioned by cohort.
 
-    Nothing is written for an empty input.  With ``wide`` a ``results_wide``
-    table (one column per subject code) is written next to ``results``.
-    ``fmt`` is ``parquet`` or ``csv`` (CSV gets a header row; maps and arrays
-    are written as JSON text).  Returns the paths written.
+    Cohorts of ``results`` replace their earlier report in every table, also
+    where they have no rows now.  Nothing is written for an empty input.  With
+    ``wide``, ``results_wide`` gets one folder per cohort (one column per
+    subject code).  ``fmt`` is ``parquet`` or ``csv`` (CSV gets a header row;
+    maps and arrays are written as JSON text).  Returns the paths written.
     """
     results = tables["results"]
     if results.isEmpty():
         return {}
-    paths = {}
-    for name in REPORTS:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_partitioned(_for_format(tables[name], fmt), path, fmt)
-        paths[name] = path
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in REPORTS}
+    cohorts = results.select(*COHORT).distinct()
+    for name, path in paths.items():
+        write_partitioned(_for_format(tables[name], fmt), path, fmt, cohorts)
     if wide:
-        path = f"{out_dir.rstrip('/')}/results_wide"
-        write_partitioned(wide_results(results), path, fmt)
-        paths["results_wide"] = path
+        paths["results_wide"] = f"{out_dir.rstrip('/')}/results_wide"
+        write_wide(results, paths["results_wide"], fmt)
     return paths
 
 

@@ -12,14 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.paths import path_exists
 from ..sources.schemas import CAPTURES
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 class BatchTable:
     """A Parquet table partitioned by ``batch_id`` with idempotent per-batch writes."""
 

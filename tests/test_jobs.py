@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from rollcall import COHORT, KEY
+from rollcall.operators import reshape as rs
 from rollcall.plans import capture_jobs as cj
 from rollcall.plans import legacy_jobs as lj
 from rollcall.plans import store_jobs as sj
@@ -81,8 +82,33 @@ def test_report_overwrites_only_its_cohorts(spark, folder, scratch):
     mine = back.where((F.col("course_type") == one[0]) & (F.col("semester") == one[1]))
     assert {r["name"] for r in mine.collect()} == {"renamed"}
     assert back.count() == tables["results"].count()
-    wide = spark.read.parquet(paths["results_wide"])
-    assert wide.count() == tables["results"].count()
+    wide = spark.read.parquet(su.sinks.cohort_folder(paths["results_wide"], one))
+    assert wide.count() == sub.count()
+
+
+def test_rewritten_cohort_leaves_nothing_behind(spark, scratch):
+    """A cohort's new report replaces the old one, also where it has no rows, and other cohorts keep theirs."""
+    scale = spark.createDataFrame([("A", 9), ("F", 0)], "grade string, points bigint")
+    schema = "ingest_seq bigint, course_type string, semester string, roll_no string, name string, father_name string, result_status string, sgpa string, cgpa string, subjects map<string,string>"
+
+    def write(*students):
+        rows = [(i, "B.Tech", sem, f"1001CS21{i:04d}", "N", "F", status, "7.5", "7.5", grades) for i, (sem, status, grades) in enumerate(students)]
+        return su.sinks.write_report(sj.report_tables(spark.createDataFrame(rows, schema), scale), scratch)
+
+    write(("7", "FAIL", {"CS701": "F", "cs701": "A"}), ("8", "FAIL", {"CS801": "F"}))
+    paths = write(("7", "PASS", {}))
+    backlog = spark.read.parquet(paths["backlog"])
+    assert [str(r["semester"]) for r in backlog.collect()] == ["8"]
+    assert {str(r["semester"]) for r in spark.read.parquet(paths["subject_analysis"]).collect()} == {"8"}
+    other = spark.read.parquet(su.sinks.cohort_folder(paths["results_wide"], {"course_type": "B.Tech", "semester": "8"}))
+    assert [r["CS801"] for r in other.collect()] == ["F"]
+
+
+def test_codes_that_differ_by_case_keep_their_columns(spark):
+    rows = spark.createDataFrame([("R1", {"CS601": "A", "cs601": "F"})], "roll_no string, subjects map<string,string>")
+    got = rs.grade_pivot(rows)
+    assert got.columns == ["roll_no", "CS601", "cs601 (2)"]
+    assert got.select("CS601", "`cs601 (2)`").first() == ("A", "F")
 
 
 def test_empty_input_writes_nothing(spark, folder, scratch):
