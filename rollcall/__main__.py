@@ -1,11 +1,13 @@
 """Command line: run one job over a tables folder.
 
     python -m rollcall list
-    python -m rollcall <job> <tables_dir> [--out PATH] [--format parquet|csv] [--show N]
+    python -m rollcall <job> <tables_dir> [--out PATH] [--format parquet|csv] [--show N] [--work FOLDER]
 
 With ``--out`` the job's rows are written (overwriting PATH); otherwise the
 first rows are shown.  Under spark-submit the submitted configuration is
-used; ``--local N`` starts a local session with N cores instead.
+used; ``--local N`` starts a local session with N cores instead.  Jobs that keep
+a store or a stream's state (``update_and_report``, ``stream_*``) keep it in the
+folder given by ``--work`` and go on from there when run again.
 """
 
 from __future__ import annotations
@@ -14,10 +16,10 @@ import argparse
 import inspect
 import sys
 
-from .plans import capture_jobs, legacy_jobs, model_jobs, run_jobs, store_jobs
+from .plans import capture_jobs, legacy_jobs, model_jobs, run_jobs, store_jobs, store_updates
 from .streaming import jobs as stream_jobs
 
-MODULES = (store_jobs, capture_jobs, run_jobs, legacy_jobs, model_jobs, stream_jobs)
+MODULES = (store_jobs, capture_jobs, run_jobs, legacy_jobs, model_jobs, stream_jobs, store_updates)
 
 
 def available_jobs() -> dict:
@@ -41,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--out")
     ap.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     ap.add_argument("--show", type=int, default=20)
+    ap.add_argument("--work", help="folder for the lasting state of jobs that have one")
     ap.add_argument("--local", help="run on a local session with this many cores ('*' for all)")
     args = ap.parse_args(argv)
     if args.job == "list":
@@ -50,6 +53,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.tables_dir:
         ap.error(f"unknown job {args.job!r} or missing tables_dir; try 'list'")
+    options = {"work": args.work} if args.work else {}
+    if options and "work" not in inspect.signature(jobs[args.job]).parameters:
+        ap.error(f"{args.job} keeps no state; leave out --work")
     if args.local:
         from .session import local_session
 
@@ -58,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName(f"rollcall-{args.job}").getOrCreate()
-    df = jobs[args.job](spark, args.tables_dir)
+    df = jobs[args.job](spark, args.tables_dir, **options)
     if args.out:
         writer = df.write.mode("overwrite")
         if args.format == "csv":

@@ -16,7 +16,7 @@ from ..functions.numbers import exact_difference, exact_mean, mean_aggregates, p
 from ..functions.text import (
     WHITESPACE_CLASS, is_not_registered, normalize_token, status_class, status_fails, status_passes, strip_ws,
 )
-from .lookup import bounded_rows, literal_map
+from .lookup import lookup
 
 FAIL_GRADE = "F"
 
@@ -41,11 +41,7 @@ def failed_subjects(store: DataFrame) -> DataFrame:
 
 def with_scale_points(items: DataFrame, scale: DataFrame) -> DataFrame:
     """Add ``points`` for the normalised grade by exact match on the grade scale."""
-    rows = bounded_rows(scale.select("grade", "points"))
-    if rows is not None:
-        return items.withColumn("points", F.try_element_at(literal_map(rows, "grade", "points"), F.col("grade")).cast("long"))
-    s = scale.select(F.col("grade").alias("_g"), F.col("points").cast("long").alias("points"))
-    return items.join(s, items["grade"] == s["_g"], "left").drop("_g")
+    return lookup(items, F.col("grade"), scale, "grade", ["points"])
 
 
 def grade_points(store: DataFrame, scale: DataFrame) -> DataFrame:

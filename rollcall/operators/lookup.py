@@ -1,9 +1,7 @@
-"""Small reference tables (grade scale, programme list) as lookups.
+"""Reference tables (grade scale, programme list) as lookups.
 
-A reference table is read once and, when it is proven small (at most
-``max_rows`` rows, checked with a bounded ``limit``), turned into a literal
-map expression, so the lookup costs no join at all.  A larger table falls
-back to an ordinary left join that the optimiser sizes itself.
+A lookup is an ordinary equi-join with a table whose key is unique; the
+optimiser broadcasts the table when its size allows.
 """
 
 from __future__ import annotations
@@ -11,53 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LITERAL_ROWS = 10_000
 
-
-def bounded_rows(table: DataFrame, max_rows: int = MAX_LITERAL_ROWS):
+def bounded_rows(table: DataFrame, max_rows: int):
     """The table's rows if it has at most ``max_rows`` of them, else None."""
     rows = table.limit(max_rows + 1).collect()
     return rows if len(rows) <= max_rows else None
 
 
-def literal_map(rows, key: str, value: str) -> Column:
-    pairs = []
-    for r in rows:
-        if r[key] is not None:
-            pairs += [F.lit(r[key]), F.lit(r[value])]
-    return F.create_map(*pairs) if pairs else F.create_map()
-
-
 def lookup(df: DataFrame, key_expr: Column, table: DataFrame, key: str, values: list[str],
-           default_key: str | None = None, max_rows: int = MAX_LITERAL_ROWS) -> DataFrame:
+           default_key: str | None = None) -> DataFrame:
     """Add ``values`` columns from ``table`` matched on ``table[key] == key_expr``.
 
     With ``default_key``, unmatched rows take the values of that table row.
     """
-    rows = bounded_rows(table.select(key, *values), max_rows)
-    if rows is not None:
-        out = df
-        for v in values:
-            m = literal_map(rows, key, v)
-            hit = F.try_element_at(m, key_expr)
-            if default_key is not None:
-                dflt = next((r[v] for r in rows if r[key] == default_key), None)
-                known = F.array_contains(F.map_keys(m), key_expr)
-                hit = F.when(known, hit).otherwise(F.lit(dflt))
-            out = out.withColumn(v, hit)
-        return out
-    t = table.select(F.col(key).alias("_lk"), F.lit(True).alias("_lhit"), *[F.col(v).alias(f"_lv_{v}") for v in values])
-    out = df.withColumn("_lk", key_expr).join(t, on="_lk", how="left")
+    out = df.withColumn("_key", key_expr)
     if default_key is not None:
-        d = table.where(F.col(key) == default_key).select(
-            F.lit(1).alias("_dk"), *[F.col(v).alias(f"_ld_{v}") for v in values]
-        ).limit(1)
-        out = out.withColumn("_dk", F.lit(1)).join(d, on="_dk", how="left").drop("_dk")
-        known = F.col("_lhit").isNotNull()
-        for v in values:
-            out = out.withColumn(v, F.when(known, F.col(f"_lv_{v}")).otherwise(F.col(f"_ld_{v}")))
-        out = out.drop(*[f"_ld_{v}" for v in values])
-    else:
-        for v in values:
-            out = out.withColumn(v, F.col(f"_lv_{v}"))
-    return out.drop("_lk", "_lhit", *[f"_lv_{v}" for v in values])
+        known = table.select(F.col(key).alias("_key"), F.lit(True).alias("_known"))
+        out = out.join(known, "_key", "left")
+        out = out.withColumn("_key", F.when(F.col("_known"), F.col("_key")).otherwise(default_key)).drop("_known")
+    return out.join(table.select(F.col(key).alias("_key"), *values), "_key", "left").drop("_key")

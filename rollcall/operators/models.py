@@ -1,14 +1,9 @@
-"""Learned estimates over the store, fitted with Spark ML.
-
-Both models take their features from the subject map without per-row Python:
-``CountVectorizer`` turns token arrays into sparse vectors, so a grade worth
-p points becomes p repetitions of the subject's token, and a student's grade
-mix becomes counts of grade tokens.
+"""Learned estimates over the store.
 
 * :func:`subject_credit_estimate` fits SGPA as a weighted sum of grade points
-  (no intercept).  A student's features live only in the block of their
-  cohort's subjects, so one distributed least-squares fit solves every
-  cohort at once; a cohort's weights are its subjects' credit shares.
+  (no intercept).  Spark sums the products of each cohort's subjects over all
+  students; each cohort then solves one small system of its own.  A cohort's
+  weights are its subjects' credit shares.
 * :func:`result_status_model` fits a logistic regression of pass/fail status
   on grade-token counts, scores every student and flags results whose status
   disagrees confidently with their grades.  Students are split into training
@@ -18,63 +13,70 @@ mix becomes counts of grade tokens.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import COHORT, KEY
 from ..functions.numbers import safe_float
-from ..functions.text import is_not_registered, status_class
+from ..functions.text import is_not_registered, normalize_token, status_class
 from ..session import cut_lineage
 from .analytics import canonical_code, grade_items, with_scale_points
 from .extract import GRADE_TOKENS
 
-TOKEN_SEP = "␟"
-MAX_NORMAL_FEATURES = 4096
-
-
-def _subject_token(cols) -> "F.Column":
-    return F.concat_ws(TOKEN_SEP, *[F.col(c) for c in cols])
-
 
 def subject_credit_estimate(store: DataFrame, scale: DataFrame) -> DataFrame:
-    """Per cohort and canonical subject code: the fitted SGPA weight and its share of the cohort's credits."""
+    """Per cohort and canonical subject code: the fitted SGPA weight and its share of the cohort's credits.
+
+    Students count when their SGPA is a number from 0 to 10 and a grade carries
+    points.  A subject whose grades all carry 0 points has weight 0.
+    """
     base = store.where(~is_not_registered("result_status")).withColumn("_sgpa", safe_float("sgpa"))
     base = base.where(F.col("_sgpa").between(0, 10))
-    items = with_scale_points(grade_items(base.drop("_sgpa")), scale).where(F.col("points").isNotNull())
+    items = base.select(*KEY, "_sgpa", F.explode("subjects").alias("subject", "grade"))
+    items = with_scale_points(items.withColumn("grade", normalize_token("grade")), scale).where("points is not null")
     # Spellings of one paper (CS701, CS-701, cs 701) share one credit weight.
-    items = items.withColumn("subject", canonical_code(F.col("subject")))
-    items = items.withColumn("_tok", _subject_token(["course_type", "semester", "subject"]))
-    tokens = items.groupBy(*KEY).agg(
-        F.flatten(F.collect_list(F.array_repeat(F.col("_tok"), F.col("points").cast("int")))).alias("_toks"),
-        F.count(F.lit(1)).alias("_n_subjects"),
+    term = F.struct(canonical_code(F.col("subject")).alias("subject"), F.col("points").cast("double").alias("value"))
+    # The SGPA is the term without a subject.
+    response = F.struct(F.lit(None).cast("string").alias("subject"), F.first("_sgpa").alias("value"))
+    students = items.groupBy(*KEY).agg(F.concat(F.collect_list(term), F.array(response)).alias("terms"))
+    # A student has few papers; their products are summed before the shuffle.
+    products = students.select(*COHORT, "terms", F.explode("terms").alias("a")).select(
+        *COHORT, "a", F.explode("terms").alias("b")
     )
-    # Materialised once: the vocabulary fit, the regression and the fit statistics all read it.
-    students = cut_lineage(tokens.join(base.select(*KEY, "_sgpa"), on=list(KEY), how="inner"))
-    cv = CountVectorizer(inputCol="_toks", outputCol="features", minDF=1.0, vocabSize=1 << 20).fit(students)
-    vocab = cv.vocabulary
-    feats = cv.transform(students)
-    solver = "normal" if len(vocab) <= MAX_NORMAL_FEATURES else "l-bfgs"
-    lr = LinearRegression(featuresCol="features", labelCol="_sgpa", fitIntercept=False, standardization=False,
-                          regParam=0.0, solver=solver, maxIter=200)
-    model = lr.fit(feats)
-    spark = store.sparkSession
-    coef = spark.createDataFrame(
-        [(tok, float(w)) for tok, w in zip(vocab, model.coefficients.toArray())], "_tok string, weight double"
+    sums = products.groupBy(*COHORT, F.col("a.subject").alias("a"), F.col("b.subject").alias("b")).agg(
+        F.sum(F.col("a.value") * F.col("b.value")).alias("total"), F.count(F.lit(1)).alias("n")
     )
-    per_subject = items.groupBy(*COHORT, "subject", "_tok").agg(F.count(F.lit(1)).alias("students"))
-    out = per_subject.join(coef, on="_tok", how="inner").drop("_tok")
-    cohort = Window.partitionBy(*COHORT)
-    out = out.withColumn("credit_share_pct", F.round(100 * F.col("weight") / F.sum("weight").over(cohort), 2))
-    fit = model.transform(feats).groupBy(*COHORT).agg(
-        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("_sgpa"), 2))).alias("cohort_rmse"),
-        F.count(F.lit(1)).alias("cohort_students"),
+    return sums.groupBy(*COHORT).applyInPandas(
+        _cohort_weights,
+        "course_type string, semester string, subject string, students long, weight double, "
+        "credit_share_pct double, cohort_rmse double, cohort_students long",
     )
-    out = out.join(fit, on=list(COHORT), how="left")
-    return out.select(*COHORT, "subject", "students", "weight", "credit_share_pct", "cohort_rmse", "cohort_students")
+
+
+def _cohort_weights(sums: pd.DataFrame) -> pd.DataFrame:
+    """Solve one cohort's least squares from its sums of products (one row per pair of subjects)."""
+    response = sums[sums["b"].isna()]
+    of_subject = response[response["a"].notna()].sort_values("a")
+    squares = response[response["a"].isna()].iloc[0]
+    names = of_subject["a"].to_numpy()
+    pairs = sums[sums["a"].notna() & sums["b"].notna()]
+    matrix = np.zeros((len(names), len(names)))
+    matrix[np.searchsorted(names, pairs["a"]), np.searchsorted(names, pairs["b"])] = pairs["total"]
+    target = of_subject["total"].to_numpy()
+    weights = np.linalg.lstsq(matrix, target, rcond=1e-10)[0]
+    error = max(squares["total"] - 2 * weights @ target + weights @ matrix @ weights, 0) / squares["n"]
+    total = weights.sum()
+    return pd.DataFrame({
+        "course_type": sums["course_type"].iloc[0], "semester": sums["semester"].iloc[0], "subject": names,
+        "students": of_subject["n"].to_numpy(), "weight": weights,
+        "credit_share_pct": np.round(100 * weights / total, 2) if total else None,
+        "cohort_rmse": np.sqrt(error), "cohort_students": squares["n"],
+    })
 
 
 HELD_OUT_BUCKETS = 5

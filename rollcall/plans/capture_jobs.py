@@ -10,6 +10,7 @@ from ..operators import extract as ex
 from ..operators import merge as mg
 from ..operators import monitoring as mo
 from ..operators import outcomes as oc
+from ..operators import reviews as rv
 from ..operators import store as st
 from ..session import cut_lineage
 from ..sources import tables as tb
@@ -159,6 +160,26 @@ def capture_merge_run(spark, d):
     return m.select(*KEY, "ingest_seq", "name", "father_name", "result_status", "sgpa", "cgpa", "subjects")
 
 
+def held_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Keys of :func:`capture_merge_run`, without reading more of a page than its outcome needs."""
+    c = _captures(spark, d)
+    resolved = oc.resolve(oc.attempts(c), seqs=c).where(F.col("resolution").isin(*oc.TERMINAL))
+    return st.done_keys(tb.stored_records(spark, d)).unionByName(resolved.select(*KEY))
+
+
+def revised_results(spark, d):
+    """Held results that the portal has since changed or published, for review; the store stays as it is."""
+    c = _captures(spark, d)
+    att = attempt_log(c, materialize=True)
+    new = mg.resolved_records(resolutions(c, att))
+    return rv.revised_results(mg.cumulative_merge(st.current_store(tb.stored_records(spark, d)), new), att)
+
+
+def student_transcripts(spark, d):
+    """Each student's grades from all semesters of a course, with failed papers still to clear."""
+    return rv.student_transcripts(_merged(spark, d, origin=False), tb.grade_scale(spark, d))
+
+
 def most_retried_keys(spark, d, k: int = 20):
     """The k keys that cost the most fetch attempts."""
     return mo.most_retried_keys(oc.attempts(_captures(spark, d)), k)

@@ -9,11 +9,12 @@ from .. import KEY
 from ..functions.numbers import rounded_ratio
 from ..operators import merge as mg
 from ..operators import outcomes as oc
+from ..operators import reviews as rv
 from ..operators import store as st
 from ..operators import worklist as wl
 from ..session import cut_lineage
 from ..sources import tables as tb
-from .capture_jobs import _merged
+from .capture_jobs import held_keys
 
 
 def key_range(spark, d):
@@ -56,15 +57,15 @@ def _resolutions(spark, d) -> DataFrame:
     return oc.resolve(oc.attempts(c), seqs=c)
 
 
-def progress(requests: DataFrame, captures: DataFrame, resolutions: DataFrame) -> DataFrame:
+def progress(requests: DataFrame, resolutions: DataFrame) -> DataFrame:
     """Per request: keys requested, attempted in the run, resolved in the run, pending, % done."""
     keys = wl.key_range(requests).select(*oc.RUN_KEY)
-    touched = captures.select(*oc.RUN_KEY).distinct().withColumn("_att", F.lit(True))
+    # Every run key with an attempt has a resolution.
     res = resolutions.select(*oc.RUN_KEY, F.col("resolution").isin(oc.OK, oc.NOT_FOUND).alias("_res"))
-    k = keys.join(touched, on=list(oc.RUN_KEY), how="left").join(res, on=list(oc.RUN_KEY), how="left")
+    k = keys.join(res, on=list(oc.RUN_KEY), how="left")
     g = k.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("requested"),
-        F.count_if(F.col("_att").isNotNull()).alias("attempted"),
+        F.count_if(F.col("_res").isNotNull()).alias("attempted"),
         F.count_if(F.coalesce(F.col("_res"), F.lit(False))).alias("resolved"),
     )
     out = requests.select("run_id", "course_type", "semester").join(g, on="run_id", how="left")
@@ -82,7 +83,7 @@ def progress(requests: DataFrame, captures: DataFrame, resolutions: DataFrame) -
 
 def run_progress(spark, d):
     """Per request: keys requested, attempted, resolved, pending and percentage done."""
-    return progress(tb.run_requests(spark, d), tb.captures(spark, d), _resolutions(spark, d))
+    return progress(tb.run_requests(spark, d), _resolutions(spark, d))
 
 
 def skip_reasons(spark, d):
@@ -93,8 +94,13 @@ def skip_reasons(spark, d):
 
 def retry_worklist(spark, d):
     """Keys given up on after retries that are still not stored."""
-    merged = _merged(spark, d, origin=False)
-    return mg.retry_worklist(tb.skip_log(spark, d), merged).select(*KEY, "times_skipped", "last_run_id")
+    return mg.retry_worklist(tb.skip_log(spark, d), held_keys(spark, d)).select(*KEY, "times_skipped", "last_run_id")
+
+
+def plan_next_runs(spark, d):
+    """Requested keys still missing after the merge, as inclusive roll ranges to request next."""
+    wanted = wl.key_range(tb.run_requests(spark, d)).select(*KEY).distinct()
+    return rv.roll_stretches(wanted.join(held_keys(spark, d), list(KEY), "left_anti"))
 
 
 def run_replay(spark, d):

@@ -9,6 +9,7 @@ from .. import COHORT, KEY
 from ..operators import analytics as an
 from ..operators import ranking as rk
 from ..operators import reshape as rs
+from ..operators import reviews as rv
 from ..operators import store as st
 from ..sources import tables as tb
 from ..sources.sinks import REPORTS, write_report
@@ -203,6 +204,16 @@ def subject_pass_trend(spark, d):
     return an.subject_pass_trend(_store(spark, d))
 
 
+def grade_inflation(spark, d):
+    """Per intake and subject: mean grade points against the course's other intakes in the same semester."""
+    return rv.grade_inflation(_store(spark, d), tb.archived_grades(spark, d), tb.grade_scale(spark, d))
+
+
+def result_contradictions(spark, d):
+    """Stored results whose status, grades and SGPA contradict each other."""
+    return rv.result_contradictions(_store(spark, d), tb.grade_scale(spark, d))
+
+
 def grade_pivot(spark, d):
     """Wide results: report columns, then one column per subject code of the store."""
     # The code list comes from the store itself, without the ranking work.

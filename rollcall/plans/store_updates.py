@@ -15,11 +15,14 @@ from .. import COHORT, KEY
 from ..operators import merge as mg
 from ..operators import outcomes as oc
 from ..operators import reshape as rs
-from ..operators.store import current_store, valid_records
-from ..session import cut_lineage
+from ..functions.numbers import rounded_ratio
+from ..operators.analytics import cohort_aggregates
+from ..operators.store import current_store, done_keys, valid_records
+from ..session import cut_lineage, work_dir
 from ..sources import sinks
 from ..sources.paths import path_exists
 from ..sources.schemas import RECORDS
+from ..sources import tables as tb
 from ..sources.tables import read_store
 from .capture_jobs import resolutions
 from .store_jobs import report_tables
@@ -34,22 +37,24 @@ def seed_store(spark: SparkSession, store_path: str, seed: DataFrame) -> None:
 
 
 def read_skip_log(spark: SparkSession, path: str) -> DataFrame:
-    schema = "roll_no string, reason string, course_type string, semester string, run_id long"
+    schema = "roll_no string, reason string, run_id long, course_type string, semester string"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("sep", "\t").option("header", False).csv(path)
 
 
-def merge_captures_into_store(spark: SparkSession, captures: DataFrame, store_path: str, skip_log_path: str) -> dict:
+def merge_captures_into_store(spark: SparkSession, captures: DataFrame, store_path: str, skip_log_path: str,
+                              resolved: DataFrame | None = None) -> dict:
     """The main run: resolve every captured attempt, append new keys and skip lines.
 
     Stored rows always win and are never rewritten; among new records the
     first resolving arrival wins.  Skip lines (roll, reason; one per run key
-    not found or failed after retries) are appended under the run's folder,
-    and lines a run already has are not written again.
+    not found or failed after retries) are appended under the cohort's folder,
+    and lines a run already has are not written again.  ``resolved`` are the
+    captures' resolutions with records, where the caller has them already.
     """
     store = current_store(read_store(spark, store_path))
-    res = cut_lineage(resolutions(captures))
+    res = cut_lineage(resolutions(captures)) if resolved is None else resolved
     fresh = mg.first_arrivals(mg.resolved_records(res)).join(store.select(*KEY), on=list(KEY), how="left_anti")
     fresh = cut_lineage(fresh.select(*RECORDS.fieldNames()))
     lines = oc.skip_lines(res).select(*SKIP_COLUMNS)
@@ -59,15 +64,18 @@ def merge_captures_into_store(spark: SparkSession, captures: DataFrame, store_pa
     if added:
         sinks.append_records(fresh, store_path)
     if skipped:
-        (lines.select(*COHORT, "run_id", "roll_no", "reason").write.mode("append")
-         .partitionBy(*COHORT, "run_id").option("sep", "\t").option("header", False).csv(skip_log_path))
+        (lines.select(*COHORT, "roll_no", "reason", "run_id").hint("rebalance", *map(F.col, COHORT)).write.mode("append")
+         .partitionBy(*COHORT).option("sep", "\t").option("header", False).csv(skip_log_path))
     return {"added": added, "skip_lines": skipped}
 
 
 def import_sheets_into_store(spark: SparkSession, sheet: DataFrame, store_path: str, quarantine_path: str) -> dict:
     """Append sheet records for keys the store lacks; lines without a roll go to quarantine."""
     store = current_store(read_store(spark, store_path))
-    rejected = cut_lineage(rs.rejected_sheet_lines(sheet))
+    rejected = rs.rejected_sheet_lines(sheet)
+    if path_exists(spark, quarantine_path):
+        rejected = rejected.exceptAll(spark.read.parquet(quarantine_path))
+    rejected = cut_lineage(rejected)
     new = rs.legacy_records(sheet).join(store.select(*KEY), on=list(KEY), how="left_anti")
     new = cut_lineage(new.select(*RECORDS.fieldNames()))
     n_new, n_bad = new.count(), rejected.count()
@@ -84,6 +92,38 @@ def build_report_tables(spark: SparkSession, store_path: str, scale: DataFrame,
     return sinks.write_report(report_tables(store, scale), out_dir, wide=True)
 
 
+def update_and_report(spark, d, work: str | None = None):
+    """Import sheets, merge captures, log skips, rebuild reports, and say what each cohort gained.
+
+    Store, skip log, quarantine and reports are written under ``work``.  Run
+    again on the same folder and input, it adds no store row and no skip line.
+    """
+    work = (work or work_dir(spark, "session")).rstrip("/")
+    captures, sheet, stored = tb.captures(spark, d), tb.legacy_sheet(spark, d), tb.stored_records(spark, d)
+    resolved = cut_lineage(resolutions(captures))
+    seed_store(spark, f"{work}/store", stored)
+    import_sheets_into_store(spark, sheet, f"{work}/store", f"{work}/quarantine")
+    merge_captures_into_store(spark, captures, f"{work}/store", f"{work}/skips", resolved)
+    store = cut_lineage(current_store(read_store(spark, f"{work}/store")))
+    sinks.write_report(report_tables(store, tb.grade_scale(spark, d)), f"{work}/report", wide=False)
+
+    first = done_keys(stored).withColumn("origin", F.lit("stored"))
+    sheets = rs.legacy_records(sheet).select(*KEY).join(first, list(KEY), "left_anti").withColumn("origin", F.lit("imported"))
+    rows = store.select(*KEY, "name").join(first.unionByName(sheets), list(KEY), "left")
+    # A result page always has a name; a placeholder never has one.
+    origin = F.coalesce("origin", F.when(F.col("name") == "", "stubs").otherwise("fetched"))
+    origins = ("stored", "imported", "fetched", "stubs")
+    counts = rows.groupBy(*COHORT).agg(*[F.count_if(origin == name).alias(name) for name in origins])
+    figures = cohort_aggregates(store).select(*COHORT, "total", "passed", "backlog")
+    skipped = oc.skip_lines(resolved).groupBy(*COHORT).agg(F.count(F.lit(1)).alias("skipped"))
+    out = captures.select(*COHORT).union(store.select(*COHORT)).distinct()
+    for part in (counts, figures, skipped):
+        out = out.join(part, list(COHORT), "left")
+    out = out.na.fill(0)
+    return out.select(*COHORT, *origins, "total", "skipped", "passed",
+                      rounded_ratio("passed", "total", 2, 100).alias("pass_pct"), "backlog")
+
+
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Append offending rows (e.g. gpa_validation output) to a quarantine table."""
     df.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(path)

@@ -72,7 +72,17 @@ PROGRAMS = T.StructType([
 # column is a subject.
 LEGACY_BASE = ("sheet_id", "course_type", "semester", "sheet_rank", "roll_no", "name", "result", "sgpa", "cgpa")
 
+ARCHIVED_GRADES = T.StructType([
+    T.StructField("grade_id", L),
+    T.StructField("course_type", S),
+    T.StructField("semester", S),
+    T.StructField("roll_no", S),
+    T.StructField("subject", S),
+    T.StructField("grade", S),
+])
+
 TABLES = {
+    "archived_grades": ARCHIVED_GRADES,
     "captures": CAPTURES,
     "run_requests": RUN_REQUESTS,
     "stored_records": RECORDS,

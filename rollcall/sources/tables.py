@@ -43,6 +43,10 @@ def grade_scale(spark, tables_dir):
     return read_table(spark, tables_dir, "grade_scale")
 
 
+def archived_grades(spark, tables_dir):
+    return read_table(spark, tables_dir, "archived_grades")
+
+
 def programs(spark, tables_dir):
     return read_table(spark, tables_dir, "programs")
 

@@ -1,7 +1,8 @@
 """Stream jobs over a tables folder: run the stream to the end of its input, return the result.
 
-Each run gets a new work folder under the session's checkpoint folder (the
-stream checkpoint and the batch tables live there), reads the folder's
+Stream checkpoint and batch tables live in the folder ``work``: a job started
+again with the same folder goes on where it stopped.  Without one, a run gets a
+new folder under the session's checkpoint folder.  A job reads the folder's
 ``captures.parquet`` as a file stream with ``trigger(availableNow=True)``,
 which drains everything already there and then stops, and returns the
 job's result table.  Pointing the same handler and checkpoint at a landing
@@ -36,17 +37,17 @@ def _captures_stream(spark: SparkSession, d: str, max_files: int | None = None)
     return capture_stream(spark, d, glob="captures.parquet", max_files_per_trigger=max_files)
 
 
-def stream_capture_ingest(spark, d):
+def stream_capture_ingest(spark, d, work: str | None = None):
     """The store after streaming every capture through the main run."""
-    work = work_dir(spark, "stream-ingest")
+    work = work or work_dir(spark, "stream-ingest")
     handler = CaptureIngest(spark, work, current_store(tb.stored_records(spark, d)))
     run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
     return handler.store.store().select(*RECORD_OUTPUT)
 
 
-def stream_report_refresh(spark, d):
+def stream_report_refresh(spark, d, work: str | None = None):
     """The results report kept current by the streaming main run."""
-    work = work_dir(spark, "stream-report")
+    work = work or work_dir(spark, "stream-report")
     handler = ReportRefresh(spark, work, current_store(tb.stored_records(spark, d)), tb.grade_scale(spark, d))
     run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
     from ..plans.store_jobs import report_tables
@@ -55,33 +56,33 @@ def stream_report_refresh(spark, d):
     return spark.read.schema(schema).parquet(f"{handler.report_dir}/results").select(*schema.fieldNames())
 
 
-def stream_dedup(spark, d):
+def stream_dedup(spark, d, work: str | None = None):
     """Streamed captures: each key's first OK record, emitted once."""
-    work = work_dir(spark, "stream-dedup")
+    work = work or work_dir(spark, "stream-dedup")
     handler = StreamDedup(spark, work)
     run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
     return handler.result()
 
 
-def outcome_counts_hourly(spark, d):
+def outcome_counts_hourly(spark, d, work: str | None = None):
     """Streamed captures: attempts and keys per outcome and hour of capture time."""
-    work = work_dir(spark, "stream-hourly")
+    work = work or work_dir(spark, "stream-hourly")
     handler = OutcomeHourly(spark, work)
     run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
     return handler.result()
 
 
-def stream_block_alert(spark, d, threshold: int = 5):
+def stream_block_alert(spark, d, threshold: int = 5, work: str | None = None):
     """Streamed captures: runs with many block pages within ten minutes."""
-    work = work_dir(spark, "stream-blocks")
+    work = work or work_dir(spark, "stream-blocks")
     handler = BlockAlert(spark, work, threshold)
     run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
     return handler.result()
 
 
-def stream_run_progress(spark, d):
+def stream_run_progress(spark, d, work: str | None = None):
     """Streamed captures: run progress kept current batch by batch."""
-    work = work_dir(spark, "stream-progress")
+    work = work or work_dir(spark, "stream-progress")
     handler = RunProgress(spark, work, tb.run_requests(spark, d))
     run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
     return handler.result()
