@@ -19,9 +19,9 @@ DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 
-# Exact sums use units of 1e-8; values at or above 1e9 in magnitude fall back
-# to double arithmetic so that a junk value such as 1e99 can never overflow.
-UNIT_SCALE = 8
+# Exact sums use units of 1e-18; values at or above 1e9 in magnitude are added as
+# doubles, so that a junk value such as 1e99 can never overflow.
+UNIT_SCALE = 18
 EXACT_LIMIT = 1e9
 
 
@@ -37,10 +37,10 @@ def safe_float(c) -> Column:
 
 
 def exact_units(c) -> Column:
-    """The text's value in 1e-8 units as decimal(38,0), NULL unless |v| < 1e9.
+    """The text's value in 1e-18 units as decimal(38,0), NULL unless |v| < 1e9.
 
-    Used to sum readable values exactly; texts with more than eight fraction
-    digits are rounded to eight.
+    Used to sum readable values exactly; texts with more than eighteen
+    fraction digits are rounded to eighteen.
     """
     s = strip_ws(_col(c))
     v = safe_float(c)
@@ -71,7 +71,7 @@ def mean_aggregates(text_col, prefix: str) -> list[Column]:
     """Aggregate columns that together give an exact mean of safe_float(text_col).
 
     Returns ``[<prefix>_n, <prefix>_units, <prefix>_nbig, <prefix>_big]``: the
-    count of readable values, their exact sum in 1e-8 units (values under 1e9),
+    count of readable values, their exact sum in 1e-18 units (values under 1e9),
     and the count and double sum of the larger ones.  Finish with
     :func:`exact_mean`.
     """

@@ -55,14 +55,21 @@ STATE_SCHEMA = T.StructType([
 
 
 class CaptureLog:
-    """The de-duplicated attempt log: one row per ingest_seq with outcome and parsed record."""
+    """The de-duplicated attempt log: one row per ingest_seq with outcome and parsed record.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Monitors need no records: without ``with_records`` those fields are NULL and
+    a page is read only as far as its outcome needs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, with_records: bool = True):
         self.table = BatchTable(spark, path, LOG_SCHEMA)
+        self.with_records = with_records
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log the batch's new attempts and return them (read back from the log)."""
-        new = oc.attempts(batch, with_records=True, keep=("captured_at",))
+        new = oc.attempts(batch, with_records=self.with_records, keep=("captured_at",))
+        if not self.with_records:
+            new = new.select("*", *[F.lit(None).cast(LOG_SCHEMA[c].dataType).alias(c) for c in oc.RECORD_FIELDS])
         if batch_id > 0 and path_exists(self.table.spark, self.table.path):
             # Copies of attempts logged by earlier batches are dropped; only log rows in the
             # batch's ingest_seq range can match, which lets Parquet statistics skip the rest.
@@ -250,7 +257,7 @@ class OutcomeHourly:
     """
 
     def __init__(self, spark, work):
-        self.log = CaptureLog(spark, f"{work}/attempts")
+        self.log = CaptureLog(spark, f"{work}/attempts", with_records=False)
         self.counts = BatchTable(spark, f"{work}/hour_counts", HOURLY_COUNTS)
         self.keys = BatchTable(spark, f"{work}/hour_keys", HOURLY_KEYS)
 
@@ -279,7 +286,7 @@ class BlockAlert:
     """Blocked and total attempts per run in 10-minute windows sliding by 5 minutes."""
 
     def __init__(self, spark, work, threshold: int = 5, length: str = "10 minutes", slide: str = "5 minutes"):
-        self.log = CaptureLog(spark, f"{work}/attempts")
+        self.log = CaptureLog(spark, f"{work}/attempts", with_records=False)
         self.counts = BatchTable(spark, f"{work}/window_counts", BLOCK_COUNTS)
         self.threshold, self.length, self.slide = threshold, length, slide
 
@@ -328,7 +335,7 @@ class RunProgress:
     """Per-run progress refreshed after every batch for the runs the batch touched."""
 
     def __init__(self, spark, work, requests: DataFrame, limit: int = oc.MAX_ATTEMPTS):
-        self.log = CaptureLog(spark, f"{work}/attempts")
+        self.log = CaptureLog(spark, f"{work}/attempts", with_records=False)
         self.state = RunKeyState(spark, f"{work}/run_keys", limit)
         self.progress = BatchTable(spark, f"{work}/progress", PROGRESS_SCHEMA)
         self.requests = requests

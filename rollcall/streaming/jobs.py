@@ -3,7 +3,7 @@
 Stream checkpoint and batch tables live in the folder ``work``: a job started
 again with the same folder goes on where it stopped.  Without one, a run gets a
 new folder under the session's checkpoint folder.  A job reads the folder's
-``captures.parquet`` as a file stream with ``trigger(availableNow=True)``,
+``captures.parquet`` (a file, or a folder that may receive more) as a file stream with ``trigger(availableNow=True)``,
 which drains everything already there and then stops, and returns the
 job's result table.  Pointing the same handler and checkpoint at a landing
 folder that keeps receiving files gives the long-running form.
@@ -34,7 +34,8 @@ def run_stream(source: DataFrame, handler, checkpoint: str, available_now: bool
 
 
 def _captures_stream(spark: SparkSession, d: str, max_files: int | None = None) -> DataFrame:
-    return capture_stream(spark, d, glob="captures.parquet", max_files_per_trigger=max_files)
+    # A file source takes a folder or a pattern; as a pattern, a table of one file can be read too.
+    return capture_stream(spark, f"{d.rstrip('/')}/captures.[p]arquet", max_files_per_trigger=max_files)
 
 
 def stream_capture_ingest(spark, d, work: str | None = None):

@@ -119,3 +119,11 @@ def test_percent_text(spark):
 def test_blank_to_null(spark):
     got = [r[0] for r in one_col(spark, [" x ", "", " NaN ", None, "\xa0"]).select(text.blank_to_null("v")).collect()]
     assert got == ["x", None, None, None, None]
+
+
+def test_mean_keeps_long_fractions_and_huge_values(spark):
+    # The first would be a tie, and end as 0.0, if its last digit were lost.
+    for texts, want in (["0.0050000001"], 0.01), (["9.123456789012345678", "9.123456789012345678"], 9.12), (["1e99", "1"], 5e98):
+        df = spark.createDataFrame([(text,) for text in texts], "v string")
+        got = df.agg(*numbers.mean_aggregates("v", "m")).select(numbers.exact_mean("m")).first()[0]
+        assert abs(got - want) <= 1e-12 * want

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from rollcall import COHORT, KEY
+from rollcall.operators import outcomes as oc
 from rollcall.operators import reshape as rs
 from rollcall.plans import capture_jobs as cj
 from rollcall.plans import legacy_jobs as lj
@@ -41,7 +42,8 @@ def test_capture_merge_twice_adds_nothing(spark, folder, scratch):
     want = cj.capture_merge_run(spark, folder)
     assert spark_rows(got, want.columns) == spark_rows(want)
     lines = open(glob.glob(f"{skip_path}/**/part-*.csv", recursive=True)[0], encoding="utf-8").readline()
-    assert lines.count("\t") == 1
+    roll, reason, run_id = lines.rstrip("\n").split("\t")
+    assert roll and reason in (oc.REASON_FAILED, oc.REASON_NOT_FOUND) and run_id.isdigit()
 
 
 def test_store_keeps_cohort_text(spark, scratch):

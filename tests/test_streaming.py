@@ -19,6 +19,7 @@ from rollcall.plans import capture_jobs as cj
 from rollcall.plans import run_jobs as rj
 from rollcall.plans import store_jobs as sj
 from rollcall.sources import tables as tb
+from rollcall.streaming import jobs
 from rollcall.streaming.ingest import BlockAlert, CaptureIngest, OutcomeHourly, ReportRefresh, RunProgress, StreamDedup
 from rollcall.streaming.jobs import run_stream
 from rollcall.streaming.tables import capture_stream
@@ -140,3 +141,17 @@ def test_json_landing_files_stream_like_parquet(spark, tables_root, scratch):
     run_stream(capture_stream(spark, landing, fmt="json"), handler, os.path.join(scratch, "ckpt"))
     want = cj.first_wins_dedup(spark, folder).drop("dropped")
     assert spark_rows(handler.result(), want.columns) == spark_rows(want)
+
+
+@pytest.mark.parametrize("name", ["outcome_counts_hourly", "stream_dedup"])
+def test_job_goes_on_from_its_work_folder(spark, tables_root, scratch, name):
+    folder, tables, work = os.path.join(tables_root, "sf0.001"), os.path.join(scratch, "tables"), os.path.join(scratch, "work")
+    job = getattr(jobs, name)
+    land(folder, f"{tables}/captures.parquet", PARTS, 2)
+    part = spark_rows(job(spark, tables, work=work))
+    land(folder, f"{tables}/captures.parquet", PARTS, PARTS)
+    whole = spark_rows(job(spark, tables, work=work))
+    assert part != whole
+    # The same captures as one file, streamed at once.
+    assert whole == spark_rows(job(spark, folder))
+    assert whole == spark_rows(job(spark, tables, work=work))
