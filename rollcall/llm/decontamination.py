@@ -5,7 +5,9 @@ a sentence) and units after a number become typed placeholders, other words
 their lower-case form.  Windows of template tokens are hashed and joined between
 documents and benchmark.  A document leaks an item if it has enough of the item's
 windows and fills its placeholders consistently: one value of the item always
-stands for one value of the document.
+stands for one value of the document.  Both are asked of each occurrence by itself,
+so several versions of an item in one document do not contradict each other, and of
+the document as a whole, which finds items whose parts stand apart.
 
 Before the join, documents drop the windows that no item can have, by a bit
 table of fixed size.  Null and empty texts, and items of fewer than
@@ -15,7 +17,7 @@ table of fixed size.  Null and empty texts, and items of fewer than
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import map_rows, mix
@@ -140,14 +142,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     texts = docs.selectExpr("cast(doc_id as bigint) as doc_id", "text").where("doc_id is not null")
     found = map_rows(texts, lambda columns: _windows(columns, "doc_id", lengths, shared.value), schema.format("doc_id"))
-    hits = items.join(found.select("doc_id", "window", F.col("slots").alias("values")), "window")
+    found = found.select("doc_id", F.col("place").alias("doc_place"), "window", F.col("slots").alias("values"))
+    hits = items.join(found, "window").withColumn("occurrence", F.explode(_occurrences()))
     filled = F.explode_outer(F.arrays_zip("slots", "values"))
-    by_pair = hits.select("doc_id", "item_id", "place", "windows", filled.alias("slot")).groupBy("doc_id", "item_id")
-    return (
-        by_pair.agg(
+    by_occurrence = hits.select("doc_id", "item_id", "occurrence", "place", "windows", filled.alias("slot")).groupBy(
+        "doc_id", "item_id", "occurrence"
+    )
+    passed = (
+        by_occurrence.agg(
             (F.count_distinct("place") / F.max("windows")).alias("coverage"),
             F.try_divide(F.count_distinct("slot.slots"), F.count_distinct("slot.slots", "slot.values")).alias("consistency"),
         )
         .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
         .where(f"coverage >= {COVERAGE} and consistency >= {CONSISTENCY}")
     )
+    best = passed.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "consistency")).alias("best"))
+    return best.select("doc_id", "item_id", "best.*")
+
+
+def _occurrences() -> Column:
+    """The occurrences that a hit may belong to, by how far the item is shifted in the document.
+
+    Hits of one shift are a copy without inserted or left out words.  Two rows of
+    overlapping bands, each half an item wide, bear with a drift of a quarter of the
+    item and keep neighbouring copies apart.  The last is the whole document.
+    """
+    shift = F.col("doc_place") - F.col("place")
+    drift = F.greatest(F.floor((F.col("windows") + WINDOW - 1) / 4), F.lit(1))
+    numbers = [shift, F.floor(shift / (2 * drift)), F.floor((shift + drift) / (2 * drift)), F.lit(0)]
+    return F.array(*[F.struct(F.lit(i).alias("kind"), n.cast("long").alias("number")) for i, n in enumerate(numbers)])

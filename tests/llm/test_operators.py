@@ -139,6 +139,15 @@ def test_leaks_with_other_numbers_and_names(spark, odd, empty):
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+def test_leaks_among_several_versions(spark):
+    item = "A baker sells {} loaves of bread each morning and {} cakes each night for {} coins in the old town."
+    versions = [item.format(n, n + 1, n + 2) for n in range(10, 60, 10)]
+    longer = [v.replace("bread each", "warm and fresh bread each") for v in versions[1:]]
+    docs = spark.createDataFrame([(1, "\n".join(versions)), (2, "\n".join(longer))], "doc_id bigint, text string")
+    got = decontamination.find_leaks(docs, spark.createDataFrame([(1, versions[0])], "item_id bigint, text string"))
+    assert sorted(r["doc_id"] for r in got.collect()) == [1, 2]
+
+
 def test_main_text_rules():
     page = """<body><div id=header>Site</div><ul class="menu"><li><a href=x>Home</a></ul><h1>A title</h1>
     <p>This is the first paragraph &amp; it has enough of the words that one would expect in prose, as it is.
