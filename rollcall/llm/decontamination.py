@@ -9,6 +9,9 @@ stands for one value of the document.  Both are asked of each occurrence by itse
 so several versions of an item in one document do not contradict each other, and of
 the document as a whole, which finds items whose parts stand apart.
 
+The literal words of windows are joined as well.  Windows of mostly placeholders
+match by them alone, so that word-for-word copies of items full of numbers are found.
+
 Before the join, documents drop the windows that no item can have, by a bit
 table of fixed size.  Null and empty texts, and items of fewer than
 ``SHORTEST`` tokens, match nothing; an item shorter than a window is one window.
@@ -55,14 +58,14 @@ def _hash_words(data: np.ndarray, starts: np.ndarray, kind: np.ndarray) -> np.nd
     return mix(np.add.reduceat((_LOWER[data] + np.uint64(1)) * _WEIGHTS[place & 255] * (kind != _OTHER), starts))
 
 
-def template(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template tokens of UTF-8 bytes: a code for each (small for placeholders), and its first and last byte."""
+def template(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of UTF-8 bytes: template codes (small for placeholders), literal codes, first bytes and ends."""
     kind = _KIND[data]
     cuts = np.flatnonzero(np.concatenate(([True], kind[1:] != kind[:-1])))
     ends = np.append(cuts[1:], len(data))[kind[cuts] != _OTHER]
     starts = cuts[kind[cuts] != _OTHER]
     if not len(starts):
-        return np.empty(0, np.uint64), starts, ends
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), starts, ends
     codes = _hash_words(data[starts[0] :], starts - starts[0], kind[starts[0] :])
     digits = kind[starts] == _DIGIT
     # 1,000 and 3.5 are one number.
@@ -70,6 +73,8 @@ def template(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     joined[1:] = digits[1:] & digits[:-1] & (starts[1:] - ends[:-1] == 1) & np.isin(data[ends[:-1]], list(b".,"))
     kept = np.flatnonzero(~joined)
     ends = ends[np.append(kept[1:], len(starts)) - 1]
+    part = np.arange(len(joined)) - np.repeat(kept, np.diff(np.append(kept, len(joined))))
+    literals = np.add.reduceat(codes * _WEIGHTS[part & 255], kept)
     starts, codes, digits = starts[kept], codes[kept], digits[kept]
     sentence = np.concatenate(([0], np.cumsum(_ENDS_SENTENCE[data])))[starts]
     inside = np.concatenate(([False], sentence[1:] == sentence[:-1]))
@@ -77,7 +82,7 @@ def template(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes[_UPPER[data[starts]] & ~_UPPER[data[second]] & inside] = NAME
     codes[np.isin(codes, _UNIT_CODES) & np.concatenate(([False], digits[:-1]))] = UNIT
     codes[digits] = NUMBER
-    return codes, starts, ends
+    return codes, literals, starts, ends
 
 
 _units = np.frombuffer(" ".join(UNITS).encode(), np.uint8)
@@ -90,34 +95,40 @@ def _windows(columns: dict[str, list], name: str, lengths: list[int], table: np.
     """Windows of all texts at once; only those that ``table`` may have, if given."""
     texts = [(text or "").encode("utf-8", "surrogatepass") + b"\n" for text in columns["text"]]
     data = np.frombuffer(b"".join(texts), np.uint8)
-    codes, starts, ends = template(data)
+    codes, literals, starts, ends = template(data)
     owner = np.searchsorted(np.cumsum([len(text) for text in texts]), starts, "right")
     tokens = np.bincount(owner, minlength=len(texts))
     first = np.cumsum(tokens) - tokens
     fixed = np.concatenate(([0], np.cumsum(codes > UNIT)))
-    out = {key: [] for key in (name, "place", "windows", "window", "slots")}
+    out = {key: [] for key in (name, "place", "tokens", "templates", "literal", "window", "slots")}
     for length in lengths:
         count = max(len(codes) - length + 1, 0)
-        hashes = np.full(count, length, np.uint64)
-        for i in range(length):
-            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i : count + i]
-        hashes = mix(hashes)
         at = np.arange(count)
-        # A window of mostly placeholders says nothing.
-        good = (owner[:count] == owner[length - 1 : count + length - 1]) & (2 * (fixed[at + length] - fixed[at]) >= length)
+        inside = owner[:count] == owner[length - 1 : count + length - 1]
         if table is None:
-            good &= (tokens[owner[:count]] == length) | (length == WINDOW)
-        else:
-            slot = hashes >> np.uint64(64 - TABLE_BITS)
-            good &= (table[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-        for i in np.flatnonzero(good).tolist():
-            text = owner[i]
-            out[name].append(columns[name][text])
-            out["place"].append(i - first[text])
-            out["windows"].append(max(tokens[text] - WINDOW + 1, 1))
-            out["window"].append(hashes[i : i + 1].view(np.int64)[0])
-            slots = [j for j in range(i, i + length) if codes[j] <= UNIT]
-            out["slots"].append([data[starts[j] : ends[j]].tobytes().decode("utf-8", "replace") for j in slots])
+            inside &= (tokens[owner[:count]] == length) | (length == WINDOW)
+        # The template of a window of mostly placeholders says nothing.
+        telling = inside & (2 * (fixed[at + length] - fixed[at]) >= length)
+        templates = np.bincount(owner[:count][telling], minlength=len(texts))
+        for literal, values, good in ((False, codes, telling), (True, literals, inside)):
+            hashes = np.full(count, length + WINDOW * literal, np.uint64)
+            for i in range(length):
+                hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + values[i : count + i]
+            hashes = mix(hashes)
+            if table is not None:
+                slot = hashes >> np.uint64(64 - TABLE_BITS)
+                known = table[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
+                good = good & known.astype(bool)
+            for i in np.flatnonzero(good).tolist():
+                text = owner[i]
+                out[name].append(columns[name][text])
+                out["place"].append(i - first[text])
+                out["tokens"].append(tokens[text])
+                out["templates"].append(templates[text])
+                out["literal"].append(literal)
+                out["window"].append(hashes[i : i + 1].view(np.int64)[0])
+                slots = [] if literal else [j for j in range(i, i + length) if codes[j] <= UNIT]
+                out["slots"].append([data[starts[j] : ends[j]].tobytes().decode("utf-8", "replace") for j in slots])
     return out
 
 
@@ -128,7 +139,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Repeated rows count once.  Rows without an id take no part.
     """
     spark = docs.sparkSession
-    schema = "{} bigint, place bigint, windows bigint, window bigint, slots array<string>"
+    schema = (
+        "{} bigint, place bigint, tokens bigint, templates bigint, literal boolean, window bigint, slots array<string>"
+    )
     lengths = list(range(SHORTEST, WINDOW + 1))
     items = benchmark.selectExpr("cast(item_id as bigint) as item_id", "text").where("item_id is not null")
     items = map_rows(items, lambda columns: _windows(columns, "item_id", lengths, None), schema.format("item_id"))
@@ -145,12 +158,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = found.select("doc_id", F.col("place").alias("doc_place"), "window", F.col("slots").alias("values"))
     hits = items.join(found, "window").withColumn("occurrence", F.explode(_occurrences()))
     filled = F.explode_outer(F.arrays_zip("slots", "values"))
-    by_occurrence = hits.select("doc_id", "item_id", "occurrence", "place", "windows", filled.alias("slot")).groupBy(
-        "doc_id", "item_id", "occurrence"
-    )
+    by_occurrence = hits.select(
+        "doc_id", "item_id", "occurrence", "place", "tokens", "templates", "literal", filled.alias("slot")
+    ).groupBy("doc_id", "item_id", "occurrence")
+    # Other values can only show in templates, so these are also counted by themselves.
+    of_all = F.count_distinct("place") / F.greatest(F.max("tokens") - (WINDOW - 1), F.lit(1))
+    of_templates = F.try_divide(F.count_distinct(F.when(~F.col("literal"), F.col("place"))), F.max("templates"))
     passed = (
         by_occurrence.agg(
-            (F.count_distinct("place") / F.max("windows")).alias("coverage"),
+            F.greatest(of_all, of_templates).alias("coverage"),
             F.try_divide(F.count_distinct("slot.slots"), F.count_distinct("slot.slots", "slot.values")).alias("consistency"),
         )
         .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
@@ -168,6 +184,6 @@ def _occurrences() -> Column:
     item and keep neighbouring copies apart.  The last is the whole document.
     """
     shift = F.col("doc_place") - F.col("place")
-    drift = F.greatest(F.floor((F.col("windows") + WINDOW - 1) / 4), F.lit(1))
+    drift = F.greatest(F.floor(F.col("tokens") / 4), F.lit(1))
     numbers = [shift, F.floor(shift / (2 * drift)), F.floor((shift + drift) / (2 * drift)), F.lit(0)]
     return F.array(*[F.struct(F.lit(i).alias("kind"), n.cast("long").alias("number")) for i, n in enumerate(numbers)])

@@ -148,6 +148,15 @@ def test_leaks_among_several_versions(spark):
     assert sorted(r["doc_id"] for r in got.collect()) == [1, 2]
 
 
+def test_leaks_of_items_full_of_numbers(spark):
+    series = "What number comes next in the series 2 4 8 16 32 64 128 256 512 1,024"
+    items = spark.createDataFrame([(1, "Compute 12 + 7 - 3 * 4"), (2, series)], "item_id bigint, text string")
+    texts = ["First compute 12 + 7 - 3 * 4 now", f"Well: {series}?", series.replace("2 4 8", "3 9 27"), "compute 1 + 7 - 3 * 4"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = decontamination.find_leaks(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(0, 1), (1, 2), (2, 2)]
+
+
 def test_main_text_rules():
     page = """<body><div id=header>Site</div><ul class="menu"><li><a href=x>Home</a></ul><h1>A title</h1>
     <p>This is the first paragraph &amp; it has enough of the words that one would expect in prose, as it is.
