@@ -45,8 +45,6 @@ FIRST_RULE = 50_257
 MAX_RULES = (1 << 16) - FIRST_RULE
 #: A pair must occur this often to be worth a rule.
 MIN_COUNT = 8
-#: Passes over a shard; each replaces many pairs, and later passes build on earlier rules.
-PASSES = 3
 
 SCHEMA = (
     "part int, shard int, start bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
@@ -55,32 +53,40 @@ SCHEMA = (
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair over one shard.
+    """Re-Pair over one shard, until no pair is frequent or all rules are given out.
 
+    Each pass replaces many pairs, and later passes build on earlier rules.
     ``ends`` marks the last id of each document; no rule reaches over it.
     Returns symbols, their ``ends`` and the rules as rows of two symbols.
     """
     symbols, rules = ids.astype(np.uint32), np.empty((0, 2), np.uint32)
-    for _ in range(PASSES):
-        pairs = (symbols[:-1] << np.uint32(16)) | symbols[1:]
-        frequent = _frequent(pairs[~ends[:-1]], MAX_RULES - len(rules))
+    # Places whose pair may be frequent; a pair that is not can only become so by a new symbol.
+    live = ~ends
+    while True:
+        places = np.flatnonzero(live)
+        pairs = (symbols[places] << np.uint32(16)) | symbols[places + 1]
+        slots = (pairs * np.uint32(2654435761)) >> np.uint32(14)
+        often = np.bincount(slots, minlength=1 << 18)[slots] >= MIN_COUNT
+        live[places[~often]] = False
+        places, pairs = places[often], pairs[often]
+        frequent = _frequent(pairs, MAX_RULES - len(rules))
         if not len(frequent):
             break
-        rank = _ranks(pairs, frequent)
-        rank[ends[:-1]] = len(frequent)
+        rank = np.full(len(symbols), len(frequent), np.int32)
+        rank[places] = _ranks(pairs, frequent)
         chosen = _without_overlap(rank, len(frequent))
         # A pair may lose most of its places to others; it then waits for a later pass.
+        # The most frequent one keeps at least half of its places, so every pass adds a rule.
         used = np.bincount(rank[chosen], minlength=len(frequent)) >= MIN_COUNT // 2
-        if not used.any():
-            break
         chosen = chosen[used[rank[chosen]]]
         number = np.cumsum(used) - 1 + FIRST_RULE + len(rules)
         rules = np.concatenate([rules, np.stack([frequent >> np.uint32(16), frequent & np.uint32(0xFFFF)], 1)[used]])
         symbols[chosen] = number[rank[chosen]]
         ends[chosen] = ends[chosen + 1]
+        live[chosen], live[chosen - 1] = ~ends[chosen], ~ends[chosen - 1]
         keep = np.ones(len(symbols), bool)
         keep[chosen + 1] = False
-        symbols, ends = symbols[keep], ends[keep]
+        symbols, ends, live = symbols[keep], ends[keep], live[keep]
     return symbols, ends, rules
 
 
@@ -92,9 +98,11 @@ def _frequent(pairs: np.ndarray, most: int) -> np.ndarray:
     starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
     counts = np.diff(np.append(starts, len(ordered)))
     often = np.flatnonzero(counts >= MIN_COUNT)
+    found = ordered[starts[often]]
+    # Equal counts in scrambled order: in that of the ids, a repeated passage of rising ids would yield one pair a pass.
+    order = np.argsort((counts[often].astype(np.uint64) << np.uint64(32)) | (found * np.uint32(2654435761)))[::-1]
     # Half of the free rules at a time, so that later passes can pair the new symbols.
-    best = often[np.argsort(-counts[often], kind="stable")][: (most + 1) // 2]
-    return ordered[starts[best]]
+    return found[order[: (most + 1) // 2]]
 
 
 def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:

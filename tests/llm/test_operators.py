@@ -69,6 +69,16 @@ def test_token_store_round_trip(spark, odd, empty, scratch):
     assert token_store.read_digests(spark, f"{scratch}/b").count() == 0
 
 
+def test_repeated_passages_shrink_to_few_symbols():
+    passage = np.random.default_rng(2).integers(0, token_store.FIRST_RULE, 500)
+    for ids in (np.tile(passage, 200), np.tile(np.arange(500), 200), np.zeros(100_000, int)):
+        ends = np.zeros(len(ids), bool)
+        ends[499::500] = True
+        symbols, ends, rules = token_store.compress(ids, ends)
+        assert len(symbols) <= 1000 and ends.sum() == 200
+        assert (token_store.decode(symbols, token_store.expansions(rules)) == ids).all()
+
+
 def test_packing_places_every_piece(odd, empty):
     got = packing.pack_documents(odd, tokens.default_tokenizer(), capacity=256, keep_ids=True)
     rows = got.collect()
