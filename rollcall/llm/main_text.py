@@ -9,6 +9,10 @@ undecided block takes the label of its nearest decided neighbours that are not
 page furniture.  If they differ, it is content in an article; elsewhere a heading
 follows what comes after it, other text what comes before.  Where a page marks its article, all else is boilerplate.
 
+Forms and class names tell little when they enclose the page itself: a form or named
+element that holds most of the page's prose is no furniture, and neither
+applies inside the article that it encloses.
+
 Null and empty pages give an empty text; broken markup never fails.
 """
 
@@ -40,7 +44,7 @@ PROSE_DENSITY = 0.2
 LINK_DENSITY = 0.5
 
 SKIPPED = frozenset("script style noscript template svg head title iframe object textarea select button".split())
-BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav header footer aside menu dialog".split())
 ARTICLE_TAGS = frozenset("article main".split())
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -58,6 +62,10 @@ FURNITURE = re.compile(
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names of readers' comments, which may be longer than the text they follow.
+REPLIES = re.compile(r"(?:^|\s)(?:comments?|replies|disqus\w*)(?:$|\s)", re.IGNORECASE)
+#: Share of the page's prose above which a form or named element, or one of comments, encloses the page itself.
+ENCLOSING, ENCLOSING_REPLIES = 0.5, 0.99
 TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -68,16 +76,21 @@ class Block:
 
     text: str
     linked: int
-    furniture: bool
     article: int
     heading: bool
+    #: Numbers of the enclosing tags that look like furniture, outside the article and (or without one) inside.
+    outer: list[int]
+    inner: list[int]
+    furniture: bool = False
     content: bool | None = None
 
 
 def blocks(page: str) -> list[Block]:
     """Cut a page into blocks, in page order."""
     found: list[Block] = []
-    open_tags: list[tuple[str, bool]] = []
+    open_tags: list[tuple[str, int | None]] = []
+    #: For each tag that looks like furniture, the share of prose above which it is none.
+    limits: list[float] = []
     pieces: list[str] = []
     linked, article, articles, at = 0, 0, 0, 0
 
@@ -85,8 +98,10 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            names = {name for name, _ in open_tags}
-            found.append(Block(text, linked, any(f for _, f in open_tags), article, bool(names & HEADINGS)))
+            names = [name for name, _ in open_tags]
+            start = next((i for i, name in enumerate(names) if name in ARTICLE_TAGS), 0)
+            outer, inner = ([m for _, m in tags if m is not None] for tags in (open_tags[:start], open_tags[start:]))
+            found.append(Block(text, linked, article, not HEADINGS.isdisjoint(names), outer, inner))
         pieces.clear()
         linked = 0
 
@@ -118,17 +133,45 @@ def blocks(page: str) -> list[Block]:
             if name in UNNESTED and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
             words = " ".join(filter(None, (part for m in NAMES.finditer(tag[3]) for part in m.groups())))
-            open_tags.append((name, name in BOILERPLATE_TAGS or bool(FURNITURE.search(words))))
+            mark = None
+            if name in BOILERPLATE_TAGS or name == "form" or (name not in ("html", "body") and FURNITURE.search(words)):
+                mark = len(limits)
+                limits.append(1.0 if name in BOILERPLATE_TAGS else ENCLOSING_REPLIES if REPLIES.search(words) else ENCLOSING)
+            open_tags.append((name, mark))
             articles += name in ARTICLE_TAGS
         article = articles if any(opened in ARTICLE_TAGS for opened, _ in open_tags) else 0
     close_block()
+    if limits:
+        mark_furniture(found, limits)
     return found
 
 
+def mark_furniture(found: list[Block], limits: list[float]) -> None:
+    """Tell blocks in page furniture from those in elements that enclose the page's text."""
+    certain = {mark for mark, limit in enumerate(limits) if limit == 1.0}
+    held, total = [0] * len(limits), 0
+    for block in found:
+        marks = block.outer + block.inner
+        if len(block.text) >= SHORT_CHARS and not is_linked(block) and certain.isdisjoint(marks):
+            total += len(block.text)
+            for mark in marks:
+                held[mark] += len(block.text)
+    real = certain | {mark for mark, limit in enumerate(limits) if held[mark] <= limit * total}
+    # Articles in furniture beside one that stands free are teasers or comments.
+    free = any(block.article and not block.outer and real.isdisjoint(block.inner) for block in found)
+    for block in found:
+        outside = real if not block.article else set(block.outer) if free else certain
+        block.furniture = not (outside.isdisjoint(block.outer) and real.isdisjoint(block.inner))
+
+
+def is_linked(block: Block) -> bool:
+    """Whether most of a block is links."""
+    return block.linked > LINK_DENSITY * len(block.text.replace(" ", ""))
+
+
 def first_pass(block: Block) -> bool | None:
     """Whether a block is content by itself; none if it is too short to tell."""
-    size = len(block.text.replace(" ", ""))
-    if block.furniture or block.linked > LINK_DENSITY * size:
+    if block.furniture or is_linked(block):
         return False
     if len(block.text) < SHORT_CHARS:
         return None
@@ -166,7 +209,7 @@ def second_pass(found: list[Block]) -> None:
 def main_text(page: str | None) -> str:
     """The content blocks of a page, joined by single spaces."""
     found = blocks(page or "")
-    marked = any(block.article for block in found)
+    marked = any(block.article and not block.furniture for block in found)
     for block in found:
         block.content = first_pass(block) if block.article or not marked else False
     second_pass(found)

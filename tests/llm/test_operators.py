@@ -176,6 +176,21 @@ def test_main_text_rules():
     assert [main_text.main_text(p) for p in (None, "", "<", "<p>Hi</p>")] == ["", "", "<", "Hi"]
 
 
+def test_main_text_inside_named_wrappers_and_forms():
+    prose = "This is the first paragraph and it has enough of the words that one would expect in prose, as it is."
+    reply = "I like the idea of this and it is one of the best that I have read in a long time, as it was. " * 3
+    for page in (
+        f"<body class='has-sidebar'><p>{prose}</p></body>",
+        f"<div class='content no-comments'><p>{prose}</p></div><div class=sidebar>More</div>",
+        f"<form action=x><nav><a href=y>Home</a></nav><p>{prose}</p></form>",
+        f"<form><article><p>{prose}</p></article></form><div class=comments><p>{reply}</p></div>",
+        f"<p>{prose}</p><div class=comments><p>{reply}</p></div>",
+        f"<main><p>{prose}</p></main><div class=related><article><p>{reply}</p></article></div>",
+        f"<p>{prose}</p><aside><article><p>{reply}</p></article></aside>",
+    ):
+        assert main_text.main_text(page) == prose
+
+
 def test_secrets_and_redaction():
     # All of these are invented.
     assert secrets.find_secrets("x password: 'hunter22' y") == [(2, "assign", 21)]
