@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import decontamination, near_duplicates, packing, quality, secrets
-from rollcall.llm.batches import map_rows
+from rollcall.llm.batches import map_rows, row_key
 from rollcall.llm.storage import stored
 from rollcall.llm.tokens import default_tokenizer
 
@@ -25,13 +25,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each ``doc_id`` that repeats."""
-    groups = stored(near_duplicates.find_near_duplicates(docs), "groups")
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(dropped.union(repeated), "doc_id", "left_anti")
-    again = docs.join(repeated, "doc_id", "left_semi").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return once.select(*COLUMNS).unionByName(again.select(*COLUMNS))
+    """Keep one row of each group of near duplicates; rows that share a ``doc_id`` are judged each by its text."""
+    groups = stored(near_duplicates.find_near_duplicates(docs, keys=True), "groups")
+    kept = groups.where("kept and doc_id is not null")
+    # Several rows of one group are kept only if they share the doc_id.
+    repeated = kept.groupBy("group").agg(F.min("row_key").alias("first"), F.count("*").alias("n")).where("n > 1")
+    dropped = groups.where("not kept").select("row_key").union(kept.join(repeated, "group").select("row_key"))
+    keyed = docs.select(*COLUMNS, row_key("doc_id", "text").alias("row_key"))
+    once = keyed.join(dropped, "row_key", "left_anti")
+    again = keyed.join(repeated.selectExpr("first as row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return once.unionByName(again).select(*COLUMNS)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

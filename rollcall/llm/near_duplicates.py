@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import map_rows, mix, word_hashes
+from rollcall.llm.batches import map_rows, mix, row_key, word_hashes
 from rollcall.llm.storage import stored
 
 BANDS, ROWS = 26, 4
@@ -71,20 +71,22 @@ def _digest(shingles: np.ndarray) -> int:
     return int(mix(shingles * np.uint64(3)).sum(dtype=np.uint64).view(np.int64))
 
 
-def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, digest`` (equal for equal sets) and ``bands``."""
+def _sketches(docs: DataFrame, words: int, keys: bool) -> DataFrame:
+    """``doc_id, n_shingles, digest`` (equal for equal sets) and ``bands``; ``row_key`` too if wanted."""
 
     def rows(columns: dict[str, list]) -> dict[str, list]:
         sets = [shingle_set(text, words) for text in columns["text"]]
         return {
-            "doc_id": columns["doc_id"],
+            **{name: values for name, values in columns.items() if name != "text"},
             "n_shingles": [len(s) for s in sets],
             "digest": [_digest(s) for s in sets],
             "bands": [band_keys(s) if len(s) else [] for s in sets],
         }
 
-    docs = docs.selectExpr("cast(doc_id as bigint) as doc_id", "text")
-    return map_rows(docs, rows, "doc_id bigint, n_shingles bigint, digest bigint, bands array<bigint>")
+    key = [row_key("doc_id", "text").alias("row_key")] if keys else []
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *key)
+    schema = "doc_id bigint, n_shingles bigint, digest bigint, bands array<bigint>"
+    return map_rows(docs, rows, schema + (", row_key bigint" if keys else ""))
 
 
 def _hubs(sets: DataFrame) -> DataFrame:
@@ -214,24 +216,33 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("label"))
 
 
-def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: int = THRESHOLD) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, words: int = 5, threshold: int = THRESHOLD, keys: bool = False
+) -> DataFrame:
     """Each document with its component: ``doc_id, n_shingles, component_id, kept``.
 
     ``words`` is the length of a shingle and ``threshold`` the percent of all
     shingles that linked documents share.  ``component_id`` is the smallest
     ``doc_id`` reachable over links, ``kept`` marks that document.  Documents
     without words stand alone; rows without ``doc_id`` are kept and have no component.
+
+    With ``keys``, two columns tell rows apart that share a ``doc_id``: ``row_key``
+    (:func:`~rollcall.llm.batches.row_key` of ``doc_id`` and ``text``) and
+    ``group``, equal for the rows of one component.
     """
-    sketches = stored(_sketches(docs, words), "sketches")
+    sketches = stored(_sketches(docs, words, keys), "sketches")
     usable = sketches.where("doc_id is not null and n_shingles > 0")
     sets = usable.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.min_by("bands", "doc_id").alias("bands"))
     labels = components(_links(docs, sets, words, threshold))
     first = sets.select("digest", "first_doc").join(labels.withColumnRenamed("node", "digest"), "digest", "left")
     first = first.withColumn("label", F.coalesce("label", "digest"))
     smallest = first.groupBy("label").agg(F.min("first_doc").alias("component_id"))
-    named = first.join(smallest, "label").select("digest", "component_id")
-    joined = sketches.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
+    named = first.join(smallest, "label").select("digest", "component_id", *(["label"] if keys else []))
+    joined = sketches.drop("bands").join(named, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-    return joined.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+    # Texts without words share a digest but no group.
+    group = F.when(F.col("n_shingles") > 0, F.coalesce("label", "row_key")).otherwise(F.col("row_key")) if keys else None
+    more = ["row_key", group.alias("group")] if keys else []
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), *more).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
     )

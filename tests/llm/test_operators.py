@@ -234,3 +234,11 @@ def test_stages_keep_columns_and_clean_rows(spark, odd):
     assert redacted.columns == corpus_pipeline.COLUMNS and redacted.count() == len(ODD)
     kept = corpus_pipeline.drop_near_duplicates(spark, odd, "").collect()
     assert sorted((r["doc_id"] or 0) for r in kept) == [0, 1, 2, 3, 4, 5, 7]
+
+
+def test_rows_that_share_an_id_are_dropped_by_their_text(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    texts = [(1, one), (2, one), (2, two), (3, three), (3, three + " end"), (4, two + " end"), (5, one), (5, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in texts], DOCS)
+    kept = sorted((r["doc_id"], r["text"][:1]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
+    assert kept == [(1, "a"), (2, "b"), (3, "c"), (5, "")]
