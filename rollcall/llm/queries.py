@@ -11,7 +11,9 @@ from rollcall.llm import (
     licenses,
     main_text,
     near_duplicates,
+    neighbours,
     packing,
+    phrases,
     quality,
     secrets,
     token_store,
@@ -101,3 +103,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     names, weights = language.train(docs.where(_remainder(5) != 0))
     held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
     return language.identify(docs, names, weights).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    return neighbours.nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
