@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -23,25 +22,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class _Words(dict):
-    """Ids of a word (with the space before it) as bytes, encoded on first use."""
-
-    def __init__(self, tokenizer):
-        self.encode = tokenizer.encode
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        found = self[word] = array("I", self.encode(word, add_special_tokens=False).ids).tobytes()
-        return found
-
-
 class Encoder:
     """Gives the ids that the ``tokenizers`` library gives for whole texts, without special tokens.
 
-    A byte-level tokenizer never joins text across the start of a space that
-    follows and precedes visible characters, so words are encoded one by one
-    and remembered.  Other tokenizers encode each text as a whole.
+    A byte-level tokenizer starts a new piece at every space that a visible character
+    follows, so texts are cut there and the ids of each word are remembered.  Words not
+    seen before are encoded together.  Other tokenizers encode each text as a whole.
     """
 
     def __init__(self, path: str):
@@ -53,21 +39,45 @@ class Encoder:
             parts = json.load(file)
         split = parts.get("pre_tokenizer") or {}
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        by_word = parts.get("normalizer") is None and all(split.get(k) == v for k, v in plain.items())
-        self.words = _Words(self.tokenizer) if by_word else None
+        line_end = self._whole("\n")
+        self.by_word = (
+            parts.get("normalizer") is None and all(split.get(k) == v for k, v in plain.items()) and len(line_end) == 1
+        )
+        self.line_end = line_end[0]
+        #: Ids as bytes of words that follow a space, which is part of them.
+        self.words: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words; line ends, which stay apart from what follows, divide them."""
+        plain = [word for word in words if [word] == word.split()]
+        ids = self._whole("".join([f" {word}\n" for word in plain]))
+        ends = np.flatnonzero(ids == self.line_end).tolist()
+        data = ids.tobytes()
+        self.words.update(zip(plain, [data[4 * a : 4 * b] for a, b in zip([0, *(e + 1 for e in ends)], ends)], strict=True))
+        for word in words.difference(plain):
+            self.words[word] = self._whole(" " + word).tobytes()
 
     def ids(self, text: str | None) -> np.ndarray:
         """Ids of a text; null counts as empty."""
         text = text or ""
-        if self.words is None:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = text.split(" ")
-        if "" in words:
-            words = regex.split(r"(?<=\S) (?=\S)", text)
-        first, *others = words
-        found = [self.words[first]] if first else []
-        found += map(self.words.__getitem__, [" " + word for word in others])
-        return np.frombuffer(b"".join(found), np.uint32)
+        if not self.by_word:
+            return self._whole(text)
+        first, *words = text.split(" ")
+        found = list(map(self.words.get, words))
+        if None in found:
+            new = {word for word, ids in zip(words, found, strict=True) if ids is None}
+            if any(not word or word[0].isspace() for word in new):
+                first, *words = regex.split(r" (?=\S)", text)
+                new = set(words).difference(self.words)
+            if len(self.words) + len(new) > REMEMBERED_WORDS:
+                self.words.clear()
+                new = set(words)
+            self._learn(new)
+            found = list(map(self.words.__getitem__, words))
+        return np.frombuffer(b"".join([self._whole(first).tobytes() if first else b"", *found]), np.uint32)
 
 
 @lru_cache(maxsize=2)
