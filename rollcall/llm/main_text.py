@@ -4,7 +4,8 @@ A page is cut into blocks of text at block-level tags.  The first pass decides
 each block by what it is made of: blocks in navigation, footers, forms, adverts,
 comments and the like, and blocks full of links, are boilerplate; long blocks
 are content if stop words are dense enough for prose, or if they stand in the
-page's marked article.  Short blocks stay undecided.  In the second pass an
+page's marked article.  On pages in languages without known stop words, all long blocks
+are content.  Other blocks, such as short ones and program code, stay undecided.  In the second pass an
 undecided block takes the label of its nearest decided neighbours that are not
 page furniture.  If they differ, it is content in an article; elsewhere a heading
 follows what comes after it, other text what comes before.  Where a page marks its article, all else is boilerplate.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -88,20 +90,34 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """Cut a page into blocks, in page order."""
     found: list[Block] = []
-    open_tags: list[tuple[str, int | None]] = []
+    open_tags: list[tuple[str, bool]] = []
+    #: How often each name is open, and the marks of open tags that look like furniture.
+    depth: Counter[str] = Counter()
+    marks: list[int] = []
     #: For each tag that looks like furniture, the share of prose above which it is none.
     limits: list[float] = []
     pieces: list[str] = []
-    linked, article, articles, at = 0, 0, 0, 0
+    linked, articles, at = 0, 0, 0
+    #: How many of the marks are outside the article.
+    outside = 0
+
+    def in_article() -> bool:
+        return any(depth[name] for name in ARTICLE_TAGS)
+
+    def close_tag() -> str:
+        name, marked = open_tags.pop()
+        depth[name] -= 1
+        if marked:
+            marks.pop()
+        return name
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            names = [name for name, _ in open_tags]
-            start = next((i for i, name in enumerate(names) if name in ARTICLE_TAGS), 0)
-            outer, inner = ([m for _, m in tags if m is not None] for tags in (open_tags[:start], open_tags[start:]))
-            found.append(Block(text, linked, article, not HEADINGS.isdisjoint(names), outer, inner))
+            cut = outside if in_article() else 0
+            heading = any(depth[name] for name in HEADINGS)
+            found.append(Block(text, linked, articles if in_article() else 0, heading, marks[:cut], marks[cut:]))
         pieces.clear()
         linked = 0
 
@@ -109,7 +125,7 @@ def blocks(page: str) -> list[Block]:
         tag = TAG.search(page, at)
         text = html.unescape(page[at : tag.start() if tag else len(page)])
         pieces.append(text)
-        if any(name == "a" for name, _ in open_tags):
+        if depth["a"]:
             linked += len("".join(text.split()))
         if tag is None:
             break
@@ -126,20 +142,21 @@ def blocks(page: str) -> list[Block]:
         if name in VOID_TAGS:
             continue
         if tag[1]:
-            if any(name == opened for opened, _ in open_tags):
-                while open_tags.pop()[0] != name:
-                    pass
+            while depth[name] and close_tag() != name:
+                pass
         else:
             if name in UNNESTED and open_tags and open_tags[-1][0] == name:
-                open_tags.pop()
+                close_tag()
             words = " ".join(filter(None, (part for m in NAMES.finditer(tag[3]) for part in m.groups())))
-            mark = None
-            if name in BOILERPLATE_TAGS or name == "form" or (name not in ("html", "body") and FURNITURE.search(words)):
-                mark = len(limits)
+            if name in ARTICLE_TAGS:
+                outside = outside if in_article() else len(marks)
+                articles += 1
+            marked = name in BOILERPLATE_TAGS or name == "form" or (name not in ("html", "body") and bool(FURNITURE.search(words)))
+            if marked:
+                marks.append(len(limits))
                 limits.append(1.0 if name in BOILERPLATE_TAGS else ENCLOSING_REPLIES if REPLIES.search(words) else ENCLOSING)
-            open_tags.append((name, mark))
-            articles += name in ARTICLE_TAGS
-        article = articles if any(opened in ARTICLE_TAGS for opened, _ in open_tags) else 0
+            open_tags.append((name, marked))
+            depth[name] += 1
     close_block()
     if limits:
         mark_furniture(found, limits)
@@ -169,49 +186,68 @@ def is_linked(block: Block) -> bool:
     return block.linked > LINK_DENSITY * len(block.text.replace(" ", ""))
 
 
-def first_pass(block: Block) -> bool | None:
-    """Whether a block is content by itself; none if it is too short to tell."""
-    if block.furniture or is_linked(block):
-        return False
-    if len(block.text) < SHORT_CHARS:
-        return None
-    if block.article:
-        return True
+def is_short(block: Block) -> bool:
+    """Whether a block is too short to tell; scripts that say more in a character also have longer codes."""
+    return len(block.text) < SHORT_CHARS and (block.text.isascii() or len(block.text.encode("utf-8", "replace")) < SHORT_CHARS)
+
+
+def is_prose(block: Block) -> bool:
+    """Whether a block has as many stop words as prose."""
     words = block.text.lower().split()
     return sum(word.strip(".,;:!?") in STOP_WORDS for word in words) >= PROSE_DENSITY * len(words)
 
 
-def second_pass(found: list[Block]) -> None:
-    """Give undecided blocks the label of their nearest decided neighbours."""
-    decided = [block.content for block in found]
+def first_pass(found: list[Block]) -> None:
+    """Decide the blocks that tell by themselves whether they are content."""
+    long = []
+    for block in found:
+        short = is_short(block)
+        # A long paragraph of an article may be one link.
+        if block.furniture or (is_linked(block) and (short or not block.article)):
+            block.content = False
+        elif not short and block.article:
+            block.content = True
+        elif not short:
+            long.append(block)
+    prose = [is_prose(block) for block in long]
+    known_language = any(prose)
+    for block, reads_well in zip(long, prose, strict=True):
+        block.content = True if reads_well or not known_language else None
+
+
+def nearest_labels(found: list[Block]) -> list[bool | None]:
+    """For each block, the label of the last decided one before it in the same article that is no furniture."""
+    labels: list[bool | None] = []
+    label, article = None, None
+    for block in found:
+        if block.article != article:
+            label, article = None, block.article
+        labels.append(label)
+        if block.content is not None and not block.furniture:
+            label = block.content
+    return labels
 
-    def nearest(places: range, article: int) -> bool | None:
-        for i in places:
-            if found[i].article != article:
-                return None
-            if decided[i] is not None and not found[i].furniture:
-                return decided[i]
-        return None
 
-    for i, block in enumerate(found):
+def second_pass(found: list[Block]) -> None:
+    """Give undecided blocks the label of their nearest decided neighbours."""
+    before, after = nearest_labels(found), nearest_labels(found[::-1])[::-1]
+    for block, earlier, later in zip(found, before, after, strict=True):
         if block.content is not None:
             continue
-        before = nearest(range(i - 1, -1, -1), block.article)
-        after = nearest(range(i + 1, len(found)), block.article)
-        if before == after:
-            block.content = before is not False
+        if earlier == later:
+            block.content = earlier is not False
         elif block.article:
             block.content = True
         else:
-            block.content = bool(after if block.heading else before)
+            block.content = bool(later if block.heading else earlier)
 
 
 def main_text(page: str | None) -> str:
     """The content blocks of a page, joined by single spaces."""
     found = blocks(page or "")
-    marked = any(block.article and not block.furniture for block in found)
-    for block in found:
-        block.content = first_pass(block) if block.article or not marked else False
+    if any(block.article and not block.furniture for block in found):
+        found = [block for block in found if block.article]
+    first_pass(found)
     second_pass(found)
     return " ".join(block.text for block in found if block.content)
 
