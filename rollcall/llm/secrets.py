@@ -5,7 +5,9 @@ hexadecimal strings.  Beyond them, every unbroken string of key characters is
 scanned with a sliding window: the Shannon entropy of the window, kept up to
 date by adding one character and removing another, is compared with the limit
 for the kinds of characters that occur.  Strings on the allow-list (such as
-UUIDs, dates and words with hyphens) are no secrets.
+UUIDs, dates and words with hyphens) are no secrets.  Addresses, paths, file names and
+identifiers are words and numbers joined by separators or by capitals; such parts are
+left out before the scan.
 
 Places are code points, the end exclusive.  Null and empty texts have no spans.
 """
@@ -42,6 +44,14 @@ ALLOWED = re.compile(
     r"|[A-Z+/_=-]+"  # words in capitals
 )
 
+#: Parts of a string between separators, and the words that a part is made of.
+PART = re.compile(r"[A-Za-z0-9]+")
+WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Characters per word of a readable part, at least; four digits count as a word.
+READABLE = 3.2
+#: Parts up to this length say nothing by themselves.
+SHORT_PART = 4
+
 Span = tuple[int, str, int]
 
 
@@ -94,13 +104,35 @@ def random_runs(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def unreadable(string: str) -> list[tuple[int, int]]:
+    """Stretches of a string between parts that are words and numbers."""
+    found: list[tuple[int, int]] = []
+    going = False
+    for part in PART.finditer(string):
+        length = part.end() - part.start()
+        if length <= SHORT_PART:
+            continue
+        words = len(WORDS.findall(part[0])) + sum(map(str.isdigit, part[0])) / 4
+        if length >= READABLE * words:
+            going = False
+        elif going:
+            found[-1] = (found[-1][0], part.end())
+        else:
+            found.append(part.span())
+            going = True
+    return found
+
+
 def find_secrets(text: str | None) -> list[Span]:
     """All spans ``(start, kind, end)`` of a text, by start, then kind."""
     text = text or ""
     found = known_forms(text)
     for string in CANDIDATE.finditer(text):
-        if not ALLOWED.fullmatch(string[0]):
-            found += [(string.start() + a, "entropy", string.start() + b) for a, b in random_runs(string[0])]
+        if ALLOWED.fullmatch(string[0]):
+            continue
+        for start, end in unreadable(string[0]):
+            start, end = string.start() + start, string.start() + end
+            found += [(start + a, "entropy", start + b) for a, b in random_runs(text[start:end])]
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[1]), span[2]))
 
 
