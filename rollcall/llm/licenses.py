@@ -4,7 +4,9 @@ Rolling hashes of ``GRAM`` words are joined to the places of the same words in
 license templates.  A hit votes for the diagonal ``place in the text - place in
 the template``.  A diagonal that collects every gram of a template is an exact
 occurrence; neighbouring diagonals together bear with inserted, left out and
-changed words, and count when they cover enough of the template.
+changed words.  Such a span is verified: the template's grams are followed through it in
+their order, and must cover enough of the template and all of the words that tell its
+license from others.
 
 Words are runs of a-z, 0-9 and characters beyond ASCII, with A-Z as a-z.
 Everything is DataFrame functions: text is never handed to Python.
@@ -12,7 +14,7 @@ Everything is DataFrame functions: text is never handed to Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import row_key
@@ -20,7 +22,7 @@ from rollcall.llm.storage import stored
 
 #: Words of a rolling gram; no template is shorter.
 GRAM = 3
-#: Diagonals at most this far apart belong to one occurrence.
+#: Diagonals less than twice this far apart may belong to one occurrence.
 DRIFT = 3
 #: Share of a template's grams that an inexact occurrence must have.
 COVERAGE = 0.6
@@ -32,19 +34,39 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Statements that may occur with small changes; at most 64 grams each.
+#: Statements that may occur with small changes; at most 63 grams each.
 STATEMENTS = {
     "this work is licensed under the gnu general public license version 3": "gpl-3",
     "this work is licensed under the gnu general public license version 2": "gpl-2",
     "you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution license": "cc-by",
+    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
     "this work is licensed under a creative commons attribution sharealike license": "cc-by-sa",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "this work is licensed under a creative commons attribution noncommercial license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
     "unless required by applicable law or agreed to in writing software distributed under the license": "apache-2",
 }
 
+#: Words, at least a gram, that tell a license from its relatives.  A statement that has some of them must be found with them.
+TELLING = (
+    "license version 3",
+    "license version 2",
+    "the gnu general",
+    "gnu lesser general",
+    "mozilla public license",
+    "commons attribution license",
+    "commons attribution 4",
+    "attribution sharealike license",
+    "attribution sharealike 4",
+    "attribution noncommercial license",
+    "attribution noncommercial 4",
+)
+
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -55,14 +77,15 @@ def words(text: Column | str) -> Column:
 
 
 def templates(phrases: dict[str, str], statements: dict[str, str]) -> list[tuple]:
-    """Rows of ``template, label, exact, grams, place, w0, w1, w2``."""
+    """Rows of ``template, label, exact, grams, needed, place, w0, w1, w2``; ``needed`` has a bit per telling gram."""
     rows = []
     for number, (text, label, exact) in enumerate(
         [(t, label, True) for t, label in phrases.items()] + [(t, label, False) for t, label in statements.items()]
     ):
         parts = text.split()
-        grams = len(parts) - GRAM + 1
-        rows += [(number, label, exact, grams, at, *parts[at : at + GRAM]) for at in range(grams)]
+        grams = [parts[at : at + GRAM] for at in range(len(parts) - GRAM + 1)]
+        needed = sum(1 << at for at, gram in enumerate(grams) if " ".join(gram) in TELLING)
+        rows += [(number, label, exact, len(grams), needed, at, *gram) for at, gram in enumerate(grams)]
     return rows
 
 
@@ -80,7 +103,7 @@ def find_licenses(
     # As many rows as the given templates have grams.
     grams = spark.createDataFrame(
         templates(phrases, statements),
-        f"template int, label string, exact boolean, grams int, template_place int, {names}",
+        f"template int, label string, exact boolean, grams int, needed bigint, template_place int, {names}",
     ).withColumn("gram", F.xxhash64(*[f"t{i}" for i in range(GRAM)]))
     placed = docs.select(row_key("doc_id", "text").alias("row_key"), words("text").alias("words")).select(
         "row_key", "words", F.posexplode("words").alias("place", "w0")
@@ -93,31 +116,51 @@ def find_licenses(
     hits = rolling.join(F.broadcast(grams), "gram").where(_all(same_words))
     votes = (
         hits.withColumn("diagonal", F.col("place") - F.col("template_place"))
-        .groupBy("row_key", "template", "label", "exact", "grams", "diagonal")
+        .groupBy("row_key", "template", "label", "exact", "grams", "needed", "diagonal")
         # Places as bits: a repeated row casts no second vote.
         .agg(F.bit_or(F.expr("shiftleft(1L, template_place)")).alias("places"))
     )
     # Few rows, read by both branches below.
     votes = stored(votes, "license-votes")
-    exact = votes.where(F.bit_count("places") == F.col("grams")).select(
+    exact = votes.where(F.col("exact") & (F.bit_count("places") == F.col("grams"))).select(
         "row_key", "label", "exact", F.col("diagonal").alias("start"), F.lit(1.0).alias("coverage")
     )
-    return exact.where("exact").unionByName(_merged(votes.where(~F.col("exact"))))
+    return exact.unionByName(_merged(votes.where(~F.col("exact"))))
 
 
 def _merged(votes: DataFrame) -> DataFrame:
-    """Occurrences from neighbouring diagonals of one text and template."""
-    order = Window.partitionBy("row_key", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT, F.lit(True))
-    groups = votes.withColumn("apart", apart.cast("int")).withColumn("band", F.sum("apart").over(order))
-    merged = groups.groupBy("row_key", "template", "label", "exact", "grams", "band").agg(
-        F.bit_or("places").alias("places"), F.min("diagonal").alias("start")
-    )
-    coverage = F.bit_count("places") / F.col("grams")
-    merged = merged.withColumn("coverage", coverage).where(f"coverage >= {COVERAGE}")
+    """Verified occurrences from neighbouring diagonals of one text and template."""
+    # Two rows of bands, half a band apart, so that diagonals close to each other share one.
+    bands = F.array(*[F.struct(F.lit(i).alias("kind"), F.floor((F.col("diagonal") + i * DRIFT) / (2 * DRIFT)).alias("n")) for i in (0, 1)])
+    groups = votes.withColumn("band", F.explode(bands)).groupBy("row_key", "template", "label", "exact", "grams", "needed", "band")
+    merged = groups.agg(
+        F.bit_or("places").alias("places"),
+        # One vote per diagonal: no more than a band is wide.
+        F.collect_list(F.struct("diagonal", "places")).alias("votes"),
+    ).where(F.bit_count("places") >= COVERAGE * F.col("grams"))
+    # The template's grams in order, each at its first place after the one before.
+    followed = F.expr("""
+        aggregate(
+            sequence(0, grams - 1),
+            named_struct('start', cast(null as int), 'last', -1, 'places', 0L),
+            (found, i) -> coalesce(
+                get(transform(
+                    slice(array_sort(filter(
+                        transform(filter(votes, v -> getbit(v.places, i) = 1), v -> v.diagonal + i), at -> at > found.last
+                    )), 1, 1),
+                    at -> named_struct(
+                        'start', coalesce(found.start, at - i), 'last', at, 'places', found.places | shiftleft(1L, i)
+                    )
+                ), 0),
+                found
+            )
+        )
+    """)
+    merged = merged.withColumn("followed", followed).withColumn("coverage", F.bit_count("followed.places") / F.col("grams"))
+    merged = merged.where(f"coverage >= {COVERAGE} and (followed.places & needed) = needed")
     # Of statements that begin at one place, such as two versions of a license, the one covered best.
     best = F.max_by(F.struct("label", "exact", "coverage"), F.struct("coverage", "grams", "label"))
-    return merged.groupBy("row_key", "start").agg(best.alias("best")).select("row_key", "best.*", "start")
+    return merged.groupBy("row_key", F.col("followed.start").alias("start")).agg(best.alias("best")).select("row_key", "best.*", "start")
 
 
 def _all(conditions: list[Column]) -> Column:
