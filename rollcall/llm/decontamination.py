@@ -1,8 +1,8 @@
 """Benchmark items in documents, also with other numbers, names and units.
 
-Texts are brought to a template form: numbers, names (capitalised words inside
-a sentence) and units after a number become typed placeholders, other words
-their lower-case form.  Windows of template tokens are hashed and joined between
+Texts are brought to a template form: numbers, names (capitalised words, unless
+they are common openings of a sentence) and units after a number become typed
+placeholders, other words their lower-case form.  Windows of template tokens are hashed and joined between
 documents and benchmark.  A document leaks an item if it has enough of the item's
 windows and fills its placeholders consistently: one value of the item always
 stands for one value of the document.  Both are asked of each occurrence by itself,
@@ -40,6 +40,14 @@ UNITS = (
     "kilogram kilograms pound pounds liter liters litre litres dollar dollars cent cents euro euros percent degree degrees"
 ).split()
 
+#: Words that open a sentence with a capital and are no names.
+OPENINGS = (
+    "a after all although an and another any are as at because before both but by can compute consider did do does during each "
+    "every find first for from given had has have he her here his how however i if in is it its let many more most my next no "
+    "not now of on once one only or other our she should since so some suppose that the their then there these they this those "
+    "to two was we were what when where which while who whose why will with would you your"
+).split()
+
 _OTHER, _LETTER, _DIGIT = 0, 1, 2
 _KIND = np.full(256, _LETTER, np.uint8)
 _KIND[:128] = [_LETTER if chr(c).isalpha() else _DIGIT if chr(c).isdigit() else _OTHER for c in range(128)]
@@ -79,16 +87,18 @@ def template(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     sentence = np.concatenate(([0], np.cumsum(_ENDS_SENTENCE[data])))[starts]
     inside = np.concatenate(([False], sentence[1:] == sentence[:-1]))
     second = np.minimum(starts + 1, len(data) - 1)
-    codes[_UPPER[data[starts]] & ~_UPPER[data[second]] & inside] = NAME
+    codes[_UPPER[data[starts]] & ~_UPPER[data[second]] & (inside | ~np.isin(codes, _OPENING_CODES))] = NAME
     codes[np.isin(codes, _UNIT_CODES) & np.concatenate(([False], digits[:-1]))] = UNIT
     codes[digits] = NUMBER
     return codes, literals, starts, ends
 
 
-_units = np.frombuffer(" ".join(UNITS).encode(), np.uint8)
-_UNIT_CODES = _hash_words(
-    _units, np.flatnonzero(np.concatenate(([True], _units[:-1] == 32))), _KIND[_units]
-)
+def _codes_of(words: list[str]) -> np.ndarray:
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    return _hash_words(data, np.flatnonzero(np.concatenate(([True], data[:-1] == 32))), _KIND[data])
+
+
+_UNIT_CODES, _OPENING_CODES = _codes_of(UNITS), _codes_of(OPENINGS)
 
 
 def _windows(columns: dict[str, list], name: str, lengths: list[int], table: np.ndarray | None) -> dict[str, list]:
