@@ -39,7 +39,9 @@ TARGET = 0.5
 WIDTH = 2.0
 SAMPLE_ROWS = 4096
 #: Vectors that share a bucket on average, and vectors and queries in a tile at most, about.
-BUCKET_ROWS, TILE_ROWS = 128, 2048
+BUCKET_ROWS, TILE_ROWS = 512, 2048
+#: Lists of nearest vectors that are merged at once.
+MERGED_LISTS = 256
 #: Slots next to a query's own that may hold a neighbour, on either side.
 NEAR_SLOTS = 2
 
@@ -171,7 +173,10 @@ def _placed(distinct: DataFrame, index: Index) -> DataFrame:
 
 
 def _tile_best(table: pa.Table, wanted: int) -> pa.Table:
-    """The ``wanted`` nearest vectors of a tile to each of its queries, ties to the smaller id; and each query itself."""
+    """The ``wanted`` nearest vectors of a tile to each of its queries, ties to the smaller id; and each query itself.
+
+    They come as one list per query, by ``far`` (the score with its sign turned) and id.
+    """
     asks = table["asks"].to_numpy(zero_copy_only=False).astype(bool)
     ids, vectors = table["class_id"].to_numpy(), _matrix(table["vector"])
     queries, others = vectors[asks], vectors[~asks]
@@ -189,7 +194,10 @@ def _tile_best(table: pa.Table, wanted: int) -> pa.Table:
     query, near_ids, scores = query[order], near_ids[order], scores[order]
     place = np.arange(len(query)) - np.searchsorted(query, query)
     kept = place < wanted + 1
-    return pa.table({"query": ids[asks][query[kept]], "near": near_ids[kept], "score": scores[kept]})
+    ends = np.append(np.flatnonzero(np.diff(query[kept], prepend=-1)), int(kept.sum()))
+    best = pa.StructArray.from_arrays([pa.array(-scores[kept]), pa.array(near_ids[kept])], ["far", "near"])
+    same = {name: table[name][: len(queries)] for name in ("bucket", "j")}
+    return pa.table({"query": ids[asks], **same, "best": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), best)})
 
 
 def nearest(vectors: DataFrame, asks, wanted: int = 20) -> DataFrame:
@@ -225,10 +233,14 @@ def nearest(vectors: DataFrame, asks, wanted: int = 20) -> DataFrame:
     )
     tiles = tiles.join(distinct.select("class_id", "vector"), "class_id")
     found = tiles.groupBy("bucket", "i", "j").applyInArrow(
-        lambda table: _tile_best(table, wanted), "query bigint, near bigint, score double"
+        lambda table: _tile_best(table, wanted),
+        "query bigint, bucket bigint, j int, best array<struct<far: double, near: bigint>>",
     )
-    best = found.groupBy("query", "near").agg(F.max("score").alias("score"))
-    best = _leading(best, "query", "near", wanted + 1)
+    merged = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("best")))), 1, wanted + 1).alias("best")
+    # First within a bucket, as a crowded one has many tiles.
+    found = found.groupBy("query", "bucket", F.floor(F.col("j") / MERGED_LISTS)).agg(merged)
+    best = found.groupBy("query").agg(merged).select("query", F.inline("best"))
+    best = best.select("query", "near", (-F.col("far")).alias("score"))
 
     # From distinct vectors back to rows: of equal vectors, only the smallest ids can be among the nearest.
     members = rows.join(distinct.select("vector", "class_id"), "vector").select("vec_id", "asks", "class_id")
