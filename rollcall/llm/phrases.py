@@ -7,17 +7,18 @@ time, and stripes of one prefix are merged element by element.  A merged element
 count of a phrase, which is also the total of that phrase as a prefix; the largest element
 of a stripe tells whether the prefix hardly ever stands without one next word.
 
-The texts are read three times, for phrases of one, of two, and of more words.  A phrase
-cannot be more frequent than its parts, so words and pairs that are too rare are left out of
-the longer stripes.  Tasks know them by a bitmap of checksums, whose size is fixed.  Where two
-phrases share a checksum, one that is too rare is counted in vain; none is ever missed.
+A phrase cannot be more frequent than its parts, so the texts are read several times.  After
+the words, pairs and then triples of frequent parts are counted by checksum only, which moves
+a few bytes for each.  The last pass builds stripes from phrases whose pairs and triples can all
+be frequent.  Tasks know these by bitmaps of fixed size.  Where checksums meet, rare phrases are
+counted in vain, and more so the larger the corpus; none is ever missed.
 
 Null texts count as empty, a null language as ``und``.  A-Z count as a-z.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -26,38 +27,42 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.llm.batches import mix
 from rollcall.llm.storage import stored
 
 MIN_COUNT, MAX_WORDS, TOP = 100, 5, 2000
 
 #: Words that a task gathers before it hands out their stripes.
 CHUNK_WORDS = 1 << 21
-#: The bitmap of frequent phrases has two to the power of this many bits (16 MB).
+#: Each bitmap of frequent phrases has two to the power of this many bits (16 MB).
 BITMAP_BITS = 27
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _TABLE = bytes(10 if i in _BREAKS else i + 32 if 65 <= i < 91 else i for i in range(256))
-_SCHEMA = pa.schema({"lang": pa.string(), "prefix": pa.string(), "next": pa.list_(pa.string()), "count": pa.list_(pa.int64())})
+_STRIPE = "struct<prefix: string, next: array<string>, count: array<bigint>>"
+
+
+def _may_be(bitmap: np.ndarray, checksums: np.ndarray) -> np.ndarray:
+    """Which of these checksums of :data:`BITMAP_BITS` bits are marked."""
+    return (bitmap[checksums >> 3] >> (checksums & 7).astype(np.uint8) & 1).astype(bool)
 
 
 class _Numbers(dict):
     """Numbers of the words of one language from 1 on; 0 stands for words left out and for breaks."""
 
-    def __init__(self, lang: str, bitmap: np.ndarray | None):
+    def __init__(self, lang: str, frequent: np.ndarray | None):
         super().__init__({b".": 0})
-        self.lang, self.bitmap = lang.encode() + b"\n", bitmap
-        self.words = [b"."]
+        self.lang, self.frequent = lang.encode() + b"\n", frequent
+        self.words, self.checksums = [b"."], [0]
         self.gathered: list[np.ndarray] = []
 
-    def frequent(self, phrase: bytes) -> bool:
-        place = crc32(self.lang + phrase) >> (32 - BITMAP_BITS)
-        return self.bitmap is None or bool(self.bitmap[place >> 3] >> (place & 7) & 1)
-
     def __missing__(self, word: bytes) -> int:
-        number = 0
-        if self.frequent(word):
+        number, checksum = 0, crc32(self.lang + word)
+        place = checksum >> (32 - BITMAP_BITS)
+        if self.frequent is None or self.frequent[place >> 3] >> (place & 7) & 1:
             number = len(self.words)
             self.words.append(word)
+            self.checksums.append(checksum)
         self[word] = number
         return number
 
@@ -68,80 +73,102 @@ class _Numbers(dict):
         self.gathered.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
         return len(words)
 
-
-def _stripe_rows(lang: str, prefixes: pa.Array, words: pa.Array, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Stripes of sorted ``keys``: the number of the prefix in the high 32 bits, of the next word in the low ones."""
-    prefix = keys >> 32
-    starts = np.flatnonzero(np.concatenate(([True], prefix[1:] != prefix[:-1])))
-    ends = pa.array(np.append(starts, len(keys)), pa.int32())
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([lang] * len(starts), pa.string()),
-            prefixes.take(pa.array(prefix[starts])),
-            pa.ListArray.from_arrays(ends, words.take(pa.array(keys & 0xFFFFFFFF))),
-            pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64())),
-        ],
-        schema=_SCHEMA,
-    )
-
-
-def _stripes(numbers: _Numbers, lang: str, lengths: range) -> Iterator[pa.RecordBatch]:
-    """The stripes of what was gathered, for phrases of the given ``lengths``."""
-    ids = np.concatenate(numbers.gathered)
-    words = pa.array(numbers.words, pa.binary()).cast(pa.string())
-    if lengths.start == 1:
-        counts = np.bincount(ids, minlength=len(words))
-        # The empty word stands for all words.
-        counts[0] = counts[1:].sum()
-        named = pa.concat_arrays([pa.array([""]), words[1:]])
-        yield _stripe_rows(lang, pa.array([""]), named, np.arange(len(words)), counts)
-        return
-    at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-    prefix, prefixes = ids[at], words
-    for length in range(2, lengths.stop):
-        if not len(at):
-            return
-        keys, inverse, counts = np.unique(prefix << 32 | ids[at + length - 1], return_inverse=True, return_counts=True)
-        if length in lengths:
-            yield _stripe_rows(lang, prefixes, words, keys, counts)
-        if length + 1 == lengths.stop:
-            return
-        prefixes = pc.binary_join_element_wise(prefixes.take(pa.array(keys >> 32)), words.take(pa.array(keys & 0xFFFFFFFF)), " ")
-        if length == 2:
-            kept = np.fromiter(map(numbers.frequent, prefixes.cast(pa.binary()).to_pylist()), bool, len(keys))
-            pairs = np.zeros(len(ids) + MAX_WORDS, bool)
-            at, inverse = at[kept[inverse]], inverse[kept[inverse]]
-            pairs[at] = True
-        # A longer phrase goes on with another frequent pair.
-        longer = pairs[at + length - 1]
-        at, prefix = at[longer], inverse[longer]
-
-
-def _count(docs: DataFrame, lengths: range, bitmap: np.ndarray | None) -> DataFrame:
-    """Merged stripes of phrases of some ``lengths``: ``lang, prefix, next, count``."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    def phrases(self, bitmaps: list[np.ndarray], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length from 2 on: ``length, ids, places, checksums`` of phrases whose parts may be frequent.
+
+        ``bitmaps`` tell of the frequent pairs, triples and so on.
+        """
+        ids = np.concatenate([*self.gathered, np.zeros(longest, np.int64)])
+        codes = np.array(self.checksums, np.uint64)[ids]
+        places, checksums = np.flatnonzero(ids), codes[ids > 0]
+        within = ids > 0
+        for length in range(2, longest + 1):
+            # A phrase consists of two that are one word shorter.
+            both = within[places + 1]
+            places = places[both]
+            checksums = mix(checksums[both] * np.uint64(0x9E3779B97F4A7C15) + codes[places + length - 1])
+            short = (checksums >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+            if length - 2 < len(bitmaps):
+                kept = _may_be(bitmaps[length - 2], short)
+                places, checksums, short = places[kept], checksums[kept], short[kept]
+            within = np.zeros(len(ids), bool)
+            within[places] = True
+            yield length, ids, places, short
+
+
+def _in_chunks(
+    docs: DataFrame, bitmaps: list[np.ndarray], rows: Callable[[str, _Numbers, list[np.ndarray]], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply ``rows`` to the words that tasks gather of each language; the first bitmap tells of frequent words."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmaps)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, *longer = shared.value or [None]
         open_: dict[str, _Numbers] = {}
         gathered = 0
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
                 if lang not in open_:
-                    open_[lang] = _Numbers(lang, shared.value)
+                    open_[lang] = _Numbers(lang, words)
                 gathered += open_[lang].add(text.as_py())
                 if gathered >= CHUNK_WORDS:
-                    for name, numbers in open_.items():
-                        yield from _stripes(numbers, name, lengths)
+                    yield from (rows(name, numbers, longer) for name, numbers in open_.items())
                     open_, gathered = {}, 0
-        for name, numbers in open_.items():
-            yield from _stripes(numbers, name, lengths)
+        yield from (rows(name, numbers, longer) for name, numbers in open_.items())
 
     texts = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
     )
-    stripes = texts.mapInArrow(run, "lang string, prefix string, next array<string>, count array<bigint>")
-    elements = stripes.select("lang", "prefix", F.inline(F.arrays_zip("next", "count")))
+    return texts.mapInArrow(run, schema)
+
+
+def _frequent_checksums(docs: DataFrame, bitmaps: list[np.ndarray], min_count: int) -> np.ndarray:
+    """The bitmap of phrases one word longer than those that the last of ``bitmaps`` tells of."""
+
+    def rows(lang: str, numbers: _Numbers, longer: list[np.ndarray]) -> pa.RecordBatch:
+        *_, (_, _, _, checksums) = numbers.phrases(longer, len(longer) + 2)
+        found, counts = np.unique(checksums, return_counts=True)
+        return pa.RecordBatch.from_pydict({"place": pa.array([found], pa.list_(pa.int32())), "n": pa.array([counts], pa.list_(pa.int32()))})
+
+    chunks = _in_chunks(docs, bitmaps, rows, "place array<int>, n array<int>")
+    counted = chunks.select(F.inline(F.arrays_zip("place", "n"))).groupBy("place").agg(F.sum("n").alias("n"))
+    return _bitmap(counted.where(F.col("n") >= min_count).select(F.col("place").cast("bigint")))
+
+
+def _stripe_rows(stripes: list[tuple]) -> pa.RecordBatch:
+    """One row of stripes, from ``lang, prefixes, words, keys, counts`` for each length.
+
+    Sorted ``keys`` have the number of the prefix in the high 32 bits and of the next word in the low ones.
+    """
+    parts = []
+    for _, prefixes, words, keys, counts in stripes:
+        prefix = keys >> 32
+        starts = np.flatnonzero(np.diff(prefix, prepend=-1))
+        ends = pa.array(np.append(starts, len(keys)), pa.int32())
+        columns = [
+            prefixes.take(pa.array(prefix[starts])),
+            pa.ListArray.from_arrays(ends, words.take(pa.array(keys & 0xFFFFFFFF))),
+            pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64())),
+        ]
+        parts.append(pa.StructArray.from_arrays(columns, ["prefix", "next", "count"]))
+    held = pa.concat_arrays(parts)
+    return pa.RecordBatch.from_pydict(
+        {"lang": pa.array([stripes[0][0]]), "stripes": pa.ListArray.from_arrays(pa.array([0, len(held)], pa.int32()), held)}
+    )
+
+
+def _word_stripe(lang: str, numbers: _Numbers, _: list[np.ndarray]) -> pa.RecordBatch:
+    """The stripe of the empty prefix; its empty word stands for all words."""
+    words = pa.array([b"", *numbers.words[1:]], pa.binary()).cast(pa.string())
+    counts = np.bincount(np.concatenate(numbers.gathered), minlength=len(words))
+    counts[0] = counts[1:].sum()
+    return _stripe_rows([(lang, pa.array([""]), words, np.arange(len(words)), counts)])
+
+
+def _merged(chunks: DataFrame) -> DataFrame:
+    """Stripes merged element by element: ``lang, prefix, next, count``."""
+    elements = chunks.select("lang", F.inline("stripes")).select("lang", "prefix", F.inline(F.arrays_zip("next", "count")))
     return elements.groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
 
 
@@ -149,11 +176,10 @@ def _phrase() -> Column:
     return F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bitmap of ``lang, phrase``; at most 2 ** (BITMAP_BITS - 6) rows reach the driver."""
-    place = F.shiftrightunsigned(F.crc32(F.concat_ws("\n", "lang", "phrase").cast("binary")), 32 - BITMAP_BITS)
+def _bitmap(places: DataFrame) -> np.ndarray:
+    """The bitmap with a bit at each ``place``; at most 2 ** (BITMAP_BITS - 6) rows reach the driver."""
     bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    rows = phrases.select(place.alias("place")).groupBy(F.expr("place div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    rows = places.groupBy(F.expr("place div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), "<i8")
     bitmap[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return bitmap.view(np.uint8)
@@ -164,15 +190,30 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
 
     An empty phrase of no words counts all words of each language.
     """
-    found: DataFrame | None = None
-    for lengths in (range(1, 2), range(2, 3), range(3, max_words + 1)):
-        if not lengths:
-            break
-        counted = _count(docs, lengths, None if found is None else _bitmap(found))
-        frequent = counted.where((F.col("count") >= min_count) | (F.col("next") == "")).withColumn("phrase", _phrase())
-        frequent = stored(frequent.withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))), "phrases")
-        found = frequent if found is None else found.unionByName(frequent)
-    return found
+    schema = f"lang string, stripes array<{_STRIPE}>"
+    frequent = (F.col("count") >= min_count) | (F.col("next") == "")
+    words = stored(_merged(_in_chunks(docs, [], _word_stripe, schema)).where(frequent), "words")
+    checksum = F.crc32(F.concat_ws("\n", "lang", "next").cast("binary"))
+    bitmaps = [_bitmap(words.where("next != ''").select(F.shiftrightunsigned(checksum, 32 - BITMAP_BITS).alias("place")))]
+    for _ in range(2, min(max_words, 3) + 1):
+        bitmaps.append(_frequent_checksums(docs, bitmaps, min_count))
+
+    def rows(lang: str, numbers: _Numbers, longer: list[np.ndarray]) -> pa.RecordBatch:
+        texts = prefixes = pa.array(numbers.words, pa.binary()).cast(pa.string())
+        found = []
+        prefix = np.concatenate([*numbers.gathered, np.zeros(max_words, np.int64)])
+        for length, ids, places, _ in numbers.phrases(longer, max_words):
+            keys, inverse, counts = np.unique(prefix[places] << 32 | ids[places + length - 1], return_inverse=True, return_counts=True)
+            found.append((lang, prefixes, texts, keys, counts))
+            prefixes = pc.binary_join_element_wise(prefixes.take(pa.array(keys >> 32)), texts.take(pa.array(keys & 0xFFFFFFFF)), " ")
+            prefix[places] = inverse
+        return _stripe_rows(found)
+
+    found = words
+    if max_words > 1:
+        found = found.unionByName(stored(_merged(_in_chunks(docs, bitmaps, rows, schema)).where(frequent), "phrases"))
+    found = found.withColumn("phrase", _phrase())
+    return found.withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
 
 
 def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, top: int = TOP) -> DataFrame:
