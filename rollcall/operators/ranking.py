@@ -1,12 +1,11 @@
 """Ranking and report order.
 
 A plain ``row_number()`` over a cohort puts the whole cohort in one task.
-Here a rank is computed in three levels instead: the students above each
-distinct SGPA of a cohort (a running sum over one row per SGPA), the students
-before each bucket of one SGPA (roll numbers without their last two
-characters), and ``row_number`` inside a bucket.  Buckets are ordered consistently
-with the full sort key (a fixed-length prefix orders rolls the way the whole
-roll does), so the result equals the plain window.
+Here all rows are sorted into ranges of the full sort key (cohort, SGPA, roll
+number), whose sizes Spark balances by a sample, so neither a large cohort nor
+an odd roll number makes one task larger than others.  A rank is the place in
+the range plus the number of the cohort's rows in the ranges before, which a
+table with one row per range and cohort tells.
 """
 
 from __future__ import annotations
@@ -18,24 +17,11 @@ from .. import COHORT, KEY
 from ..functions.keys import college
 from ..functions.numbers import rounded_ratio
 from ..functions.text import is_not_registered
+from ..session import cut_lineage
 
-# The rank bucket keeps all but the last TAIL characters of the roll, so a
-# bucket holds at most the rolls that differ only in those characters (a
-# hundred for a numeric tail), however the cohort is made up.
-TAIL = 2
 _NEG_INF = float("-inf")
 
 
-def bucket_prefix_length(rows: DataFrame, tail: int = TAIL) -> int:
-    """One fixed prefix length for the whole input: the longest roll minus ``tail``.
-
-    A single length keeps bucket order consistent with roll order (shorter
-    rolls are their own bucket and still sort correctly).
-    """
-    longest = rows.agg(F.max(F.length("roll_no"))).first()[0]
-    return max(1, (longest or 1) - tail)
-
-
 def ordinal(df: DataFrame, partition: list[str], buckets: list[str], bucket_order: list[Column],
             within_order: list[Column], out: str, max_rank: int | None = None) -> DataFrame:
     """1-based position of each row within ``partition`` by (bucket order, within order).
@@ -57,29 +43,30 @@ def ordinal(df: DataFrame, partition: list[str], buckets: list[str], bucket_orde
     return ranked
 
 
-def rank_by_sgpa(rows: DataFrame, max_rank: int | None = None, prefix: int | None = None) -> DataFrame:
+def rank_by_sgpa(rows: DataFrame, max_rank: int | None = None) -> DataFrame:
     """Add ``rank``: 1..n per cohort by sgpa descending (NULL last), then roll_no.
 
     ``rows`` needs the cohort columns, ``roll_no`` and a numeric ``sgpa``; all
-    other columns pass through.  Ties never share a rank.  ``prefix`` fixes
-    the bucket's roll-prefix length (default: from the data).  With
+    other columns pass through.  Ties never share a rank.  The sorted rows are
+    materialised once, as their places must not change between two reads.  With
     ``max_rank`` Spark keeps that many rows per cohort and task before the
-    shuffle, so no offsets are needed.
+    shuffle, so no ranges are needed.
     """
     cohort = list(COHORT)
     score = F.coalesce(F.col("sgpa"), F.lit(_NEG_INF))
     if max_rank is not None:
         order = Window.partitionBy(*cohort).orderBy(score.desc(), F.col("roll_no").asc())
         return rows.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= max_rank)
-    if prefix is None:
-        prefix = bucket_prefix_length(rows)
-    b = rows.withColumn("_sk", score).withColumn("_b", F.substring("roll_no", 1, prefix))
-    scores = b.groupBy(*cohort, "_sk").agg(F.count(F.lit(1)).alias("_n"))
-    higher = Window.partitionBy(*cohort).orderBy(F.col("_sk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    above = scores.withColumn("_above", F.coalesce(F.sum("_n").over(higher), F.lit(0))).drop("_n")
-    ranked = ordinal(b, [*cohort, "_sk"], ["_b"], [F.col("_b").asc()], [F.col("roll_no").asc()], "rank")
-    ranked = ranked.join(above, on=[*cohort, "_sk"], how="inner")
-    return ranked.withColumn("rank", F.col("rank") + F.col("_above")).drop("_sk", "_b", "_above").select(*rows.columns, "rank")
+    order = [*[F.col(c).asc() for c in cohort], F.col("_score").desc(), F.col("roll_no").asc()]
+    placed = rows.withColumn("_score", score).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The high bits of the id count the ranges, the low ones the rows in a range.
+    placed = cut_lineage(placed.drop("_score").withColumn("_at", F.monotonically_increasing_id()))
+    range_of = F.shiftright("_at", 33).alias("_range")
+    parts = placed.groupBy(*cohort, range_of).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*cohort).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(*cohort, "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    ranked = placed.withColumn("_range", range_of).join(offsets, on=[*cohort, "_range"], how="inner")
+    return ranked.select(*rows.columns, (F.col("_at") + F.col("_offset")).alias("rank"))
 
 
 def sort_by_sgpa(ranked: DataFrame) -> DataFrame:

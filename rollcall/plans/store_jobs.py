@@ -11,6 +11,7 @@ from ..operators import ranking as rk
 from ..operators import reshape as rs
 from ..operators import reviews as rv
 from ..operators import store as st
+from ..operators import timetable as tt
 from ..sources import tables as tb
 from ..sources.sinks import REPORTS, write_report
 
@@ -169,9 +170,17 @@ def status_vocabulary(spark, d):
     return st.status_vocabulary(_store(spark, d, SCORES))
 
 
-def gpa_validation(spark, d):
-    """Quarantine list of SGPA/CGPA texts that are missing, unreadable or out of range."""
-    return st.gpa_validation(tb.stored_records(spark, d))
+def gpa_validation(spark, d, work: str | None = None):
+    """Quarantine list of SGPA/CGPA texts that are missing, unreadable or out of range.
+
+    With ``work``, values not yet in the table ``quarantined_scores`` there are appended to it.
+    """
+    found = st.gpa_validation(tb.stored_records(spark, d))
+    if work:
+        from .store_updates import quarantine_new
+
+        quarantine_new(found, f"{work.rstrip('/')}/quarantined_scores")
+    return found
 
 
 def subject_code_variants(spark, d):
@@ -220,11 +229,25 @@ def grade_pivot(spark, d):
     return rs.grade_pivot(_ranked(spark, d), catalog=rs.subject_codes(_store(spark, d, ("ingest_seq", *KEY, "subjects"))))
 
 
-def build_report(spark, d):
-    """Ranked results with the subject map: the rows of the results table."""
+def build_report(spark, d, work: str | None = None):
+    """Ranked results with the subject map: the rows of the results table.
+
+    With ``work``, all report tables are written to ``report`` there, the wide results too.
+    """
+    if work:
+        from ..session import cut_lineage
+
+        tables = report_tables(cut_lineage(_store(spark, d)), tb.grade_scale(spark, d))
+        write_report(tables, f"{work.rstrip('/')}/report")
+        return tables["results"]
     return _ranked(spark, d).select(*KEY, "rank", "name", "result_status", "sgpa", "cgpa", "subjects")
 
 
+def reexam_timetable(spark, d):
+    """A re-examination slot for every paper with failed students, so that no student has two at once."""
+    return tt.reexam_timetable(_store(spark, d))
+
+
 def report_tables(store: DataFrame, scale: DataFrame) -> dict[str, DataFrame]:
     """The four report tables of a store (one row per key): results, summary, subjects, backlog."""
     ranked = rk.rank_by_sgpa(st.report_rows(store))

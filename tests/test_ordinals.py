@@ -27,10 +27,10 @@ def frame(spark, data):
 
 
 @SETTINGS
-@given(rows, st.sampled_from([None, 1, 3]))
-def test_bucketed_rank_equals_plain_window(spark, data, prefix):
+@given(rows)
+def test_rank_equals_plain_window(spark, data):
     df = frame(spark, data).repartition(3)
-    got = rk.rank_by_sgpa(df, prefix=prefix)
+    got = rk.rank_by_sgpa(df)
     w = Window.partitionBy(*COHORT).orderBy(F.col("sgpa").desc_nulls_last(), F.col("roll_no").asc())
     want = df.withColumn("rank", F.row_number().over(w).cast("long"))
     assert spark_rows(got, [*KEY, "rank"]) == spark_rows(want, [*KEY, "rank"])

@@ -77,11 +77,12 @@ def test_hot_key_and_hot_cohort(spark):
     rows += [(10_000 + i, "B.Tech", "7", f"R{i:05d}", "n", "", "PASS", str(i % 97 / 10), "7", {"CS1": "A"})
              for i in range(5000)]
     rows += [(20_000 + i, "MCA", "1", f"M{i}", "n", "", "FAIL", "", "", {}) for i in range(1000)]
+    rows.append((30_000, "B.Tech", "7", "R" * 400, "n", "", "PASS", "", "7", {}))
     df = spark.createDataFrame(rows, RECORDS).repartition(9)
     store = st.current_store(df)
     hot = store.where("roll_no = 'HOT1'").collect()
     assert len(hot) == 1 and hot[0]["ingest_seq"] == 0
-    ranked = rk.rank_by_sgpa(st.report_rows(store), prefix=3)
+    ranked = rk.rank_by_sgpa(st.report_rows(store))
     by_cohort = Window.partitionBy(*COHORT).orderBy(F.col("sgpa").desc_nulls_last(), F.col("roll_no"))
     plain = st.report_rows(store).withColumn("rank", F.row_number().over(by_cohort).cast("long"))
     assert spark_rows(ranked, [*KEY, "rank"]) == spark_rows(plain, [*KEY, "rank"])
