@@ -8,8 +8,13 @@ last digit instead of inheriting binary-float ties.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from fractions import Fraction
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from .text import strip_ws
 
@@ -19,10 +24,11 @@ DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 
-# Exact sums use units of 1e-18; values at or above 1e9 in magnitude are added as
-# doubles, so that a junk value such as 1e99 can never overflow.
+# Sums use units of 1e-18.  Values at or above 1e9 in magnitude, such as a mistyped 1e99, would
+# overflow them, and longer fractions would lose digits; means add these few texts as fractions.
 UNIT_SCALE = 18
 EXACT_LIMIT = 1e9
+_LONG_FRACTION = r"[.][0-9]{19}|[eE]-"
 
 
 def _col(c) -> Column:
@@ -70,32 +76,41 @@ def rounded_ratio(num, den, places: int = 2, multiplier: int = 1) -> Column:
 def mean_aggregates(text_col, prefix: str) -> list[Column]:
     """Aggregate columns that together give an exact mean of safe_float(text_col).
 
-    Returns ``[<prefix>_n, <prefix>_units, <prefix>_nbig, <prefix>_big]``: the
-    count of readable values, their exact sum in 1e-18 units (values under 1e9),
-    and the count and double sum of the larger ones.  Finish with
+    Returns ``[<prefix>_n, <prefix>_units, <prefix>_rest]``: the count of readable values, the
+    exact sum in 1e-18 units of those that fit, and the texts of the others.  Finish with
     :func:`exact_mean`.
     """
     v = safe_float(text_col)
-    u = exact_units(text_col)
-    big = v.isNotNull() & u.isNull()
+    text = strip_ws(_col(text_col))
+    units = F.when(~text.rlike(_LONG_FRACTION), exact_units(text_col))
     return [
         F.count(v).alias(f"{prefix}_n"),
-        F.sum(u).alias(f"{prefix}_units"),
-        F.count_if(big).alias(f"{prefix}_nbig"),
-        F.sum(F.when(big, v)).alias(f"{prefix}_big"),
+        F.sum(units).alias(f"{prefix}_units"),
+        F.collect_list(F.when(v.isNotNull() & units.isNull(), text)).alias(f"{prefix}_rest"),
     ]
 
 
-def exact_mean(prefix: str, places: int = 2) -> Column:
-    """Mean from :func:`mean_aggregates`, rounded half to even; NULL with no values."""
-    n = F.col(f"{prefix}_n")
+def _mean_with_texts(n: Column, units: Column, rest: Column) -> Column:
+    """The mean of ``n`` values, of which some are summed up in units and the rest are texts."""
+    scale = 10 ** UNIT_SCALE
+
+    # Defined here, so that it is sent to the executors whole and they need no copy of this package.
+    def means(counts: pd.Series, totals: pd.Series, texts: pd.Series) -> pd.Series:
+        found = []
+        for count, total, more in zip(counts, totals, texts):
+            exact = Fraction(int(total), scale) + sum(Fraction(Decimal(text)) for text in more)
+            found.append(float(round(exact / count, 2)) if len(more) else None)
+        return pd.Series(found, dtype="float64")
+
+    return F.pandas_udf(means, DoubleType())(n, units, rest)
+
+
+def exact_mean(prefix: str) -> Column:
+    """Mean from :func:`mean_aggregates`, rounded half to even to two places; NULL with no values."""
+    n, rest = F.col(f"{prefix}_n"), F.col(f"{prefix}_rest")
     units = F.coalesce(F.col(f"{prefix}_units"), F.lit(0).cast("decimal(38,0)"))
-    exact = rounded_ratio(units, n.cast("decimal(38,0)") * F.lit(10 ** UNIT_SCALE), places)
-    approx = F.bround(
-        (units.cast("double") / F.lit(float(10 ** UNIT_SCALE)) + F.coalesce(F.col(f"{prefix}_big"), F.lit(0.0))) / n,
-        places,
-    )
-    return F.when(n > 0, F.when(F.col(f"{prefix}_nbig") == 0, exact).otherwise(approx))
+    exact = rounded_ratio(units, n.cast("decimal(38,0)") * F.lit(10 ** UNIT_SCALE))
+    return F.when(n > 0, F.when(F.size(rest) == 0, exact).otherwise(_mean_with_texts(n, units, rest)))
 
 
 def exact_difference(a_text, b_text, places: int = 2) -> Column:

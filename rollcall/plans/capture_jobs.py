@@ -125,10 +125,19 @@ def not_registered_stub(spark, d):
     return oc.not_registered_stub(oc.resolve(oc.attempts(c), seqs=c))
 
 
-def skip_log_sink(spark, d):
-    """Skip lines (run key and reason) for run keys not found or failed after retries."""
+def skip_log_sink(spark, d, work: str | None = None):
+    """Skip lines (run key and reason) for run keys not found or failed after retries.
+
+    With ``work``, lines that the log ``skips`` there lacks are appended to it.
+    """
     c = _captures(spark, d)
-    return oc.skip_lines(oc.resolve(oc.attempts(c), seqs=c))
+    lines = oc.skip_lines(oc.resolve(oc.attempts(c), seqs=c))
+    if work:
+        from .store_updates import log_skips
+
+        lines = cut_lineage(lines)
+        log_skips(lines, f"{work.rstrip('/')}/skips")
+    return lines
 
 
 def first_wins_dedup(spark, d):
@@ -154,9 +163,20 @@ def cumulative_merge(spark, d):
     return m.select(*KEY, "ingest_seq", "origin", "name", "result_status", "sgpa", "cgpa", "subjects")
 
 
-def capture_merge_run(spark, d):
-    """The store after merging every resolved capture: stored rows win, then first arrival."""
-    m = _merged(spark, d, origin=False)
+def capture_merge_run(spark, d, work: str | None = None):
+    """The store after merging every resolved capture: stored rows win, then first arrival.
+
+    With ``work``, the store and skip log kept there are brought up to date, and that store is returned.
+    """
+    if work:
+        from . import store_updates as su
+
+        work = work.rstrip("/")
+        su.seed_store(spark, f"{work}/store", tb.stored_records(spark, d))
+        su.merge_captures_into_store(spark, tb.captures(spark, d), f"{work}/store", f"{work}/skips")
+        m = st.current_store(tb.read_store(spark, f"{work}/store"))
+    else:
+        m = _merged(spark, d, origin=False)
     return m.select(*KEY, "ingest_seq", "name", "father_name", "result_status", "sgpa", "cgpa", "subjects")
 
 

@@ -40,7 +40,7 @@ def read_skip_log(spark: SparkSession, path: str) -> DataFrame:
     schema = "roll_no string, reason string, run_id long, course_type string, semester string"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("sep", "\t").option("header", False).csv(path)
+    return spark.read.schema(schema).options(**sinks.SKIP_FORMAT).csv(path)
 
 
 def merge_captures_into_store(spark: SparkSession, captures: DataFrame, store_path: str, skip_log_path: str,
@@ -57,16 +57,20 @@ def merge_captures_into_store(spark: SparkSession, captures: DataFrame, store_pa
     res = cut_lineage(resolutions(captures)) if resolved is None else resolved
     fresh = mg.first_arrivals(mg.resolved_records(res)).join(store.select(*KEY), on=list(KEY), how="left_anti")
     fresh = cut_lineage(fresh.select(*RECORDS.fieldNames()))
-    lines = oc.skip_lines(res).select(*SKIP_COLUMNS)
-    lines = cut_lineage(lines.join(read_skip_log(spark, skip_log_path).select(*SKIP_COLUMNS),
-                                   on=list(SKIP_COLUMNS), how="left_anti"))
-    added, skipped = fresh.count(), lines.count()
+    added = fresh.count()
     if added:
         sinks.append_records(fresh, store_path)
-    if skipped:
-        (lines.select(*COHORT, "roll_no", "reason", "run_id").hint("rebalance", *map(F.col, COHORT)).write.mode("append")
-         .partitionBy(*COHORT).option("sep", "\t").option("header", False).csv(skip_log_path))
-    return {"added": added, "skip_lines": skipped}
+    return {"added": added, "skip_lines": log_skips(oc.skip_lines(res), skip_log_path)}
+
+
+def log_skips(lines: DataFrame, path: str) -> int:
+    """Append the skip lines that a run does not have in the log yet; returns how many."""
+    logged = read_skip_log(lines.sparkSession, path)
+    same = [lines[c].eqNullSafe(logged[c]) for c in SKIP_COLUMNS]
+    new = cut_lineage(lines.select(*SKIP_COLUMNS).join(logged, same, "left_anti"))
+    if count := new.count():
+        sinks.append_skip_lines(new, path)
+    return count
 
 
 def import_sheets_into_store(spark: SparkSession, sheet: DataFrame, store_path: str, quarantine_path: str) -> dict:
@@ -95,9 +99,11 @@ def build_report_tables(spark: SparkSession, store_path: str, scale: DataFrame,
 def update_and_report(spark, d, work: str | None = None):
     """Import sheets, merge captures, log skips, rebuild reports, and say what each cohort gained.
 
-    Store, skip log, quarantine and reports are written under ``work``.  Run
-    again on the same folder and input, it adds no store row and no skip line.
+    Store, skip log, quarantine and reports are written under ``work``, with the
+    wide results of each cohort.  Run again on the same folder and input, it adds
+    no store row and no skip line.
     """
+    keep = work is not None
     work = (work or work_dir(spark, "session")).rstrip("/")
     captures, sheet, stored = tb.captures(spark, d), tb.legacy_sheet(spark, d), tb.stored_records(spark, d)
     resolved = cut_lineage(resolutions(captures))
@@ -105,7 +111,8 @@ def update_and_report(spark, d, work: str | None = None):
     import_sheets_into_store(spark, sheet, f"{work}/store", f"{work}/quarantine")
     merge_captures_into_store(spark, captures, f"{work}/store", f"{work}/skips", resolved)
     store = cut_lineage(current_store(read_store(spark, f"{work}/store")))
-    sinks.write_report(report_tables(store, tb.grade_scale(spark, d)), f"{work}/report", wide=False)
+    # The wide results are for people to read; a run whose folder nobody named leaves them out.
+    sinks.write_report(report_tables(store, tb.grade_scale(spark, d)), f"{work}/report", wide=keep)
 
     first = done_keys(stored).withColumn("origin", F.lit("stored"))
     sheets = rs.legacy_records(sheet).select(*KEY).join(first, list(KEY), "left_anti").withColumn("origin", F.lit("imported"))
@@ -129,6 +136,14 @@ def write_quarantine(df: DataFrame, path: str) -> None:
     df.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(path)
 
 
+def quarantine_new(df: DataFrame, path: str) -> None:
+    """Append the offending rows that a quarantine table does not hold yet."""
+    if path_exists(df.sparkSession, path):
+        df = cut_lineage(df.exceptAll(df.sparkSession.read.parquet(path).select(*df.columns)))
+    if not df.isEmpty():
+        write_quarantine(df, path)
+
+
 def snapshot_store(spark: SparkSession, store_path: str, out_path: str) -> int:
     """Write the store as reports see it (one row per key) to a new path, compacted by cohort.
 

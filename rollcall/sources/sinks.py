@@ -95,14 +95,20 @@ def append_records(records: DataFrame, store_path: str) -> None:
     _by_cohort(records).write.mode("append").partitionBy(*COHORT).parquet(store_path)
 
 
+#: Skip lines keep white space around rolls, and tell an empty roll from a missing one.
+SKIP_FORMAT = {
+    "sep": "\t", "header": False, "nullValue": "\\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def append_skip_lines(lines: DataFrame, path: str) -> None:
     """Append ``roll<TAB>reason`` lines per cohort: no header, no dedup against earlier lines."""
-    out = lines.select(*COHORT, "roll_no", "reason")
-    out.write.mode("append").partitionBy(*COHORT).option("sep", "\t").option("header", False).csv(path)
+    out = lines.select(*COHORT, "roll_no", "reason", *[c for c in lines.columns if c == "run_id"])
+    _by_cohort(out).write.mode("append").partitionBy(*COHORT).options(**SKIP_FORMAT).csv(path)
 
 
 def read_skip_lines(spark, path: str) -> DataFrame:
     """Read back skip lines written by :func:`append_skip_lines`; cohort columns stay text."""
     schema = "roll_no string, reason string, course_type string, semester string"
-    return spark.read.schema(schema).option("sep", "\t").option("header", False).csv(path)
+    return spark.read.schema(schema).options(**SKIP_FORMAT).csv(path)
 

@@ -127,3 +127,16 @@ def test_mean_keeps_long_fractions_and_huge_values(spark):
         df = spark.createDataFrame([(text,) for text in texts], "v string")
         got = df.agg(*numbers.mean_aggregates("v", "m")).select(numbers.exact_mean("m")).first()[0]
         assert abs(got - want) <= 1e-12 * want
+
+
+def test_means_of_a_table_equal_fractions(spark, tables_root):
+    from rollcall.operators.analytics import avg_sgpa
+
+    rows = spark.read.parquet(f"{tables_root}/sf0.1/stored_records.parquet")
+    values = {}
+    for r in rows.collect():
+        values.setdefault((r["course_type"], r["semester"]), []).append((r["sgpa"] or "").strip())
+    for r in avg_sgpa(rows).collect():
+        readable = [Fraction(Decimal(v)) for v in values[r["course_type"], r["semester"]] if py_safe_float(v) is not None]
+        assert r["n_sgpa"] == len(readable)
+        assert r["avg_sgpa"] == (float(round(sum(readable) / len(readable), 2)) if readable else None)
