@@ -17,7 +17,6 @@ from rollcall.llm import (
     quality,
     secrets,
     token_store,
-    winnowing,
 )
 from rollcall.llm.tokens import default_tokenizer
 from rollcall.session import work_dir
@@ -49,11 +48,6 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(read(spark, tables_dir, "documents"), default_tokenizer())
 
 
-def edited_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents, tried on edited forms of the same texts."""
-    return winnowing.compare_edited(read(spark, tables_dir, "documents"))
-
-
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: numbers by known form, a digest of those spans, and all spans."""
     found = secrets.scan_secrets(read(spark, tables_dir, "documents"))

@@ -132,11 +132,14 @@ def test_winnowing_against_plain_windows():
         assert max(np.diff(got.places), default=0) <= winnowing.WINDOW
 
 
-def test_edited_texts_use_the_next_lower_id(odd, empty):
-    got = {r["doc_id"]: r for r in winnowing.compare_edited(odd).collect()}
-    assert got[5]["near_next"] < 0.1 and got[6]["near_next"] == 1.0
-    assert got[1]["n_chars"] == 0 and got[1]["near_edited"] == 1.0
-    assert winnowing.compare_edited(empty).count() == 0
+def test_fingerprints_equal_minima_of_all_windows(odd, empty):
+    for row in winnowing.fingerprint_documents(odd.where("doc_id < 5 or doc_id = 7")).collect():
+        text = next(t for i, t, *_ in ODD if i == row["doc_id"]) or ""
+        grams = [winnowing.fingerprint(text[i : i + winnowing.GRAM]).hashes[0] for i in range(max(len(text) - winnowing.GRAM + 1, min(len(text), 1)))]
+        windows = [range(i, min(i + winnowing.WINDOW, len(grams))) for i in range(max(len(grams) - winnowing.WINDOW + 1, min(len(grams), 1)))]
+        kept = sorted({min(window, key=lambda i: (grams[i], -i)) for window in windows})
+        assert row["n_chars"] == len(text) and row["places"] == kept and row["hashes"] == [grams[i] for i in kept]
+    assert winnowing.fingerprint_documents(empty).count() == 0
 
 
 def test_leaks_with_other_numbers_and_names(spark, odd, empty):
