@@ -42,12 +42,13 @@ def spread_pages(df: DataFrame, key: str = "ingest_seq") -> DataFrame:
     A large capture table already arrives in many splits and is left alone.
     A small one (one Parquet row group is one task) is hash-partitioned by
     ``ingest_seq``, which also places re-delivered copies together, so the
-    copy removal that follows needs no further shuffle.
+    copy removal that follows needs no further shuffle.  So is every micro-batch
+    of a stream, which is mostly a few new files.
     """
     if key not in df.columns:
         return df
     want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    if not df.isStreaming and df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want, key)
 

@@ -1,17 +1,16 @@
 """Streaming capture ingest, report refresh and fetch monitors.
 
-All stream jobs share one first step per micro-batch
-(:meth:`CaptureLog.append`): classify the batch's pages (tokenising only
-result pages), drop attempts already logged by earlier batches (re-delivered
-copies), and write the new attempts to the attempt log.  The rest reads the
-batch's attempts back from the log, so no page is parsed twice.
-
-Resolution across batches keeps a small state row per run key (attempts seen
-so far and the resolution once known).  A run key that is resolved or has
-used up its attempts ignores later attempts; a pending one has only
-non-terminal attempts behind it, so its count is all the state it needs.
-With captures arriving in ``ingest_seq`` order the final store equals the
-batch merge over the whole capture table.
+The ingest, the report refresh and the de-duplication keep what they need to
+know about earlier batches in Spark's state store (:mod:`.state`), so the work
+of a batch does not grow with the stream's age.  With captures arriving in
+``ingest_seq`` order the final store equals the batch merge over the whole
+capture table.
+
+The monitors share another first step (:meth:`CaptureLog.append`): classify
+the batch's pages, drop attempts already logged by earlier batches
+(re-delivered copies), and write the new attempts to the attempt log.
+Progress keeps a small state row per run key (attempts seen so far and the
+resolution once known).
 """
 
 from __future__ import annotations
@@ -25,11 +24,11 @@ from ..functions.numbers import rounded_ratio
 from ..operators import merge as mg
 from ..operators import outcomes as oc
 from ..operators import worklist as wl
-from ..operators.store import first_per_key
 from ..sources.schemas import RECORDS, SUBJECTS
 from ..sources.sinks import write_partitioned
 from ..operators.lookup import bounded_rows
 from ..session import cut_lineage
+from .state import first_of_each_key, new_resolutions
 from .tables import BatchTable, path_exists
 
 # Cohorts one micro-batch may touch before the store check stops filtering by cohort.
@@ -142,50 +141,52 @@ def cohort_filter(cohorts) -> "F.Column":
     return cond
 
 
-class StoreAppender:
-    """Appends the first record of every new key; stored rows always win."""
+class CaptureIngest:
+    """The streaming main run: resolve run keys and append the first record of every new key.
+
+    ``resolutions`` finds the page that resolves each run key, ``results`` turns
+    such pages into records, each key's once; both use the stream's keyed state.
+    The call then writes the records that the base store lacks.  A batch reads
+    the base store's keys for its own cohorts and nothing that earlier batches
+    wrote.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, base_store: DataFrame):
-        self.table = BatchTable(spark, path, RECORDS)
+    def __init__(self, spark: SparkSession, work: str, base_store: DataFrame, limit: int = oc.MAX_ATTEMPTS):
+        self.work = work.rstrip("/")
+        self.table = BatchTable(spark, f"{self.work}/records", RECORDS)
         self.base = base_store.select(*RECORDS.fieldNames())
+        self.limit = limit
 
-    def append(self, resolved: DataFrame, batch_id: int) -> DataFrame:
-        rec = cut_lineage(mg.first_arrivals(mg.resolved_records(resolved)))
-        held = self.base.select(*KEY).unionByName(self.table.read(before=batch_id).select(*KEY))
-        cohorts = bounded_rows(rec.select(*COHORT).distinct(), MAX_BATCH_COHORTS)
+    def resolutions(self, captures: DataFrame) -> DataFrame:
+        """The stream of pages that resolve a run key."""
+        return new_resolutions(oc.classify(captures, with_records=True), self.limit)
+
+    def results(self, resolutions: DataFrame) -> DataFrame:
+        """The stream of records: a parsed page or a placeholder for every key that gets resolved."""
+        resolved = resolutions.withColumnsRenamed({"outcome": "resolution", "ingest_seq": "resolved_seq"})
+        return first_of_each_key(mg.resolved_records(resolved))
+
+    def process(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Append the batch's records whose key the base store lacks, and return them."""
+        records = cut_lineage(records)
+        held = self.base.select(*KEY)
+        cohorts = bounded_rows(records.select(*COHORT).distinct(), MAX_BATCH_COHORTS)
         if cohorts is not None:
-            # Only the batch's cohorts can clash.  The literal filter on the cohort columns
-            # is pushed below the store's one-row-per-key step into the scans, so a store
-            # partitioned by cohort reads only those partitions.
+            # The literal filter on the cohort columns is pushed below the store's one-row-per-key
+            # step into the scan, so a store partitioned by cohort reads only those partitions.
             held = held.where(cohort_filter(cohorts)) if cohorts else held.limit(0)
-        fresh = rec.join(held, on=list(KEY), how="left_anti")
-        self.table.write(fresh, batch_id)
+        self.table.write(records.join(held, on=list(KEY), how="left_anti").sortWithinPartitions(*COHORT), batch_id)
         return self.table.read(only=batch_id)
 
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        self.process(records, batch_id)
+
     def store(self, upto: int | None = None) -> DataFrame:
+        """The base store and all records appended so far, or up to a batch."""
         added = self.table.read(before=None if upto is None else upto + 1).drop("batch_id")
         return self.base.unionByName(added)
 
 
-class CaptureIngest:
-    """foreachBatch handler of the streaming main run (log, resolve, append to the store)."""
-
-    def __init__(self, spark: SparkSession, work: str, base_store: DataFrame, limit: int = oc.MAX_ATTEMPTS):
-        self.spark = spark
-        self.work = work.rstrip("/")
-        self.log = CaptureLog(spark, f"{self.work}/attempts")
-        self.state = RunKeyState(spark, f"{self.work}/run_keys", limit)
-        self.store = StoreAppender(spark, f"{self.work}/records", base_store)
-
-    def process(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        new_att = self.log.append(batch, batch_id)
-        resolved = self.state.advance(new_att, batch_id)
-        return self.store.append(resolved, batch_id)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
-
-
 class ReportRefresh(CaptureIngest):
     """Streaming main run that also rewrites the report for every cohort a batch touched."""
 
@@ -194,16 +195,24 @@ class ReportRefresh(CaptureIngest):
         self.scale = scale
         self.report_dir = f"{self.work}/report"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
         from ..plans.store_jobs import report_tables
 
-        added = self.process(batch, batch_id)
-        touched = added.select(*COHORT).distinct()
-        if batch_id == 0:
-            touched = touched.unionByName(self.store.base.select(*COHORT)).distinct()
-        if touched.isEmpty():
+        added = self.process(records, batch_id)
+        store = self.store(upto=batch_id)
+        if batch_id > 0:
+            # The first batch reports the whole store; later ones read the cohorts that they changed.
+            touched = added.select(*COHORT).distinct()
+            cohorts = bounded_rows(touched, MAX_BATCH_COHORTS)
+            if cohorts is None:
+                store = store.join(touched, on=list(COHORT), how="left_semi")
+            elif cohorts:
+                store = store.where(cohort_filter(cohorts))
+            else:
+                return
+        store = cut_lineage(store)
+        if store.isEmpty():
             return
-        store = cut_lineage(self.store.store(upto=batch_id).join(touched, on=list(COHORT), how="left_semi"))
         for name, df in report_tables(store, self.scale).items():
             write_partitioned(df, f"{self.report_dir}/{name}")
 
@@ -214,15 +223,16 @@ class StreamDedup:
     COLUMNS = (*KEY, "ingest_seq", "name", "result_status", "sgpa", "cgpa", "subjects")
 
     def __init__(self, spark, work):
-        self.log = CaptureLog(spark, f"{work}/attempts")
         schema = T.StructType([f for f in RECORDS.fields if f.name in self.COLUMNS])
         self.emitted = BatchTable(spark, f"{work}/emitted", schema)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        ok = self.log.append(batch, batch_id).where(F.col("outcome") == oc.OK)
-        first = first_per_key(ok.select(*self.COLUMNS))
-        done = self.emitted.read(before=batch_id).select(*KEY)
-        self.emitted.write(first.join(done, on=list(KEY), how="left_anti"), batch_id)
+    def results(self, captures: DataFrame) -> DataFrame:
+        """The stream of first OK records."""
+        pages = oc.classify(captures, with_records=True)
+        return first_of_each_key(pages.where(F.col("outcome") == oc.OK).select(*self.COLUMNS))
+
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        self.emitted.write(records, batch_id)
 
     def result(self) -> DataFrame:
         return self.emitted.read().select(*self.COLUMNS)

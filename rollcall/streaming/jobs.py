@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.store import current_store
 from ..session import work_dir
 from ..sources import tables as tb
+from ..sources.paths import make_folder
 from .ingest import BlockAlert, CaptureIngest, OutcomeHourly, ReportRefresh, RunProgress, StreamDedup
+from .state import state_settings
 from .tables import capture_stream
 
 RECORD_OUTPUT = ("course_type", "semester", "roll_no", "ingest_seq", "name", "father_name",
@@ -24,10 +26,31 @@ RECORD_OUTPUT = ("course_type", "semester", "roll_no", "ingest_seq", "name", "fa
 
 
 def run_stream(source: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    """Run ``handler`` as the foreachBatch sink of ``source`` and wait for the input to drain."""
-    writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Run ``handler`` as the foreachBatch sink of ``source`` and wait for the input to drain.
+
+    A handler with a method ``results`` gets the stream that this makes of the
+    source.  One with ``resolutions`` too has two steps with state, and so two
+    queries: the first writes its rows to a folder in ``checkpoint``, which the
+    second reads as a stream.
+    """
+    spark = source.sparkSession
+    if hasattr(handler, "resolutions"):
+        folder = f"{checkpoint}/resolved"
+        make_folder(spark, folder)
+        rows = handler.resolutions(source)
+        _start(rows.writeStream.format("parquet").option("path", folder), spark, f"{checkpoint}/resolve", available_now)
+        source, checkpoint = spark.readStream.schema(rows.schema).parquet(folder), f"{checkpoint}/append"
+    if hasattr(handler, "results"):
+        source = handler.results(source)
+    # Without an aggregation, "update" is the same as "append".
+    return _start(source.writeStream.outputMode("update").foreachBatch(handler), spark, checkpoint, available_now)
+
+
+def _start(writer, spark: SparkSession, checkpoint: str, available_now: bool):
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    with state_settings(spark):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
@@ -43,7 +66,7 @@ def stream_capture_ingest(spark, d, work: str | None = None):
     work = work or work_dir(spark, "stream-ingest")
     handler = CaptureIngest(spark, work, current_store(tb.stored_records(spark, d)))
     run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
-    return handler.store.store().select(*RECORD_OUTPUT)
+    return handler.store().select(*RECORD_OUTPUT)
 
 
 def stream_report_refresh(spark, d, work: str | None = None):
@@ -53,7 +76,7 @@ def stream_report_refresh(spark, d, work: str | None = None):
     run_stream(_captures_stream(spark, d), handler, f"{work}/checkpoint")
     from ..plans.store_jobs import report_tables
 
-    schema = report_tables(handler.store.store().limit(0), tb.grade_scale(spark, d))["results"].schema
+    schema = report_tables(handler.store().limit(0), tb.grade_scale(spark, d))["results"].schema
     return spark.read.schema(schema).parquet(f"{handler.report_dir}/results").select(*schema.fieldNames())
 
 

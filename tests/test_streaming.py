@@ -19,6 +19,7 @@ from rollcall.plans import capture_jobs as cj
 from rollcall.plans import run_jobs as rj
 from rollcall.plans import store_jobs as sj
 from rollcall.sources import tables as tb
+from rollcall.sources.schemas import CAPTURES, RECORDS
 from rollcall.streaming import jobs
 from rollcall.streaming.ingest import BlockAlert, CaptureIngest, OutcomeHourly, ReportRefresh, RunProgress, StreamDedup
 from rollcall.streaming.jobs import run_stream
@@ -60,26 +61,61 @@ def test_ingest_equals_batch_merge_across_restart(spark, folder, scratch):
     store = current_store(tb.stored_records(spark, folder))
     handler = CaptureIngest(spark, os.path.join(scratch, "work"), store)
     run_in_two_goes(spark, folder, scratch, handler)
-    got = handler.store.store()
+    got = handler.store()
     want = cj.capture_merge_run(spark, folder)
     assert spark_rows(got, want.columns) == spark_rows(want)
-    assert handler.store.table.read().select("batch_id").distinct().count() == PARTS
+    # One batch for each file, and a batch of new records before and after the restart.
+    commits = os.listdir(os.path.join(scratch, "checkpoint", "resolve", "commits"))
+    assert {name for name in commits if name.isdigit()} == {str(n) for n in range(PARTS)}
+    assert handler.table.read().select("batch_id").distinct().count() == 2
 
 
-def test_replaying_a_batch_changes_nothing(spark, tables_root, scratch):
+def test_writing_a_batch_again_changes_nothing(spark, tables_root, scratch):
     folder = os.path.join(tables_root, "sf0.01")
+
+    class Twice(CaptureIngest):
+        """Takes every batch twice, as after a stop between its write and its commit."""
+
+        def __call__(self, records, batch_id):
+            super().__call__(records, batch_id)
+            super().__call__(records, batch_id)
+
+    handler = Twice(spark, os.path.join(scratch, "work"), current_store(tb.stored_records(spark, folder)))
+    run_in_two_goes(spark, folder, scratch, handler)
+    want = cj.capture_merge_run(spark, folder)
+    assert spark_rows(handler.store(), want.columns) == spark_rows(want)
+
+
+def test_attempts_count_across_batches_and_copies_do_not(spark, scratch):
+    """Pages made up for the test: one capture a batch, the fourth one delivered twice."""
+    found = "<span id='lblNameGrading'>A</span>"
+    # A roll that resolves with its fifth attempt, and one whose sixth would have.
+    pages = [(n, "R1", found if n == 5 else "busy") for n in (1, 2, 3, 4, 4, 5)]
+    pages += [(n, "R2", found if n == 16 else "busy") for n in range(11, 17)]
+    store = spark.createDataFrame([], RECORDS)
+    handler = CaptureIngest(spark, f"{scratch}/work", store)
+    for i, (seq, roll, html) in enumerate(pages):
+        row = spark.createDataFrame([(seq, 1, None, "B", "1", roll, None, html)], CAPTURES)
+        row.coalesce(1).write.parquet(f"{scratch}/in-{i:02d}")
+    source = capture_stream(spark, f"{scratch}/in-*", max_files_per_trigger=1)
+    run_stream(source, handler, f"{scratch}/checkpoint")
+    assert [(r["roll_no"], r["ingest_seq"], r["name"]) for r in handler.store().collect()] == [("R1", 5, "A")]
+
+
+def test_a_batch_needs_nothing_that_earlier_batches_wrote(spark, tables_root, scratch):
+    """The second half of the stream writes to an empty folder; only the checkpoint links it to the first."""
+    folder, landing, ckpt = os.path.join(tables_root, "sf0.01"), f"{scratch}/landing", f"{scratch}/checkpoint"
     store = current_store(tb.stored_records(spark, folder))
-    handler = CaptureIngest(spark, os.path.join(scratch, "work"), store)
-    caps = tb.captures(spark, folder)
-    lo = caps.agg(F.expr("percentile_disc(0.5) within group (order by ingest_seq)")).first()[0]
-    first, second = caps.where(F.col("ingest_seq") < lo), caps.where(F.col("ingest_seq") >= lo)
-    handler(first, 0)
-    handler(second, 1)
-    before = spark_rows(handler.store.store())
-    handler(second, 1)
-    assert spark_rows(handler.store.store()) == before
+    added = None
+    for go in (1, 2):
+        land(folder, landing, PARTS, PARTS * go // 2)
+        handler = CaptureIngest(spark, f"{scratch}/work-{go}", store)
+        run_stream(capture_stream(spark, landing), handler, ckpt)
+        rows = handler.table.read().select(*handler.base.columns)
+        assert not rows.isEmpty()
+        added = rows if added is None else added.unionByName(rows)
     want = cj.capture_merge_run(spark, folder)
-    assert before == spark_rows(want.select(*handler.store.store().columns))
+    assert spark_rows(store.select(*want.columns).unionByName(added.select(*want.columns))) == spark_rows(want)
 
 
 def test_stream_dedup_equals_first_wins(spark, folder, scratch):
@@ -123,7 +159,7 @@ def test_report_refresh_equals_batch_report(spark, tables_root, scratch):
     store = current_store(tb.stored_records(spark, folder))
     handler = ReportRefresh(spark, os.path.join(scratch, "work"), store, tb.grade_scale(spark, folder))
     run_in_two_goes(spark, folder, scratch, handler)
-    final = handler.store.store()
+    final = handler.store()
     tables = sj.report_tables(final, tb.grade_scale(spark, folder))
     for name in ("results", "summary", "subject_analysis", "backlog"):
         want = tables[name]
