@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import KEY
 from ..operators import extract as ex
+from ..operators import history as hi
 from ..operators import merge as mg
 from ..operators import monitoring as mo
 from ..operators import outcomes as oc
@@ -14,6 +15,7 @@ from ..operators import reviews as rv
 from ..operators import store as st
 from ..session import cut_lineage
 from ..sources import tables as tb
+from ..sources.sinks import write_partitioned
 
 
 def _captures(spark: SparkSession, d: str) -> DataFrame:
@@ -195,6 +197,18 @@ def revised_results(spark, d):
     return rv.revised_results(mg.cumulative_merge(st.current_store(tb.stored_records(spark, d)), new), att)
 
 
+def result_history(spark, d, work: str | None = None):
+    """Every version of each result that the store held or the portal showed, with its dates.
+
+    With ``work``, the history is written to ``history`` there; the store stays as it is.
+    """
+    att = attempt_log(_captures(spark, d), materialize=True)
+    history = hi.result_history(st.current_store(tb.stored_records(spark, d)), att)
+    if work:
+        write_partitioned(history, f"{work.rstrip('/')}/history")
+    return history
+
+
 def student_transcripts(spark, d):
     """Each student's grades from all semesters of a course, with failed papers still to clear."""
     return rv.student_transcripts(_merged(spark, d, origin=False), tb.grade_scale(spark, d))
