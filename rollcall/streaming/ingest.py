@@ -24,7 +24,7 @@ from ..functions.numbers import rounded_ratio
 from ..operators import merge as mg
 from ..operators import outcomes as oc
 from ..operators import worklist as wl
-from ..sources.schemas import RECORDS, SUBJECTS
+from ..sources.schemas import RECORDS
 from ..sources.sinks import write_partitioned
 from ..operators.lookup import bounded_rows
 from ..session import cut_lineage
@@ -42,8 +42,6 @@ LOG_SCHEMA = T.StructType([
     T.StructField("ingest_seq", L), T.StructField("run_id", L),
     T.StructField("course_type", S), T.StructField("semester", S), T.StructField("roll_no", S),
     T.StructField("captured_at", T.TimestampType()), T.StructField("outcome", S),
-    T.StructField("name", S), T.StructField("father_name", S), T.StructField("result_status", S),
-    T.StructField("sgpa", S), T.StructField("cgpa", S), T.StructField("subjects", SUBJECTS),
 ])
 
 STATE_SCHEMA = T.StructType([
@@ -54,21 +52,17 @@ STATE_SCHEMA = T.StructType([
 
 
 class CaptureLog:
-    """The de-duplicated attempt log: one row per ingest_seq with outcome and parsed record.
+    """The monitors' de-duplicated attempt log: one row per ingest_seq with its outcome.
 
-    Monitors need no records: without ``with_records`` those fields are NULL and
-    a page is read only as far as its outcome needs.
+    A page is read only as far as its outcome needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, with_records: bool = True):
+    def __init__(self, spark: SparkSession, path: str):
         self.table = BatchTable(spark, path, LOG_SCHEMA)
-        self.with_records = with_records
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log the batch's new attempts and return them (read back from the log)."""
-        new = oc.attempts(batch, with_records=self.with_records, keep=("captured_at",))
-        if not self.with_records:
-            new = new.select("*", *[F.lit(None).cast(LOG_SCHEMA[c].dataType).alias(c) for c in oc.RECORD_FIELDS])
+        new = oc.attempts(batch, keep=("captured_at",))
         if batch_id > 0 and path_exists(self.table.spark, self.table.path):
             # Copies of attempts logged by earlier batches are dropped; only log rows in the
             # batch's ingest_seq range can match, which lets Parquet statistics skip the rest.
@@ -93,12 +87,8 @@ class RunKeyState:
         """Latest state of every run key, or only of the run keys (or runs) in ``among``."""
         return self.table.latest(list(oc.RUN_KEY), before, among)
 
-    def advance(self, new_att: DataFrame, batch_id: int) -> DataFrame:
-        """Fold the batch's attempts into the state; return run keys resolved by this batch.
-
-        The returned rows carry resolution, resolved_seq and the record fields
-        of the resolving attempt.
-        """
+    def advance(self, new_att: DataFrame, batch_id: int) -> None:
+        """Fold the batch's attempts into the state."""
         rk = list(oc.RUN_KEY)
         counts = new_att.groupBy(*rk).agg(F.count(F.lit(1)).alias("_n"))
         prev = self.current(before=batch_id, among=counts.select(*rk))
@@ -110,23 +100,13 @@ class RunKeyState:
         cand = firsts.join(open_keys, on=rk, how="inner").where(
             F.col("outcome").isin(*oc.TERMINAL) & (F.col("_c") + F.col("_rn") <= self.limit)
         )
-        rec = F.struct("ingest_seq", "outcome", *oc.RECORD_FIELDS)
-        newly = cand.groupBy(*rk).agg(F.min_by(rec, F.col("ingest_seq")).alias("_r")).select(
-            *rk, F.col("_r")["outcome"].alias("resolution"), F.col("_r")["ingest_seq"].alias("resolved_seq"),
-            *[F.col("_r")[c].alias(c) for c in oc.RECORD_FIELDS],
-        )
-        upd = j.join(newly.select(*rk, F.col("resolution").alias("_nr"), F.col("resolved_seq").alias("_ns")), on=rk, how="left")
+        newly = cand.groupBy(*rk).agg(F.min_by("outcome", "ingest_seq").alias("_nr"), F.min("ingest_seq").alias("_ns"))
+        upd = j.join(newly, on=rk, how="left")
         state = upd.select(
             *rk, (F.col("_c") + F.col("_n")).alias("attempts"),
             F.coalesce("resolution", "_nr").alias("resolution"), F.coalesce("resolved_seq", "_ns").alias("resolved_seq"),
         )
         self.table.write(state, batch_id)
-        written = self.table.read(only=batch_id)
-        # Newly resolved = resolved in this batch's state version but not before.
-        fresh = written.join(prev.where(F.col("resolution").isNotNull()).select(*rk), on=rk, how="left_anti")
-        fresh = fresh.where(F.col("resolution").isNotNull()).select(*rk, "resolution", "resolved_seq")
-        log_rows = new_att.select(F.col("ingest_seq").alias("resolved_seq"), *oc.RECORD_FIELDS)
-        return fresh.join(log_rows, on="resolved_seq", how="left")
 
 
 def cohort_filter(cohorts) -> "F.Column":
@@ -267,7 +247,7 @@ class OutcomeHourly:
     """
 
     def __init__(self, spark, work):
-        self.log = CaptureLog(spark, f"{work}/attempts", with_records=False)
+        self.log = CaptureLog(spark, f"{work}/attempts")
         self.counts = BatchTable(spark, f"{work}/hour_counts", HOURLY_COUNTS)
         self.keys = BatchTable(spark, f"{work}/hour_keys", HOURLY_KEYS)
 
@@ -296,7 +276,7 @@ class BlockAlert:
     """Blocked and total attempts per run in 10-minute windows sliding by 5 minutes."""
 
     def __init__(self, spark, work, threshold: int = 5, length: str = "10 minutes", slide: str = "5 minutes"):
-        self.log = CaptureLog(spark, f"{work}/attempts", with_records=False)
+        self.log = CaptureLog(spark, f"{work}/attempts")
         self.counts = BatchTable(spark, f"{work}/window_counts", BLOCK_COUNTS)
         self.threshold, self.length, self.slide = threshold, length, slide
 
@@ -345,7 +325,7 @@ class RunProgress:
     """Per-run progress refreshed after every batch for the runs the batch touched."""
 
     def __init__(self, spark, work, requests: DataFrame, limit: int = oc.MAX_ATTEMPTS):
-        self.log = CaptureLog(spark, f"{work}/attempts", with_records=False)
+        self.log = CaptureLog(spark, f"{work}/attempts")
         self.state = RunKeyState(spark, f"{work}/run_keys", limit)
         self.progress = BatchTable(spark, f"{work}/progress", PROGRESS_SCHEMA)
         self.requests = requests
