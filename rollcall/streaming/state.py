@@ -32,6 +32,9 @@ def new_resolutions(attempts: DataFrame, limit: int = oc.MAX_ATTEMPTS) -> DataFr
     Once a run key is resolved or out of attempts, only that fact is kept.
     """
 
+    # By value, so that executors need not have this package.
+    terminal = tuple(oc.TERMINAL)
+
     def resolve(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen, closed = state.get if state.exists else ([], False)
         if closed:
@@ -40,7 +43,7 @@ def new_resolutions(attempts: DataFrame, limit: int = oc.MAX_ATTEMPTS) -> DataFr
         for frame in frames:
             for i, (seq, outcome) in enumerate(zip(frame["ingest_seq"], frame["outcome"])):
                 if seq not in seen and seq not in first:
-                    first[seq] = outcome, frame.iloc[[i]] if outcome in oc.TERMINAL else None
+                    first[seq] = outcome, frame.iloc[[i]] if outcome in terminal else None
                     if len(seen) + len(first) > limit:
                         del first[max(first)]
         final = next((row for _, (_, row) in sorted(first.items()) if row is not None), None)
