@@ -23,6 +23,7 @@ from rollcall.sources.schemas import CAPTURES, RECORDS
 from rollcall.streaming import jobs
 from rollcall.streaming.ingest import BlockAlert, CaptureIngest, OutcomeHourly, ReportRefresh, RunProgress, StreamDedup
 from rollcall.streaming.jobs import run_stream
+from rollcall.streaming.state import new_resolutions
 from rollcall.streaming.tables import capture_stream
 
 PARTS = 4
@@ -102,6 +103,19 @@ def test_attempts_count_across_batches_and_copies_do_not(spark, scratch):
     assert [(r["roll_no"], r["ingest_seq"], r["name"]) for r in handler.store().collect()] == [("R1", 5, "A")]
 
 
+def test_neighbouring_rolls_share_a_state_row(spark, tables_root, scratch):
+    folder = os.path.join(tables_root, "sf0.01")
+    land(folder, f"{scratch}/landing", 1, 1)
+    source = capture_stream(spark, f"{scratch}/landing")
+    rows = new_resolutions(oc.classify(source, with_records=True))
+    query = jobs._start(rows.writeStream.format("noop"), spark, f"{scratch}/checkpoint", available_now=True)
+    keys = tb.captures(spark, folder).select(*oc.RUN_KEY).distinct()
+    blocks = keys.selectExpr("run_id", "course_type", "semester", "left(roll_no, length(roll_no) - 2)").distinct()
+    kept = [p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.numInputRows]
+    assert kept == [blocks.count()]
+    assert kept[0] < keys.count() / 5
+
+
 def test_a_batch_needs_nothing_that_earlier_batches_wrote(spark, tables_root, scratch):
     """The second half of the stream writes to an empty folder; only the checkpoint links it to the first."""
     folder, landing, ckpt = os.path.join(tables_root, "sf0.01"), f"{scratch}/landing", f"{scratch}/checkpoint"
