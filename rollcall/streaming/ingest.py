@@ -15,6 +15,9 @@ resolution once known).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,14 +114,11 @@ class RunKeyState:
 
 def cohort_filter(cohorts) -> "F.Column":
     """``(course_type = a AND semester = b) OR ...`` for the given cohort rows (pushable to scans)."""
-    cond = None
-    for r in cohorts:
-        term = None
-        for c in COHORT:
-            eq = F.col(c) == F.lit(r[c])
-            term = eq if term is None else term & eq
-        cond = term if cond is None else cond | term
-    return cond
+    terms = [reduce(and_, [F.col(c) == F.lit(r[c]) for c in COHORT]) for r in cohorts]
+    while len(terms) > 1:
+        # Joined in pairs: one chain of some hundred terms is too deep for Spark to analyse.
+        terms = [reduce(or_, terms[i:i + 2]) for i in range(0, len(terms), 2)]
+    return terms[0]
 
 
 class CaptureIngest:

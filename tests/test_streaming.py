@@ -21,7 +21,9 @@ from rollcall.plans import store_jobs as sj
 from rollcall.sources import tables as tb
 from rollcall.sources.schemas import CAPTURES, RECORDS
 from rollcall.streaming import jobs
-from rollcall.streaming.ingest import BlockAlert, CaptureIngest, OutcomeHourly, ReportRefresh, RunProgress, StreamDedup
+from rollcall.streaming.ingest import (
+    MAX_BATCH_COHORTS, BlockAlert, CaptureIngest, OutcomeHourly, ReportRefresh, RunProgress, StreamDedup, cohort_filter,
+)
 from rollcall.streaming.jobs import run_stream
 from rollcall.streaming.state import new_resolutions
 from rollcall.streaming.tables import capture_stream
@@ -116,6 +118,13 @@ def test_neighbouring_rolls_share_a_state_row(spark, tables_root, scratch):
     assert kept[0] < keys.count() / 5
 
 
+def test_filter_of_many_cohorts(spark):
+    """A batch may touch a thousand cohorts, made up here."""
+    rows = [(f"C{n}", str(n % 8)) for n in range(MAX_BATCH_COHORTS)]
+    cohorts = spark.createDataFrame(rows, "course_type string, semester string")
+    assert cohorts.where(cohort_filter(cohorts.collect()[1:])).count() == len(rows) - 1
+
+
 def test_a_batch_needs_nothing_that_earlier_batches_wrote(spark, tables_root, scratch):
     """The second half of the stream writes to an empty folder; only the checkpoint links it to the first."""
     folder, landing, ckpt = os.path.join(tables_root, "sf0.01"), f"{scratch}/landing", f"{scratch}/checkpoint"
