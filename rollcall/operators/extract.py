@@ -37,20 +37,18 @@ MIN_CELLS = 3
 
 
 def spread_pages(df: DataFrame, key: str = "ingest_seq") -> DataFrame:
-    """Spread pages over all cores before the Python tokenizer when the scan gave too few tasks.
+    """Spread pages evenly over all cores before the Python tokenizer.
 
-    A large capture table already arrives in many splits and is left alone.
-    A small one (one Parquet row group is one task) is hash-partitioned by
-    ``ingest_seq``, which also places re-delivered copies together, so the
-    copy removal that follows needs no further shuffle.  So is every micro-batch
-    of a stream, which is mostly a few new files.
+    The tasks of a scan say little about where its pages are: a Parquet row
+    group is read by one task, even when it holds a million pages and the file
+    has many splits.
     """
     if key not in df.columns:
         return df
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if not df.isStreaming and df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want, key)
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    if not df.isStreaming:
+        tasks = max(tasks, df.rdd.getNumPartitions())
+    return df.repartition(tasks, key)
 
 
 def tokenize(df: DataFrame, html_col: str = "html", out: str = "page") -> DataFrame:

@@ -6,8 +6,8 @@ alert, any other alert (retry), a result page with a parsed name (OK), a
 "No Result"/not-found page, and otherwise a block page or a retry.
 
 Only pages that can be OK are tokenised; everything else is decided by JVM
-string tests.  Copies are removed after the pages are reduced to a few small
-columns, so the raw HTML is never shuffled.
+string tests.  The pages are shuffled once, to spread them over all cores;
+copies are removed after the pages are reduced to a few small columns.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def classify(captures: DataFrame, with_records: bool = False, keep: tuple[str, .
     base = captures.select("ingest_seq", "run_id", *KEY, *keep, "alert_text", "html")
     needs_parse = F.col("alert_text").isNull() & has_result_marker(F.col("html"))
     # Only candidate result pages reach the Python tokenizer; the others get NULL.
-    t = spread_pages(base.withColumn("_html", F.when(needs_parse, F.col("html"))))
+    t = spread_pages(base).withColumn("_html", F.when(needs_parse, F.col("html")))
     if not with_records:
         # The outcome needs only the page's name: tokenise each page just far enough.
         t = t.withColumn("_name", name_only(F.col("_html"))).drop("_html")

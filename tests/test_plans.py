@@ -44,6 +44,20 @@ def test_pages_are_tokenised_once(spark, folder, job):
     assert plan(spark, job(spark, folder)).count("ArrowEvalPython (") == 1
 
 
+@pytest.mark.parametrize("job", [cj.grade_map], ids=lambda f: f.__name__)
+def test_pages_of_one_row_group_reach_all_cores(spark, folder, job):
+    """The file has more splits than there are cores, but one row group: a single task reads all of it."""
+    size, name = os.path.getsize(os.path.join(folder, "captures.parquet")), "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(size // (4 * spark.sparkContext.defaultParallelism)))
+    try:
+        p = plan(spark, job(spark, folder))
+    finally:
+        spark.conf.set(name, before)
+    steps = re.findall(r"^\(\d+\) (ArrowEvalPython|Exchange|Scan)", p, re.M)
+    assert steps[:3] == ["Scan", "Exchange", "ArrowEvalPython"]
+
+
 def test_resolution_limits_hot_run_keys_before_the_shuffle(spark, folder):
     p = plan(spark, cj.attempt_resolution(spark, folder))
     assert re.search(r"WindowGroupLimit.*dense_rank\(ingest_seq#\d+L\), 5, Partial", p.replace("\n", " "))
