@@ -44,7 +44,7 @@ def test_pages_are_tokenised_once(spark, folder, job):
     assert plan(spark, job(spark, folder)).count("ArrowEvalPython (") == 1
 
 
-@pytest.mark.parametrize("job", [cj.grade_map, cj.grade_pick], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", [cj.grade_map, cj.grade_pick, cj.html_field_by_id], ids=lambda f: f.__name__)
 def test_pages_of_one_row_group_reach_all_cores(spark, folder, job):
     """The file has more splits than there are cores, but one row group: a single task reads all of it."""
     size, name = os.path.getsize(os.path.join(folder, "captures.parquet")), "spark.sql.files.maxPartitionBytes"
