@@ -105,17 +105,15 @@ def test_attempts_count_across_batches_and_copies_do_not(spark, scratch):
     assert [(r["roll_no"], r["ingest_seq"], r["name"]) for r in handler.store().collect()] == [("R1", 5, "A")]
 
 
-def test_neighbouring_rolls_share_a_state_row(spark, tables_root, scratch):
-    folder = os.path.join(tables_root, "sf0.01")
-    land(folder, f"{scratch}/landing", 1, 1)
-    source = capture_stream(spark, f"{scratch}/landing")
-    rows = new_resolutions(oc.classify(source, with_records=True))
-    query = jobs._start(rows.writeStream.format("noop"), spark, f"{scratch}/checkpoint", available_now=True)
-    keys = tb.captures(spark, folder).select(*oc.RUN_KEY).distinct()
-    blocks = keys.selectExpr("run_id", "course_type", "semester", "left(roll_no, length(roll_no) - 2)").distinct()
+def test_neighbouring_rolls_share_a_state_row(spark, scratch):
+    """Pages made up for the test: two runs of the same 200 rolls, 0100 to 0299."""
+    pages = [(1000 * run + n, run, None, "B", "1", f"{n:04d}", None, "No Result") for run in (1, 2) for n in range(100, 300)]
+    spark.createDataFrame(pages, CAPTURES).write.parquet(f"{scratch}/landing")
+    rows = new_resolutions(oc.classify(capture_stream(spark, f"{scratch}/landing"), with_records=True))
+    query = jobs._start(rows.writeStream.format("parquet").option("path", f"{scratch}/out"), spark, f"{scratch}/ckpt", True)
     kept = [p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.numInputRows]
-    assert kept == [blocks.count()]
-    assert kept[0] < keys.count() / 5
+    assert kept == [4]
+    assert spark.read.parquet(f"{scratch}/out").select("run_id", "roll_no").distinct().count() == len(pages)
 
 
 def test_filter_of_many_cohorts(spark):
