@@ -13,6 +13,7 @@ from rollcall.plans import capture_jobs as cj
 from rollcall.plans import legacy_jobs as lj
 from rollcall.plans import run_jobs as rj
 from rollcall.plans import store_jobs as sj
+from rollcall.sources.schemas import CAPTURES
 
 BATCH_JOBS = [
     sj.rank_by_sgpa, sj.sort_by_sgpa, sj.top_ranked, sj.college_toppers, sj.batch_summary, sj.subject_pass_fail,
@@ -45,13 +46,15 @@ def test_pages_are_tokenised_once(spark, folder, job):
 
 
 @pytest.mark.parametrize("job", [cj.grade_map, cj.grade_pick, cj.html_field_by_id], ids=lambda f: f.__name__)
-def test_pages_of_one_row_group_reach_all_cores(spark, folder, job):
+def test_pages_of_one_row_group_reach_all_cores(spark, scratch, job):
     """The file has more splits than there are cores, but one row group: a single task reads all of it."""
-    size, name = os.path.getsize(os.path.join(folder, "captures.parquet")), "spark.sql.files.maxPartitionBytes"
+    pages = [(n, 1, None, "B", "1", f"R{n}", None, f"<p>made up {n}</p>") for n in range(1000)]
+    spark.createDataFrame(pages, CAPTURES).coalesce(1).write.parquet(f"{scratch}/captures.parquet")
+    name = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(name)
-    spark.conf.set(name, str(size // (4 * spark.sparkContext.defaultParallelism)))
+    spark.conf.set(name, "500")
     try:
-        p = plan(spark, job(spark, folder))
+        p = plan(spark, job(spark, scratch))
     finally:
         spark.conf.set(name, before)
     steps = re.findall(r"^\(\d+\) (ArrowEvalPython|Exchange|Scan)", p, re.M)
