@@ -175,3 +175,19 @@ def test_leaks_with_names_at_the_start_of_sentences(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = decontamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string"))
     assert [r["doc_id"] for r in found.collect()] == [0]
+
+
+def test_texts_without_signs_of_a_license_are_not_searched():
+    """Every text with enough of a statement has a sign, whichever of its words are missing."""
+    import re
+
+    from rollcall.llm import licenses as li
+
+    sign = re.compile(li.signs(li.PHRASES, li.STATEMENTS))
+    assert not sign.search("Plain words of a text made up for this test")
+    assert all(sign.search(phrase.upper().replace(" ", ", ")) for phrase in li.PHRASES)
+    for statement in li.STATEMENTS:
+        words = statement.split()
+        signless = ["-" if sign.search(word) else word for word in words]
+        grams = [signless[at : at + li.GRAM] for at in range(len(words) - li.GRAM + 1)]
+        assert sum("-" not in gram for gram in grams) < li.COVERAGE * len(grams)
