@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 from fractions import Fraction
@@ -142,6 +143,21 @@ def test_means_of_a_table_equal_fractions(spark, tables_root):
         assert r["avg_sgpa"] == (float(round(sum(readable) / len(readable), 2)) if readable else None)
 
 
+# Made-up markup, regular and broken.
+MARKUP = [
+    "<!DOCTYPE html>", "<title>A &amp; B</title>", "<title>", "<title>a<b></title>", "<script>var a = '<tr><td>X';</script>", "<style>a</style >",
+    "<script>", "<script src='a'/>", "</script>", "<!-- <td>x</td> -->", "<!-->", "<!--a--b-->", "<table>", "</table>", "<tr>", "</tr>",
+    '<td id="a">', "<td ID='b'>", '<td  class="id=" id="c"  >', '<td id="&lt;">', "<TH>", "</td>", "</th >", "<p>", '<br/>', '<input id="i" />', "<b", "<", "<3",
+    "a", " b ", "&nbsp;", "&lt", "&", "\n", "<textarea>", "</textarea>", "<span/>", '<span id="s">', "</span>", "</>", "<?php ?>", "<div id>", "<tbody>",
+]
+
+
+def test_regular_markup_reads_like_any_other(monkeypatch):
+    rng = random.Random(3)
+    pages = ["".join(rng.choices(MARKUP, k=rng.randrange(14))) for _ in range(20000)]
+    got = [html.parse_page(page) for page in pages]
+    monkeypatch.setattr(html._PageParser, "feed_regular", lambda self, page: False)
+    assert got == [html.parse_page(page) for page in pages]
 
 
 def test_regular_pages_are_spared_the_general_tokenizer(monkeypatch):
