@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import sys
 import re
 import time
 from collections import Counter, defaultdict
@@ -122,6 +123,14 @@ def test_token_ids_around_any_white_space():
         assert encoder.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_remembered_words_leave_room_for_other_work():
+    encoder = tokens.Encoder(tokens.default_tokenizer())
+    for start in range(0, 600_000, 50_000):
+        encoder.ids(" ".join(f"w{i}" for i in range(start, start + 50_000)))
+    held = sys.getsizeof(encoder.words) + sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in encoder.words.items())
+    assert held < 70e6
+
+
 @pytest.mark.parametrize("prose", [
     "Это обычный абзац русского текста, в котором рассказывается о том, как мы жили летом у моря и ловили рыбу.",
     "Questo è un paragrafo ordinario di un testo che racconta come abbiamo vissuto vicino al mare durante tutta l'estate.",
