@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.html import parse_html
+from ..functions.html import parse_html, text_by_id_column
 from ..functions.text import title_case
 
 # The recognised grade tokens, in the order the portal lists them.
@@ -149,8 +149,8 @@ def html_strip(pages: DataFrame) -> DataFrame:
 
 def html_field_by_id(pages: DataFrame, pattern: str = "lblSGPA") -> DataFrame:
     """(ingest_seq, value): text of the first element whose id contains ``pattern``."""
-    t = tokenize(pages.select("ingest_seq", "html"))
-    return t.select("ingest_seq", field_by_id(F.col("page"), pattern).alias("value"))
+    t = spread_pages(pages.select("ingest_seq", "html"))
+    return t.select("ingest_seq", text_by_id_column(F.col("html"), pattern).alias("value"))
 
 
 def header_fields(pages: DataFrame) -> DataFrame:

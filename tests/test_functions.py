@@ -166,3 +166,18 @@ def test_regular_pages_are_spared_the_general_tokenizer(monkeypatch):
     page = '<!DOCTYPE html><script>var a = "<tr>";</script><table><tr><td>IT801<td><span id="x">A &amp; B</span></table>'
     assert html.parse_page(page) == ("IT801 A & B", [("x", "A & B")], [["IT801", "A & B"]])
     assert not fed
+
+
+def test_text_by_id_equals_that_of_the_whole_page():
+    rng = random.Random(4)
+    parts = [*MARKUP, '<b id="xA">7<b>', '<span id="a">8.1 </span>', '<td id="&#97;">9</td>', '<br id="a">']
+    for page in ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(20000)]:
+        texts = [text for name, text in html.parse_page(page)[1] if "a" in name.lower()]
+        assert html.text_by_id(page, "A") == (texts[0] if texts else "")
+    assert html.text_by_id(None, "A") == ""
+
+
+def test_text_by_id_builds_no_tree_for_plain_text(monkeypatch):
+    monkeypatch.setattr(html, "parse_page", None)
+    assert html.text_by_id('<table><tr><td>SGPA<td><span id="x_lblSGPA"> 8.1&nbsp;</span></table>', "lblsgpa") == "8.1"
+    assert html.text_by_id("<table><tr><td>SGPA</table>", "lblsgpa") == ""
