@@ -7,6 +7,7 @@ import sys
 import re
 import time
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -123,6 +124,25 @@ def test_token_ids_around_any_white_space():
         assert encoder.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_token_ids_of_all_letters_and_signs_that_are_split_by_rule():
+    encoder, plain = tokens.encoder(tokens.default_tokenizer()), Tokenizer.from_file(tokens.default_tokenizer())
+    plain.encode_special_tokens = True
+    known = [c for c in map(chr, range(0x250)) if not tokens.OTHER.search(c)]
+    assert len(known) > 400
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choices([*known, *" \n'" * 30, "'re", "'LL"], k=60))
+        assert encoder.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_known_words_with_other_punctuation_are_not_encoded_again():
+    encoder, asked = tokens.Encoder(tokens.default_tokenizer()), []
+    model = encoder.model
+    encoder.model = SimpleNamespace(tokenize=lambda piece: asked.append(piece) or model.tokenize(piece))
+    encoder.ids("so harbour, harbour. harbour; harbour! harbour")
+    assert asked.count("\u0120harbour") == 1
+
+
 def test_remembered_words_leave_room_for_other_work():
     encoder = tokens.Encoder(tokens.default_tokenizer())
     for start in range(0, 600_000, 50_000):
