@@ -91,6 +91,21 @@ def test_phrases_equal_brute_force(spark, monkeypatch, chunk):
     assert phrases.mine_phrases(docs.where("false")).count() == 0
 
 
+def test_tasks_hand_out_each_phrase_once(spark, monkeypatch):
+    handed_out, in_chunks = [], phrases._in_chunks
+
+    def recorded(*args):
+        chunks = in_chunks(*args)
+        handed_out.append(chunks.select(F.sum(F.size("count"))).first()[0])
+        return chunks
+
+    monkeypatch.setattr(phrases, "_in_chunks", recorded)
+    docs = spark.createDataFrame([("en", "a b c d e f. " * 20)], "lang string, text string").coalesce(1)
+    assert phrases.count_phrases(docs, 10).where("words > 0").count() == 6 + 5 + 4 + 3 + 2
+    # Words and their total, then pairs and so on; none a second time for its text.
+    assert handed_out == [7, 5, 4, 3, 2]
+
+
 def test_neighbours_are_found_and_ordered(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((20, 16))
